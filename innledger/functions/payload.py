@@ -104,16 +104,16 @@ def canonical_json(columns: dict[str, Column]) -> Column:
 
     Separators are ``", "`` and ``": "``, NULL cells are kept as ``null``
     and non-ASCII text is written as is, so the text (and its hash) does not
-    depend on the order of columns in the source file.
+    depend on the order of columns in the source file.  The escaping is one
+    lambda applied to the array of cells, which keeps the plan small however
+    many columns there are.
     """
-    parts: list[Column] = [F.lit("{")]
-    for i, key in enumerate(sorted(columns)):
-        prefix = ("" if i == 0 else ", ") + json.dumps(key, ensure_ascii=False) + ": "
-        value = columns[key]
-        parts.append(F.lit(prefix))
-        parts.append(F.when(value.isNull(), F.lit("null")).otherwise(json_string(value)))
-    parts.append(F.lit("}"))
-    return F.concat(*parts)
+    keys = sorted(columns)
+    key_texts = F.array(*[F.lit(json.dumps(k, ensure_ascii=False) + ": ") for k in keys])
+    cells = F.array(*[columns[k].cast("string") for k in keys])
+    pairs = F.zip_with(key_texts, cells,
+                       lambda k, v: F.concat(k, F.when(v.isNull(), F.lit("null")).otherwise(json_string(v))))
+    return F.concat(F.lit("{"), F.array_join(pairs, ", "), F.lit("}"))
 
 
 def record_hash(raw_json: Column | str) -> Column:

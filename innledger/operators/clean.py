@@ -46,9 +46,9 @@ def alias_headers(df: DataFrame, aliases: Iterable[str], target: str) -> DataFra
 
 def null_tokens(df: DataFrame, columns: Sequence[str], tokens: Sequence[str]) -> DataFrame:
     """Whole text cells equal to a missing-value token become NULL."""
-    toks = list(tokens)
+    listed = ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in tokens)
     return df.withColumns(
-        {c: F.when(F.col(f"`{c}`").isin(toks), F.lit(None).cast("string")).otherwise(F.col(f"`{c}`")) for c in columns}
+        {c: F.expr(f"CASE WHEN `{c}` IN ({listed}) THEN CAST(NULL AS STRING) ELSE `{c}` END") for c in columns}
     )
 
 

@@ -105,7 +105,8 @@ def replay_history(
 
     ``snapshots`` holds the source of every run: one row per ``(step,
     match_key)`` with the tracked columns and the columns in ``carry``
-    (taken from the run that opens a version).  ``steps`` lists every run:
+    (taken from the run that opens a version); a ``match_key`` starting with
+    ``_`` is internal and not returned.  ``steps`` lists every run:
     ``step`` (consecutive integers from 1) and its ``run_time``.  A key absent
     from a run is closed at that run; it reopens when it returns.
 
@@ -135,9 +136,11 @@ def replay_history(
     out = runs.join(F.broadcast(starts_at), "_first").join(F.broadcast(ends_at), "_last", "left")
     vt = F.col("_vt").cast("timestamp_ntz")
     key_col = F.col("_v").getField(key_for_id) if key_for_id else F.col(match_key)
+    head = [] if match_key.startswith("_") else [F.col(match_key)]
     return out.select(
         version_id(key_col, F.col("_vf")).alias(id_col),
-        *[F.col("_v").getField(c).alias(c) for c in list(carry) + list(tracked) if c not in (match_key,)],
+        *head,
+        *[F.col("_v").getField(c).alias(c) for c in list(carry) + list(tracked) if c != match_key],
         F.col("_vf").cast("timestamp_ntz").alias("valid_from"),
         vt.alias("valid_to"),
     )
