@@ -189,23 +189,29 @@ class Warehouse:
 
     Each property is a DataFrame defined from the ones before it, so a query
     that needs only a fact and a dimension plans only those.  With
-    ``materialize`` every silver and gold table is written once to the
-    warehouse root and read back (layer boundaries cut the lineage).
+    ``materialize`` every silver and gold table (or the named ones) is
+    written once to the warehouse root and read back, so a table read by
+    several later steps is computed once and the lineage is cut.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None,
-                 materialize: bool = False):
+                 materialize: bool | tuple[str, ...] = False, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root
         self.materialize = materialize
+        self.tables = dict(tables or {})
 
     def _keep(self, df: DataFrame, name: str, sort_by=()) -> DataFrame:
-        if not self.materialize:
+        wanted = self.materialize if isinstance(self.materialize, bool) else name in self.materialize
+        if not wanted:
             return df
         return storage.write_and_read(df, storage.scratch_path(self.spark, name, self.root), sort_by=sort_by)
 
     def source(self, name: str) -> DataFrame:
+        """A source table: one passed in ``tables``, else the one in the source folder."""
+        if name in self.tables:
+            return self.tables[name]
         return read_source(self.spark, self.source_dir, name)
 
     @cached_property

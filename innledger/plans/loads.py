@@ -20,6 +20,7 @@ from innledger import storage
 from innledger.operators.clean import alias_headers, clamp_non_negative, dedupe_rows, normalize_headers, null_tokens
 from innledger.operators.quality import CheckFailed
 from innledger.plans import headers as H
+from innledger.sources import files
 from innledger.sources.bronze import HOUSING_BRONZE, TAX_BRONZE, BronzeTable, envelope
 from innledger.sources.tables import read_source
 
@@ -40,7 +41,7 @@ def housing_cells(extract: DataFrame) -> DataFrame:
     headers are normalised and every registry-code spelling is folded into
     the canonical header (first non-NULL wins).
     """
-    named = extract.select("period_date", "source_file", "line_no",
+    named = extract.select("period_date", "source_file",
                            *[F.col(c).alias(h) for c, h in H.HOUSING_HEADERS.items() if c in extract.columns])
     named = normalize_headers(named)
     return alias_headers(named, H.REGISTRY_HEADER_ALIASES, H.REGISTRY_HEADER)
@@ -54,7 +55,7 @@ def housing_batch(extract: DataFrame, load_time: dt.datetime | None, source_url:
     file name is kept).  ``load_time`` NULL means the month's default slot.
     """
     cells = housing_cells(extract)
-    heads = [c for c in cells.columns if c not in ("period_date", "source_file", "line_no")]
+    heads = [c for c in cells.columns if c not in ("period_date", "source_file")]
     cells = null_tokens(cells, heads, H.MISSING_TOKENS)
     cells = clamp_non_negative(cells, H.CAPACITY_HEADERS)
     cells = dedupe_rows(cells, ["period_date", *heads], keep_min=["source_file"])
@@ -72,7 +73,7 @@ def tax_cells(extract: DataFrame, kind: str) -> DataFrame:
     if kind not in ("latest", "historical", "both"):
         raise ValueError(f"unknown kind {kind!r}")
     rows = extract if kind == "both" else extract.where(F.col("which") == kind)
-    return rows.select("period_quarter", "which", "line_no", "source_file",
+    return rows.select("period_quarter", "which",
                        *[F.col(c).alias(h) for c, h in H.TAX_HEADERS.items() if c in extract.columns])
 
 
@@ -247,3 +248,73 @@ def backfill_tax_history_job(spark: SparkSession, source_dir: str, load_time: dt
     bronze = storage.scratch_path(spark, "bronze/tax_raw", root)
     return backfill_tax(spark, read_source(spark, source_dir, "tax_extract"), bronze,
                         start=read_source(spark, source_dir, "tax_raw"), load_time=load_time)
+
+
+# ---- loads from landed files ----
+
+HOUSING_COLUMN_OF_HEADER = {h: c for c, h in H.HOUSING_HEADERS.items()}
+TAX_COLUMN_OF_HEADER = {h: c for c, h in H.TAX_HEADERS.items()}
+TAX_LINK_TITLES = {"latest": "Paid taxes, latest", "historical": "Paid taxes, archive"}
+
+
+def housing_cells_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every register file in a folder, whatever its format or encoding.
+
+    Workbooks are found by signature and read from their first sheet; other
+    files are CSV read in their detected encoding.  A workbook's lines keep
+    the CSV file name (``.xlsx`` becomes ``.csv``).
+    """
+    columns = list(H.HOUSING_HEADERS)
+    csv = files.read_csv_folder(spark, folder, HOUSING_COLUMN_OF_HEADER, H.REGISTRY_HEADER_ALIASES)
+    books = files.read_workbooks(spark, folder)
+    from_books = books.select(
+        F.regexp_replace("path", r"\.xlsx$", ".csv").alias("source_file"),
+        *[F.element_at("cells", F.lit(h)).alias(c) for c, h in H.HOUSING_HEADERS.items()],
+    )
+    return csv.select("source_file", *columns).unionByName(from_books.select("source_file", *columns))
+
+
+def load_housing_files(spark: SparkSession, folder: str, bronze_path: str, period: dt.date,
+                       load_time: dt.datetime | None = None, source_url: str = HOUSING_URL) -> DataFrame:
+    """Monthly load from the landed files of month ``period`` in ``folder``.
+
+    Every file is read and staged before bronze is touched, so an unreadable
+    file fails the job with bronze unchanged.
+    """
+    cells = housing_cells_from_files(spark, folder).withColumn("period_date", F.lit(period).cast("date"))
+    staged = storage.write_and_read(cells, storage.scratch_path(spark, "staging/housing_files"))
+    return load_housing_month(spark, staged, bronze_path, period, load_time, source_url)
+
+
+def tax_links(pages: DataFrame, page_id: int, kinds: Sequence[str]) -> dict[str, str]:
+    """The download href of each file kind on one publisher page; fails when one is missing."""
+    hrefs = {}
+    for kind in kinds:
+        row = files.resolve_links(pages.where(F.col("page_id") == page_id), TAX_LINK_TITLES[kind]).first()
+        if row is None or row["href"] is None:
+            raise CheckFailed(f"page {page_id} has no link titled {TAX_LINK_TITLES[kind]!r}")
+        hrefs[kind] = row["href"]
+    return hrefs
+
+
+def load_tax_files(spark: SparkSession, pages: DataFrame, page_id: int, landing: str, bronze_path: str,
+                   period: dt.date, kind: str = "both", load_time: dt.datetime | None = None,
+                   source_url: str | None = None, source_file: str = TAX_FILE) -> DataFrame:
+    """Quarterly load from the tax files linked on a publisher page.
+
+    The files are found through their anchor titles, read as text aligned by
+    header name (the historical file has no data date) and loaded as
+    :func:`load_tax_quarter` does.
+    """
+    kinds = ["latest", "historical"] if kind == "both" else [kind]
+    hrefs = tax_links(pages, page_id, kinds)
+    parts = []
+    for k in kinds:
+        df = files.read_csv_files(spark, [files.href_path(landing, hrefs[k])], TAX_COLUMN_OF_HEADER)
+        parts.append(df.drop("source_file").withColumn("which", F.lit(k)))
+    extract = parts[0]
+    for p in parts[1:]:
+        extract = extract.unionByName(p)
+    extract = extract.withColumn("period_quarter", F.lit(period).cast("date"))
+    staged = storage.write_and_read(extract, storage.scratch_path(spark, "staging/tax_files"))
+    return load_tax_quarter(spark, staged, bronze_path, period, kind, load_time, source_url, source_file)
