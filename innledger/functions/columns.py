@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_STR = F.lit(None).cast("string")
 
 # ASCII whitespace trimmed from the ends of text: space, tab, LF, VT, FF, CR
 ASCII_SPACE_CLASS = r"[ \t\n\x0B\f\r]"
@@ -23,6 +22,10 @@ def _c(c: Column | str) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
+def null_str() -> Column:
+    return F.lit(None).cast("string")
+
+
 def strip_point_zero(c: Column | str) -> Column:
     """Remove one trailing ``.0`` (numbers that were written as floats)."""
     return F.regexp_replace(_c(c), r"\.0$", "")
@@ -30,7 +33,7 @@ def strip_point_zero(c: Column | str) -> Column:
 
 def blank_to_null(c: Column | str) -> Column:
     c = _c(c)
-    return F.when(F.trim(c) == "", NULL_STR).otherwise(c)
+    return F.when(F.trim(c) == "", null_str()).otherwise(c)
 
 
 def normalize_identifier(c: Column | str) -> Column:
@@ -41,7 +44,7 @@ def normalize_identifier(c: Column | str) -> Column:
 def digits_only(c: Column | str) -> Column:
     """Every non-digit removed; NULL when no digit is left."""
     d = F.regexp_replace(_c(c), r"[^0-9]", "")
-    return F.when(d == "", NULL_STR).otherwise(d)
+    return F.when(d == "", null_str()).otherwise(d)
 
 
 def lenient_int(c: Column | str, default: int | None = None) -> Column:
@@ -72,7 +75,7 @@ def normalize_text(c: Column | str, lower: bool = False, blank: Column | None =
     t = trim_ascii(c)
     if lower:
         t = F.lower(t)
-    return F.when(t.isNull() | (t == ""), blank if blank is not None else NULL_STR).otherwise(t)
+    return F.when(t.isNull() | (t == ""), blank if blank is not None else null_str()).otherwise(t)
 
 
 def split_parenthetical(c: Column | str) -> tuple[Column, Column]:
