@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 PAYLOAD_TYPE = "map<string,string>"
 
@@ -46,16 +47,23 @@ def extract_fields(df: DataFrame, fields: dict[str, str], keep: Sequence[str] =
                    raw_json: str = "raw_json") -> DataFrame:
     """Parse each payload once and pull the listed keys out as field text.
 
-    ``fields`` maps an output column to a payload key.  Every value of the
-    parsed map is cleaned by one lambda (:func:`clean_text`).  Parse and
-    cleaning run once per row inside a generator, so the map is computed
-    once however many keys are looked up, and the generated code of the
-    consuming stage stays small.
+    ``fields`` maps an output column to a payload key.  The payload is
+    parsed straight into a struct of just those keys (the parser skips the
+    rest), renamed by position because payload keys may differ only by case.
+    The values are then cleaned by one lambda (:func:`clean_text`) over the
+    array of fields.  Both steps sit in generators, so each runs once per
+    row and the generated code of the consuming stage stays small.
     """
-    m = F.transform_values(parse_payload(raw_json), lambda _k, v: clean_text(v))
-    parsed = df.select(*[F.col(c) for c in keep], F.explode(F.array(m)).alias("_payload"))
-    return parsed.select(*[F.col(c) for c in keep],
-                         *[F.col("_payload").getItem(key).alias(name) for name, key in fields.items()])
+    keys = list(dict.fromkeys(fields.values()))
+    schema = StructType([StructField(k, StringType()) for k in keys])
+    positional = "struct<" + ",".join(f"_f{i}:string" for i in range(len(keys))) + ">"
+    parsed = F.from_json(F.col(raw_json), schema).cast(positional)
+    kept = [F.col(c) for c in keep]
+    raw = df.select(*kept, F.inline(F.array(parsed)))
+    cleaned = F.transform(F.array(*[F.col(f"_f{i}") for i in range(len(keys))]), clean_text)
+    arr = raw.select(*kept, F.explode(F.array(cleaned)).alias("_fields"))
+    index = {k: i for i, k in enumerate(keys)}
+    return arr.select(*kept, *[F.col("_fields").getItem(index[key]).alias(name) for name, key in fields.items()])
 
 
 def clean_text(v: Column | str) -> Column:

@@ -169,7 +169,8 @@ def publish_full_views_job(spark: SparkSession, source_dir: str, root: str | Non
 
 
 def publish_for_audience_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    w = Warehouse(spark, source_dir, root, materialize=("stg_housing_accommodation", "stg_housing_features"))
+    w = Warehouse(spark, source_dir, root, materialize=("stg_housing_accommodation", "stg_housing_features",
+                                                      "stg_tax_company_quarter"))
     return publish_for_audience(spark, w, root)
 
 
