@@ -225,3 +225,53 @@ def approx_bronze_duplicate_rate_job(spark: SparkSession, source_dir: str) -> Da
 def approx_distinct_properties_by_quarter_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_distinct_properties_by_quarter(
         silver.stg_housing_accommodation(read_source(spark, source_dir, "housing_raw")))
+
+
+# ---- reference SQL (DuckDB, source tables registered as views by name) ----
+
+BRONZE_PERIOD_AUDIT_SQL = """
+WITH rows AS (
+  SELECT 'housing' AS feed, period_date AS period, record_hash, ingested_at FROM housing_raw
+  UNION ALL
+  SELECT 'tax', period_quarter, record_hash, ingested_at FROM tax_raw
+)
+SELECT feed, period, count(*)::BIGINT AS row_count, count(DISTINCT record_hash)::BIGINT AS distinct_hashes,
+       (count(*) - count(DISTINCT record_hash))::BIGINT AS surplus_rows,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+       count(*) FILTER (WHERE ingested_at >= CAST(period + INTERVAL 30 DAY AS TIMESTAMP))::BIGINT AS late_rows
+FROM rows GROUP BY feed, period
+"""
+
+LAKE_PERIOD_SUMMARY_SQL = """
+SELECT period_quarter, which, count(*)::BIGINT AS row_count, count(DISTINCT record_hash)::BIGINT AS distinct_hashes,
+       min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM tax_lake GROUP BY period_quarter, which
+"""
+
+BRONZE_HASH_INTEGRITY_SQL = """
+WITH rows AS (
+  SELECT 'housing' AS feed, period_date AS period, raw_json, record_hash FROM housing_raw
+  UNION ALL SELECT 'tax', period_quarter, raw_json, record_hash FROM tax_raw
+  UNION ALL SELECT 'lake', period_quarter, raw_json, record_hash FROM tax_lake
+)
+SELECT feed, period, count(*)::BIGINT AS row_count,
+       count(*) FILTER (WHERE record_hash IS NULL OR raw_json IS NULL OR sha256(raw_json) <> record_hash)::BIGINT
+         AS mismatches
+FROM rows GROUP BY feed, period
+"""
+
+RECONCILE_LAKE_WITH_BRONZE_SQL = """
+WITH b AS (SELECT DISTINCT period_quarter, record_hash FROM tax_raw WHERE record_hash IS NOT NULL),
+     l AS (SELECT DISTINCT period_quarter, record_hash FROM tax_lake
+           WHERE record_hash IS NOT NULL AND period_quarter IS NOT NULL),
+     bs AS (SELECT period_quarter, count(*) AS bronze_hashes,
+                   count(*) FILTER (WHERE record_hash NOT IN (SELECT record_hash FROM l)) AS missing_in_lake
+            FROM b GROUP BY period_quarter),
+     ls AS (SELECT period_quarter, count(*) AS lake_hashes,
+                   count(*) FILTER (WHERE record_hash NOT IN (SELECT record_hash FROM b)) AS extra_in_lake
+            FROM l GROUP BY period_quarter)
+SELECT coalesce(bs.period_quarter, ls.period_quarter) AS period_quarter,
+       coalesce(bronze_hashes, 0)::BIGINT AS bronze_hashes, coalesce(lake_hashes, 0)::BIGINT AS lake_hashes,
+       coalesce(missing_in_lake, 0)::BIGINT AS missing_in_lake, coalesce(extra_in_lake, 0)::BIGINT AS extra_in_lake
+FROM bs FULL OUTER JOIN ls ON bs.period_quarter = ls.period_quarter
+"""

@@ -135,7 +135,7 @@ def fact_company_quarter(tax: DataFrame, dim_comp: DataFrame, calendar: DataFram
     ``fallback=False`` gives no key to quarters no version covers.
     """
     rows = tax.where(F.col("registry_code").isNotNull()).select(
-        C.digits_only("registry_code").alias("company_id"),
+        F.regexp_replace("registry_code", "[^0-9]", "").alias("company_id"),
         "year", "quarter",
         (F.coalesce(F.col("year"), F.lit(0)) * 10 + F.col("quarter")).cast("int").alias("quarter_sk"),
         "ingested_at", *TAX_MEASURES, *(["reported"] if drop_empty else []),
@@ -332,3 +332,150 @@ def fact_company_quarter_strict_asof_job(spark: SparkSession, source_dir: str) -
 def fact_company_quarter_latest_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return fact_company_quarter(w.stg_tax, w.dim_company, w.calendar, latest_load=True)
+
+
+# ---- reference SQL (DuckDB, source tables registered as views by name) ----
+
+DIM_COMPANY_SQL = """
+SELECT ('0x' || substr(md5(regexp_replace(registry_code, '[^0-9]', '', 'g')), 1, 15))::BIGINT AS company_sk,
+       regexp_replace(registry_code, '[^0-9]', '', 'g') AS company_id,
+       name, activity, website, email, phone, address, municipality, county,
+       valid_from AS effective_from, coalesce(valid_to, TIMESTAMP '9999-12-31 23:59:59') AS effective_to,
+       valid_to IS NULL AS is_current
+FROM company_history WHERE registry_code IS NOT NULL
+"""
+
+DIM_ACCOMMODATION_SQL = """
+SELECT ('0x' || substr(md5(lower(property_bk || '|' || coalesce(name, ''))), 1, 15))::BIGINT AS accommodation_sk,
+       lower(property_bk || '|' || coalesce(name, '')) AS accommodation_bk,
+       lower(property_bk) AS property_bk_norm,
+       nullif(trim("type", chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS "type",
+       nullif(trim(category, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '') AS category,
+       coalesce(stars, 0)::INTEGER AS stars,
+       valid_from AS effective_from, coalesce(valid_to, TIMESTAMP '9999-12-31 23:59:59') AS effective_to,
+       valid_to IS NULL AS is_current
+FROM property_history WHERE property_bk IS NOT NULL
+"""
+
+
+FACT_COMPANY_QUARTER_SQL = """
+WITH base AS (
+  SELECT ingested_at, raw_json AS j,
+         CASE WHEN trim(regexp_replace(json_extract_string(raw_json, '$."Registry code"'), '\\.0$', '')) = ''
+              THEN NULL
+              ELSE regexp_replace(json_extract_string(raw_json, '$."Registry code"'), '\\.0$', '') END AS code,
+         try_cast(regexp_replace(json_extract_string(raw_json, '$."Year"'), '\\.0$', '') AS INTEGER) AS year
+  FROM tax_raw
+), long AS (
+  SELECT ingested_at, code, year, 1 AS quarter,
+         coalesce(try_cast(json_extract_string(j, '$."Turnover I qtr"') AS DECIMAL(18,2)), 0) AS turnover_eur,
+         coalesce(try_cast(json_extract_string(j, '$."State taxes I qtr"') AS DECIMAL(18,2)), 0) AS state_taxes_eur,
+         coalesce(try_cast(json_extract_string(j, '$."Labour taxes and payments I qtr"') AS DECIMAL(18,2)), 0)
+           AS labour_taxes_eur,
+         coalesce(try_cast(trunc(try_cast(json_extract_string(j, '$."Number of employees I qtr"') AS DECIMAL(38,10)))
+           AS INTEGER), 0) AS employees_cnt
+  FROM base
+  UNION ALL
+  SELECT ingested_at, code, year, 2 AS quarter,
+         coalesce(try_cast(json_extract_string(j, '$."Turnover II qtr"') AS DECIMAL(18,2)), 0) AS turnover_eur,
+         coalesce(try_cast(json_extract_string(j, '$."State taxes II qtr"') AS DECIMAL(18,2)), 0) AS state_taxes_eur,
+         coalesce(try_cast(json_extract_string(j, '$."Labour taxes and payments II qtr"') AS DECIMAL(18,2)), 0)
+           AS labour_taxes_eur,
+         coalesce(try_cast(trunc(try_cast(json_extract_string(j, '$."Number of employees II qtr"') AS DECIMAL(38,10)))
+           AS INTEGER), 0) AS employees_cnt
+  FROM base
+  UNION ALL
+  SELECT ingested_at, code, year, 3 AS quarter,
+         coalesce(try_cast(json_extract_string(j, '$."Turnover III qtr"') AS DECIMAL(18,2)), 0) AS turnover_eur,
+         coalesce(try_cast(json_extract_string(j, '$."State taxes III qtr"') AS DECIMAL(18,2)), 0) AS state_taxes_eur,
+         coalesce(try_cast(json_extract_string(j, '$."Labour taxes and payments III qtr"') AS DECIMAL(18,2)), 0)
+           AS labour_taxes_eur,
+         coalesce(try_cast(trunc(try_cast(json_extract_string(j, '$."Number of employees III qtr"') AS DECIMAL(38,10)))
+           AS INTEGER), 0) AS employees_cnt
+  FROM base
+  UNION ALL
+  SELECT ingested_at, code, year, 4 AS quarter,
+         coalesce(try_cast(json_extract_string(j, '$."Turnover IV qtr"') AS DECIMAL(18,2)), 0) AS turnover_eur,
+         coalesce(try_cast(json_extract_string(j, '$."State taxes IV qtr"') AS DECIMAL(18,2)), 0) AS state_taxes_eur,
+         coalesce(try_cast(json_extract_string(j, '$."Labour taxes and payments IV qtr"') AS DECIMAL(18,2)), 0)
+           AS labour_taxes_eur,
+         coalesce(try_cast(trunc(try_cast(json_extract_string(j, '$."Number of employees IV qtr"') AS DECIMAL(38,10)))
+           AS INTEGER), 0) AS employees_cnt
+  FROM base
+), keyed AS (
+  SELECT regexp_replace(code, '[^0-9]', '', 'g') AS company_id, (coalesce(year, 0) * 10 + quarter)::INTEGER AS quarter_sk,
+         turnover_eur, state_taxes_eur, labour_taxes_eur, employees_cnt
+  FROM long WHERE code IS NOT NULL
+), known AS (
+  SELECT DISTINCT regexp_replace(registry_code, '[^0-9]', '', 'g') AS company_id
+  FROM company_history WHERE registry_code IS NOT NULL
+), cal AS (
+  SELECT y * 10 + q AS quarter_sk FROM range(2000, 2036) t(y), range(1, 5) s(q)
+)
+SELECT CASE WHEN known.company_id IS NOT NULL AND cal.quarter_sk IS NOT NULL
+            THEN ('0x' || substr(md5(keyed.company_id), 1, 15))::BIGINT END AS company_sk,
+       keyed.quarter_sk,
+       sum(turnover_eur)::DECIMAL(18,2) AS turnover_eur, sum(state_taxes_eur)::DECIMAL(18,2) AS state_taxes_eur,
+       sum(labour_taxes_eur)::DECIMAL(18,2) AS labour_taxes_eur, sum(employees_cnt)::BIGINT AS employees_cnt
+FROM keyed LEFT JOIN known ON keyed.company_id = known.company_id
+           LEFT JOIN cal ON keyed.quarter_sk = cal.quarter_sk
+GROUP BY 1, 2
+"""
+
+
+FACT_ACCOMMODATION_SNAPSHOT_SQL = """
+WITH base AS (
+  SELECT period_date,
+         coalesce(CASE WHEN json_extract_string(raw_json, '$."Ettevõtte registrikood"') = '' OR (json_type(raw_json, '$."Ettevõtte registrikood"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Ettevõtte registrikood"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Ettevõtte registrikood"') END,
+           CASE WHEN json_extract_string(raw_json, '$."ettevõtte registrikood"') = '' OR (json_type(raw_json, '$."ettevõtte registrikood"') = 'DOUBLE' AND json_extract_string(raw_json, '$."ettevõtte registrikood"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."ettevõtte registrikood"') END,
+           CASE WHEN json_extract_string(raw_json, '$."Ettevotte registrikood"') = '' OR (json_type(raw_json, '$."Ettevotte registrikood"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Ettevotte registrikood"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Ettevotte registrikood"') END,
+           CASE WHEN json_extract_string(raw_json, '$."Ettevõtte regnr"') = '' OR (json_type(raw_json, '$."Ettevõtte regnr"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Ettevõtte regnr"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Ettevõtte regnr"') END,
+           CASE WHEN json_extract_string(raw_json, '$."Registrikood"') = '' OR (json_type(raw_json, '$."Registrikood"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Registrikood"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Registrikood"') END,
+           CASE WHEN json_extract_string(raw_json, '$."Reg nr"') = '' OR (json_type(raw_json, '$."Reg nr"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Reg nr"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Reg nr"') END) AS owner_raw,
+         CASE WHEN json_extract_string(raw_json, '$."Turismiobjekti nimi"') = '' OR (json_type(raw_json, '$."Turismiobjekti nimi"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Turismiobjekti nimi"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Turismiobjekti nimi"') END AS name,
+         CASE WHEN json_extract_string(raw_json, '$."Piirkond"') = '' OR (json_type(raw_json, '$."Piirkond"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Piirkond"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Piirkond"') END AS region,
+         CASE WHEN json_extract_string(raw_json, '$."Saared"') = '' OR (json_type(raw_json, '$."Saared"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Saared"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Saared"') END AS island,
+         CASE WHEN json_extract_string(raw_json, '$."Tubade arv kokku"') = '' OR (json_type(raw_json, '$."Tubade arv kokku"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Tubade arv kokku"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Tubade arv kokku"') END AS rooms_cnt,
+         CASE WHEN json_extract_string(raw_json, '$."Voodikohad"') = '' OR (json_type(raw_json, '$."Voodikohad"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Voodikohad"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Voodikohad"') END AS beds_total,
+         CASE WHEN json_extract_string(raw_json, '$."Haagissuvila kohtade arv"') = '' OR (json_type(raw_json, '$."Haagissuvila kohtade arv"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Haagissuvila kohtade arv"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Haagissuvila kohtade arv"') END AS caravan_spots,
+         CASE WHEN json_extract_string(raw_json, '$."Telkimiskohtade arv"') = '' OR (json_type(raw_json, '$."Telkimiskohtade arv"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Telkimiskohtade arv"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Telkimiskohtade arv"') END AS tent_spots
+  FROM housing_raw
+), typed AS (
+  SELECT CASE WHEN trim(regexp_replace(owner_raw, '\\.0$', '')) = '' THEN NULL
+              ELSE regexp_replace(owner_raw, '\\.0$', '') END AS property_bk,
+         name, region, island,
+         date_trunc('quarter', date_trunc('month', period_date) - INTERVAL 4 MONTH) AS rq,
+         coalesce(try_cast(regexp_replace(rooms_cnt, '\\.0$', '') AS INTEGER), 0) AS rooms_cnt,
+         coalesce(try_cast(regexp_replace(beds_total, '\\.0$', '') AS INTEGER), 0) AS beds_total,
+         coalesce(try_cast(regexp_replace(caravan_spots, '\\.0$', '') AS INTEGER), 0) AS caravan_spots,
+         coalesce(try_cast(regexp_replace(tent_spots, '\\.0$', '') AS INTEGER), 0) AS tent_spots
+  FROM base
+), rows AS (
+  SELECT lower(property_bk || '|' || coalesce(name, '')) AS bk,
+         nullif(regexp_replace(property_bk, '[^0-9]', '', 'g'), '') AS company_id,
+         coalesce(nullif(lower(trim(region, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), ''), '') AS region,
+         coalesce(nullif(lower(trim(island, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), ''), '') AS island,
+         (year(rq) * 10 + quarter(rq))::INTEGER AS quarter_sk,
+         rooms_cnt, beds_total, caravan_spots, tent_spots
+  FROM typed WHERE property_bk IS NOT NULL
+), known_acc AS (
+  SELECT DISTINCT lower(property_bk || '|' || coalesce(name, '')) AS bk FROM property_history
+  WHERE property_bk IS NOT NULL
+), known_co AS (
+  SELECT DISTINCT regexp_replace(registry_code, '[^0-9]', '', 'g') AS company_id FROM company_history
+  WHERE registry_code IS NOT NULL
+), cal AS (
+  SELECT y * 10 + q AS quarter_sk FROM range(2000, 2036) t(y), range(1, 5) s(q)
+)
+SELECT CASE WHEN known_acc.bk IS NOT NULL AND cal.quarter_sk IS NOT NULL
+            THEN ('0x' || substr(md5(rows.bk), 1, 15))::BIGINT END AS accommodation_sk,
+       CASE WHEN known_co.company_id IS NOT NULL AND cal.quarter_sk IS NOT NULL
+            THEN ('0x' || substr(md5(rows.company_id), 1, 15))::BIGINT END AS company_sk,
+       rows.quarter_sk,
+       ('0x' || substr(md5(rows.region || '|' || rows.island), 1, 15))::BIGINT AS geo_sk,
+       sum(rooms_cnt)::BIGINT AS rooms_cnt, sum(beds_total)::BIGINT AS beds_total, sum(caravan_spots)::BIGINT AS caravan_spots, sum(tent_spots)::BIGINT AS tent_spots
+FROM rows LEFT JOIN known_acc ON rows.bk = known_acc.bk
+          LEFT JOIN known_co ON rows.company_id = known_co.company_id
+          LEFT JOIN cal ON rows.quarter_sk = cal.quarter_sk
+GROUP BY 1, 2, 3, 4
+"""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from innledger.functions.columns import ratio
 from innledger.operators.relate import allocate_by_weight
-from innledger.plans.gold import Warehouse
+from innledger.plans.gold import (DIM_ACCOMMODATION_SQL, FACT_ACCOMMODATION_SNAPSHOT_SQL, FACT_COMPANY_QUARTER_SQL,
+                                  Warehouse)
 
 
 def drill_across(capacity: DataFrame, company: DataFrame) -> DataFrame:
@@ -162,3 +163,14 @@ def turnover_per_bed_by_type_allocated_job(spark: SparkSession, source_dir: str)
 def capacity_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return capacity_by_region(w.fact_accommodation, w.dim_geography)
+
+
+TURNOVER_PER_BED_BY_TYPE_SQL = (
+    "WITH f AS (" + FACT_ACCOMMODATION_SNAPSHOT_SQL + "), c AS (" + FACT_COMPANY_QUARTER_SQL
+    + "), d AS (" + DIM_ACCOMMODATION_SQL + """)
+SELECT d."type", f.quarter_sk, CAST(sum(c.turnover_eur) AS DOUBLE) / nullif(sum(f.beds_total), 0) AS turnover_per_bed,
+       sum(f.beds_total)::BIGINT AS beds_total
+FROM f JOIN c ON f.company_sk = c.company_sk AND f.quarter_sk = c.quarter_sk
+       JOIN d ON f.accommodation_sk = d.accommodation_sk AND d.is_current
+GROUP BY d."type", f.quarter_sk
+""")

@@ -216,3 +216,41 @@ def company_change_log_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_register_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_register(silver.stg_housing_accommodation(read_source(spark, source_dir, "housing_raw")))
+
+
+# ---- reference SQL (DuckDB, source tables registered as views by name) ----
+
+COMPANY_CHANGE_LOG_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY registry_code ORDER BY valid_from, scd_id) AS n FROM company_history
+)
+SELECT cur.registry_code, cur.valid_from AS changed_at,
+       list_filter([
+         CASE WHEN cur.name IS DISTINCT FROM prev.name THEN 'name' END,
+         CASE WHEN cur.activity IS DISTINCT FROM prev.activity THEN 'activity' END,
+         CASE WHEN cur.website IS DISTINCT FROM prev.website THEN 'website' END,
+         CASE WHEN cur.email IS DISTINCT FROM prev.email THEN 'email' END,
+         CASE WHEN cur.phone IS DISTINCT FROM prev.phone THEN 'phone' END,
+         CASE WHEN cur.address IS DISTINCT FROM prev.address THEN 'address' END,
+         CASE WHEN cur.municipality IS DISTINCT FROM prev.municipality THEN 'municipality' END,
+         CASE WHEN cur.county IS DISTINCT FROM prev.county THEN 'county' END], lambda x: x IS NOT NULL)
+         AS changed_columns,
+       prev.valid_to IS NULL OR prev.valid_to <> cur.valid_from AS gap
+FROM v cur JOIN v prev ON cur.registry_code = prev.registry_code AND cur.n = prev.n + 1
+"""
+
+COMPANY_AS_OF_SQL = """
+WITH v AS (
+  SELECT *, valid_from <= TIMESTAMP '2025-01-01 00:00:00'
+            AND (valid_to IS NULL OR TIMESTAMP '2025-01-01 00:00:00' < valid_to) AS covers
+  FROM company_history
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY registry_code ORDER BY
+              CASE WHEN covers THEN 0 ELSE 1 END,
+              CASE WHEN covers THEN valid_from END DESC, CASE WHEN covers THEN scd_id END DESC,
+              valid_from, scd_id) AS pick,
+            bool_or(covers) OVER (PARTITION BY registry_code) AS matched
+  FROM v
+)
+SELECT registry_code, scd_id, name, activity, county, valid_from, valid_to, matched FROM ranked WHERE pick = 1
+"""
