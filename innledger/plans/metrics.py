@@ -107,6 +107,20 @@ def turnover_per_bed_by_type_allocated(allocated: DataFrame, dim_acc: DataFrame)
                       "beds_total").orderBy(F.col("quarter_sk").asc_nulls_last(), _desc_nulls_last("turnover_per_bed"))
 
 
+def employees_per_100_beds_allocated(allocated: DataFrame, dim_acc: DataFrame) -> DataFrame:
+    """Staff per 100 beds by current property type and quarter, with company staff spread by beds.
+
+    A company's staff count once in total rather than once per property;
+    NULL when a group has no beds or no share.
+    """
+    j = allocated.join(_current(dim_acc, "accommodation_sk", "type"), "accommodation_sk")
+    out = j.groupBy("type", "quarter_sk").agg(
+        F.sum("employees_share").alias("_staff"), F.sum("beds_total").alias("beds_total"))
+    return out.select("type", "quarter_sk", ratio(F.col("_staff"), F.col("beds_total"), 100.0)
+                      .alias("employees_per_100_beds"), "beds_total").orderBy(
+        F.col("quarter_sk").asc_nulls_last(), _desc_nulls_last("employees_per_100_beds"))
+
+
 def capacity_by_region(capacity: DataFrame, dim_geo: DataFrame) -> DataFrame:
     """Supply per region, island and quarter, with the number of distinct properties."""
     j = capacity.join(dim_geo, "geo_sk")
@@ -160,6 +174,12 @@ def turnover_per_bed_by_type_allocated_job(spark: SparkSession, source_dir: str)
                                               w.dim_accommodation)
 
 
+def employees_per_100_beds_allocated_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return employees_per_100_beds_allocated(allocate_turnover_by_beds(w.fact_accommodation, w.fact_company),
+                                            w.dim_accommodation)
+
+
 def capacity_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return capacity_by_region(w.fact_accommodation, w.dim_geography)

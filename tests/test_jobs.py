@@ -159,3 +159,15 @@ def test_links_resolve_first_matching_title(spark):
     pages = spark.createDataFrame([(1, html), (2, None)], "page_id bigint, html string")
     got = {r["page_id"]: r["href"] for r in files.resolve_links(pages, "Paid taxes, latest").collect()}
     assert got == {1: "/a&b.csv", 2: None}
+
+
+def test_allocated_staffing_counts_each_company_once(spark, small):
+    w = gold.Warehouse(spark, small)
+    alloc = metrics.allocate_turnover_by_beds(w.fact_accommodation, w.fact_company)
+    per_type = metrics.employees_per_100_beds_allocated(alloc, w.dim_accommodation)
+    assert per_type.columns == ["type", "quarter_sk", "employees_per_100_beds", "beds_total"]
+    current = w.dim_accommodation.where("is_current").select("accommodation_sk")
+    staff = alloc.join(current, "accommodation_sk").agg(F.sum("employees_share")).first()[0]
+    beds_weighted = per_type.where("employees_per_100_beds IS NOT NULL").agg(
+        F.sum(F.col("employees_per_100_beds") * F.col("beds_total") / 100)).first()[0]
+    assert abs(beds_weighted - staff) < 1e-6 * max(1.0, staff)
