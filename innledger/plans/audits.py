@@ -214,7 +214,8 @@ def compact_bronze_latest_job(spark: SparkSession, source_dir: str, root: str |
     """Compact the register bronze table into a new table that replaces it."""
     out = compact_latest(read_source(spark, source_dir, "housing_raw"), "period_date")
     path = storage.scratch_path(spark, "bronze/housing_raw_compacted", root)
-    out.select(*HOUSING_BRONZE.fieldNames()).write.mode("overwrite").partitionBy("period_date").parquet(path)
+    storage.spread_by(out.select(*HOUSING_BRONZE.fieldNames()), "period_date", "record_hash").write.mode(
+        "overwrite").partitionBy("period_date").parquet(path)
     return storage.read_partitioned(spark, path, HOUSING_BRONZE)
 
 

@@ -88,5 +88,5 @@ class BronzeTable:
 
     def seed(self, rows: DataFrame) -> None:
         """Write ``rows`` as the table's whole content."""
-        (conform(rows, self.schema).repartition(self.period).write.mode("overwrite")
+        (storage.spread_by(conform(rows, self.schema), self.period, "record_hash").write.mode("overwrite")
          .partitionBy(self.period).parquet(self.path))

@@ -123,10 +123,21 @@ def replace_partition(df: DataFrame, table: str, column: str, value) -> None:
     df.drop(column).write.mode("overwrite").parquet(part)
 
 
-def replace_partitions(df: DataFrame, table: str, column: str) -> None:
+def spread_by(df: DataFrame, column: str, within: str | None = None) -> DataFrame:
+    """Range-partition rows by ``column`` (then ``within``) before a partitioned write.
+
+    Range boundaries are sampled, so a period holding a large share of the
+    rows is split over several tasks instead of landing in one, while each
+    task still writes few files.
+    """
+    keys = [column] + ([within] if within else [])
+    return df.repartitionByRange(*keys)
+
+
+def replace_partitions(df: DataFrame, table: str, column: str, within: str | None = "record_hash") -> None:
     """Replace every partition present in ``df`` (dynamic partition overwrite)."""
     (
-        df.repartition(column)
+        spread_by(df, column, within if within in df.columns else None)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -50,7 +50,7 @@ def incremental_mirror_job(spark: SparkSession, source_dir: str, root: str | Non
     run = storage.scratch_path(spark, "streams/incremental_mirror", root)
     bronze_path, lake_path, checkpoint = f"{run}/bronze", f"{run}/lake", f"{run}/checkpoint"
     bronze = read_source(spark, source_dir, "tax_raw")
-    bronze.repartition("period_quarter").write.partitionBy("period_quarter").parquet(bronze_path)
+    storage.spread_by(bronze, "period_quarter", "record_hash").write.partitionBy("period_quarter").parquet(bronze_path)
     initial = read_source(spark, source_dir, "tax_lake")
     ensure_lake(spark, lake_path, seed=initial)
     run_mirror(spark, bronze_path, lake_path, checkpoint)
