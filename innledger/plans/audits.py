@@ -276,3 +276,22 @@ SELECT coalesce(bs.period_quarter, ls.period_quarter) AS period_quarter,
        coalesce(missing_in_lake, 0)::BIGINT AS missing_in_lake, coalesce(extra_in_lake, 0)::BIGINT AS extra_in_lake
 FROM bs FULL OUTER JOIN ls ON bs.period_quarter = ls.period_quarter
 """
+
+PROPERTIES_WITHOUT_TAXPAYER_SQL = f"""
+WITH h AS ({silver.STG_HOUSING_ACCOMMODATION_SQL}), t AS ({silver.STG_TAX_COMPANY_QUARTER_SQL}),
+payers AS (SELECT DISTINCT nullif(regexp_replace(registry_code, '[^0-9]', '', 'g'), '') AS code FROM t)
+SELECT registry_code, count(DISTINCT lower(property_bk || '|' || coalesce(name, '')))::BIGINT AS properties,
+       count(*)::BIGINT AS row_count, max(period_date) AS last_period
+FROM h WHERE registry_code IS NOT NULL AND registry_code NOT IN (SELECT code FROM payers WHERE code IS NOT NULL)
+GROUP BY registry_code
+"""
+
+TAX_REVISIONS_SQL = f"""
+WITH t AS ({silver.stg_tax_company_quarter_sql(("period_quarter",))})
+SELECT registry_code, year, quarter, count(DISTINCT period_quarter)::BIGINT AS periods,
+       count(DISTINCT (turnover_eur, state_taxes_eur, labour_taxes_eur, employees_cnt))::BIGINT AS versions,
+       min(turnover_eur) AS min_turnover_eur, max(turnover_eur) AS max_turnover_eur
+FROM t WHERE registry_code IS NOT NULL AND year IS NOT NULL
+GROUP BY registry_code, year, quarter
+HAVING count(DISTINCT (turnover_eur, state_taxes_eur, labour_taxes_eur, employees_cnt)) >= 2
+"""

@@ -479,3 +479,33 @@ FROM rows LEFT JOIN known_acc ON rows.bk = known_acc.bk
           LEFT JOIN cal ON rows.quarter_sk = cal.quarter_sk
 GROUP BY 1, 2, 3, 4
 """
+
+_WS_SQL = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def _sk_sql(expr: str) -> str:
+    return f"('0x' || substr(md5({expr}), 1, 15))::BIGINT"
+
+
+DIM_GEOGRAPHY_SQL = f"""
+WITH h AS ({silver.STG_HOUSING_ACCOMMODATION_SQL}),
+p AS (
+  SELECT DISTINCT coalesce(nullif(lower(trim(region, {_WS_SQL})), ''), '') AS region,
+                  coalesce(nullif(lower(trim(island, {_WS_SQL})), ''), '') AS island
+  FROM h
+)
+SELECT {_sk_sql("region || '|' || island")} AS geo_sk, region, island FROM p
+"""
+
+DIM_FEATURE_SQL = f"""
+WITH f AS ({silver.STG_HOUSING_FEATURES_SQL})
+SELECT {_sk_sql("name")} AS feature_sk, name FROM (SELECT DISTINCT lower(feature_name) AS name FROM f)
+"""
+
+BRIDGE_ACCOMMODATION_FEATURE_SQL = f"""
+WITH f AS ({silver.STG_HOUSING_FEATURES_SQL}), d AS ({DIM_ACCOMMODATION_SQL}), df AS ({DIM_FEATURE_SQL})
+SELECT DISTINCT d.accommodation_sk, df.feature_sk
+FROM d JOIN f ON lower(f.property_bk) = d.property_bk_norm
+       JOIN df ON lower(f.feature_name) = df.name
+WHERE d.is_current
+"""

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from innledger.functions.columns import ratio
 from innledger.operators.relate import allocate_by_weight
-from innledger.plans.gold import (DIM_ACCOMMODATION_SQL, FACT_ACCOMMODATION_SNAPSHOT_SQL, FACT_COMPANY_QUARTER_SQL,
-                                  Warehouse)
+from innledger.plans.gold import (DIM_ACCOMMODATION_SQL, DIM_COMPANY_SQL, DIM_GEOGRAPHY_SQL,
+                                  FACT_ACCOMMODATION_SNAPSHOT_SQL, FACT_COMPANY_QUARTER_SQL, Warehouse)
 
 
 def drill_across(capacity: DataFrame, company: DataFrame) -> DataFrame:
@@ -194,3 +194,46 @@ FROM f JOIN c ON f.company_sk = c.company_sk AND f.quarter_sk = c.quarter_sk
        JOIN d ON f.accommodation_sk = d.accommodation_sk AND d.is_current
 GROUP BY d."type", f.quarter_sk
 """)
+
+_FACTS_SQL = "WITH f AS (" + FACT_ACCOMMODATION_SNAPSHOT_SQL + "), c AS (" + FACT_COMPANY_QUARTER_SQL + ")"
+_JOINED_SQL = "fc AS (SELECT f.*, c.turnover_eur AS c_turnover, c.employees_cnt AS c_staff FROM f JOIN c " \
+              "ON f.company_sk = c.company_sk AND f.quarter_sk = c.quarter_sk)"
+
+EMPLOYEES_PER_100_BEDS_SQL = _FACTS_SQL + ", d AS (" + DIM_ACCOMMODATION_SQL + "), " + _JOINED_SQL + """
+SELECT d."type", fc.quarter_sk, 100 * CAST(sum(fc.c_staff) AS DOUBLE) / nullif(sum(fc.beds_total), 0)
+         AS employees_per_100_beds, sum(fc.beds_total)::BIGINT AS beds_total
+FROM fc JOIN d ON fc.accommodation_sk = d.accommodation_sk AND d.is_current
+GROUP BY d."type", fc.quarter_sk
+"""
+
+TURNOVER_PER_BED_BY_REGION_SQL = _FACTS_SQL + ", g AS (" + DIM_GEOGRAPHY_SQL + "), " + _JOINED_SQL + """
+SELECT g.region, g.island, fc.quarter_sk, CAST(sum(fc.c_turnover) AS DOUBLE) / nullif(sum(fc.beds_total), 0)
+         AS turnover_per_bed, sum(fc.beds_total)::BIGINT AS beds_total
+FROM fc JOIN g ON fc.geo_sk = g.geo_sk
+GROUP BY g.region, g.island, fc.quarter_sk
+"""
+
+COMPANY_PERFORMANCE_SQL = _FACTS_SQL + ", dc AS (" + DIM_COMPANY_SQL + "), " + _JOINED_SQL + """
+SELECT dc.company_id, fc.quarter_sk, sum(fc.c_turnover)::DECIMAL(28,2) AS turnover_eur,
+       sum(fc.beds_total)::BIGINT AS beds_total,
+       CAST(sum(fc.c_turnover) AS DOUBLE) / nullif(sum(fc.beds_total), 0) AS turnover_per_bed
+FROM fc JOIN dc ON fc.company_sk = dc.company_sk AND dc.is_current
+GROUP BY dc.company_id, fc.quarter_sk
+"""
+
+ALLOCATE_TURNOVER_BY_BEDS_SQL = _FACTS_SQL + ", " + _JOINED_SQL + """
+SELECT accommodation_sk, company_sk, quarter_sk, geo_sk, beds_total,
+       CASE WHEN b <> 0 THEN CAST(c_turnover AS DOUBLE) * CAST(beds_total AS DOUBLE) / CAST(b AS DOUBLE) END
+         AS turnover_share,
+       CASE WHEN b <> 0 THEN CAST(c_staff AS DOUBLE) * CAST(beds_total AS DOUBLE) / CAST(b AS DOUBLE) END
+         AS employees_share
+FROM (SELECT *, sum(beds_total) OVER (PARTITION BY company_sk, quarter_sk) AS b FROM fc)
+"""
+
+CAPACITY_BY_REGION_SQL = "WITH f AS (" + FACT_ACCOMMODATION_SNAPSHOT_SQL + "), g AS (" + DIM_GEOGRAPHY_SQL + """)
+SELECT g.region, g.island, f.quarter_sk, sum(rooms_cnt)::BIGINT AS rooms_cnt, sum(beds_total)::BIGINT AS beds_total,
+       sum(caravan_spots)::BIGINT AS caravan_spots, sum(tent_spots)::BIGINT AS tent_spots,
+       count(DISTINCT accommodation_sk)::BIGINT AS properties
+FROM f JOIN g ON f.geo_sk = g.geo_sk
+GROUP BY g.region, g.island, f.quarter_sk
+"""

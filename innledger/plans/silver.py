@@ -198,3 +198,118 @@ def stg_company_latest_job(spark: SparkSession, source_dir: str, root: str | Non
     tax = stg_tax_company_quarter(read_source(spark, source_dir, "tax_raw"))
     housing = stg_housing_accommodation(read_source(spark, source_dir, "housing_raw"))
     return _write(spark, stg_company_latest(tax, housing), "stg_company_latest", root, sort_by=["registry_code"])
+
+
+# ---- reference SQL (DuckDB, source tables registered as views by name) ----
+
+def _text_sql(key: str, doc: str = "raw_json") -> str:
+    """Field text in DuckDB: NULL for missing, null, bare NaN and ''; numbers as spelled."""
+    p = f"""'$."{key}"'"""
+    return (f"CASE WHEN json_extract_string({doc}, {p}) = '' OR (json_type({doc}, {p}) = 'DOUBLE' "
+            f"AND json_extract_string({doc}, {p}) = 'NaN') THEN NULL ELSE json_extract_string({doc}, {p}) END")
+
+
+def _ident_sql(expr: str) -> str:
+    stripped = f"regexp_replace({expr}, '\\.0$', '')"
+    return f"CASE WHEN trim({stripped}) = '' THEN NULL ELSE {stripped} END"
+
+
+def _int_sql(expr: str) -> str:
+    return f"try_cast(regexp_replace({expr}, '\\.0$', '') AS INTEGER)"
+
+
+HOUSING_TEXT_FIELDS_SQL = dict(H.HOUSING_TEXT_FIELDS)
+_OWNER_SQL = "coalesce(" + ", ".join(_text_sql(k) for k in H.REGISTRY_PAYLOAD_KEYS) + ")"
+_RQ_SQL = "date_trunc('quarter', date_trunc('month', period_date) - INTERVAL 4 MONTH)::DATE"
+
+STG_HOUSING_ACCOMMODATION_SQL = f"""
+SELECT period_date, ingested_at, property_bk,
+       nullif(regexp_replace(property_bk, '[^0-9]', '', 'g'), '') AS registry_code,
+       name, category, "type", stars, booking_link, rooms_cnt, beds_total, beds_high_season, beds_low_season,
+       caravan_spots, tent_spots, seasonal_flag_raw, season_period, opening_hours_type, opening_times, address,
+       region, island, company_name, company_website, company_email, company_phone, company_address,
+       facebook, instagram, tiktok,
+       date_trunc('month', period_date)::DATE AS observed_month,
+       (date_trunc('month', period_date) - INTERVAL 1 MONTH)::DATE AS reference_month,
+       {_RQ_SQL} AS reporting_quarter_start,
+       (year({_RQ_SQL}) * 10 + quarter({_RQ_SQL}))::INTEGER AS reporting_quarter_sk
+FROM (
+  SELECT period_date, ingested_at, {_ident_sql(_OWNER_SQL)} AS property_bk,
+         {", ".join(f'{_text_sql(k)} AS "{n}"' for n, k in HOUSING_TEXT_FIELDS_SQL.items())},
+         {_int_sql(_text_sql("Tärnid"))} AS stars,
+         {", ".join(f"coalesce({_int_sql(_text_sql(k))}, 0) AS {n}" for n, k in H.HOUSING_CAPACITY_FIELDS.items())}
+  FROM housing_raw
+) WHERE name IS NOT NULL OR property_bk IS NOT NULL
+"""
+
+
+def _tax_quarter_sql(n: int, numeral: str, keep: str) -> str:
+    money = {"turnover_eur": f"Turnover {numeral} qtr", "state_taxes_eur": f"State taxes {numeral} qtr",
+             "labour_taxes_eur": f"Labour taxes and payments {numeral} qtr"}
+    cols = ", ".join(f"coalesce(try_cast({_text_sql(k, 'j')} AS DECIMAL(18,2)), 0) AS {c}" for c, k in money.items())
+    staff = (f"coalesce(try_cast(trunc(try_cast({_text_sql(f'Number of employees {numeral} qtr', 'j')} "
+             f"AS DECIMAL(38,10))) AS INTEGER), 0) AS employees_cnt")
+    return (f"SELECT registry_code, year, {n} AS quarter, "
+            f"CASE WHEN year BETWEEN 1 AND 9999 THEN make_date(year, {3 * n - 2}, 1) END AS quarter_start, "
+            f"{cols}, {staff}, company_name, activity, county, municipality, ingested_at{keep} FROM base")
+
+
+def stg_tax_company_quarter_sql(keep: tuple[str, ...] = ()) -> str:
+    """DuckDB SQL of :func:`stg_tax_company_quarter`, carrying extra bronze columns ``keep``."""
+    extra = "".join(f", {c}" for c in keep)
+    quarters = " UNION ALL ".join(_tax_quarter_sql(n, r, extra) for n, r in enumerate(H.QUARTER_NUMERALS, start=1))
+    return f"""
+WITH raw AS (
+  SELECT ingested_at{extra}, raw_json AS j, {_text_sql("County", "raw_json")} AS c FROM tax_raw
+), base AS (
+  SELECT ingested_at{extra}, j,
+         {_ident_sql(_text_sql("Registry code", "j"))} AS registry_code,
+         {_int_sql(_text_sql("Year", "j"))} AS year,
+         {_text_sql("Name", "j")} AS company_name, {_text_sql("Activity", "j")} AS activity,
+         nullif(trim(split_part(c, '(', 1)), '') AS county,
+         CASE WHEN regexp_matches(c, '\\([^()]*\\)')
+              THEN nullif(trim(regexp_extract(c, '.*\\(([^()]*)\\)', 1)), '')
+              ELSE nullif(trim(split_part(c, '(', 1)), '') END AS municipality
+  FROM raw
+)
+{quarters}
+"""
+
+
+STG_TAX_COMPANY_QUARTER_SQL = stg_tax_company_quarter_sql()
+
+STG_COMPANY_LATEST_SQL = f"""
+WITH t AS ({STG_TAX_COMPANY_QUARTER_SQL}), h AS ({STG_HOUSING_ACCOMMODATION_SQL}),
+tax_side AS (
+  SELECT registry_code,
+         {", ".join(f"arg_max({c}, ({'ingested_at, year IS NOT NULL, year, quarter, ' + c})) FILTER (WHERE {c} IS NOT NULL) AS {a}"
+                    for c, a in (("company_name", "name"), ("activity", "activity"), ("municipality", "municipality"),
+                                 ("county", "county")))}
+  FROM t WHERE registry_code IS NOT NULL GROUP BY registry_code
+), contacts AS (
+  SELECT property_bk AS registry_code,
+         {", ".join(f"arg_max({c}, (ingested_at, period_date, {c})) FILTER (WHERE {c} IS NOT NULL) AS {a}"
+                    for c, a in (("company_website", "website"), ("company_email", "email"),
+                                 ("company_phone", "phone"), ("company_address", "address")))}
+  FROM h WHERE property_bk IS NOT NULL GROUP BY property_bk
+)
+SELECT tax_side.registry_code, name, activity, coalesce(website, '') AS website, coalesce(email, '') AS email,
+       coalesce(phone, '') AS phone, coalesce(address, '') AS address, municipality, county
+FROM tax_side LEFT JOIN contacts ON tax_side.registry_code = contacts.registry_code
+"""
+
+STG_HOUSING_FEATURES_SQL = f"""
+WITH rows AS (
+  SELECT {_ident_sql(_text_sql(H.REGISTRY_HEADER))} AS property_bk, {_text_sql(H.NAME_HEADER)} AS accommodation_name,
+         {_text_sql(H.AMENITIES_HEADER)} AS a, {_text_sql(H.THEMES_HEADER)} AS t
+  FROM housing_raw
+), pieces AS (
+  SELECT property_bk, accommodation_name, unnest(regexp_split_to_array(a, '[,;\\r\\n]')) AS p FROM rows
+  WHERE property_bk IS NOT NULL AND accommodation_name IS NOT NULL AND a IS NOT NULL
+  UNION ALL
+  SELECT property_bk, accommodation_name, unnest(regexp_split_to_array(t, '[,;\\r\\n]')) FROM rows
+  WHERE property_bk IS NOT NULL AND accommodation_name IS NOT NULL AND t IS NOT NULL
+)
+SELECT DISTINCT property_bk, accommodation_name, regexp_replace(p, '^ +| +$', '', 'g') AS feature_name
+FROM pieces WHERE regexp_replace(p, '^ +| +$', '', 'g') <> ''
+"""

@@ -254,3 +254,15 @@ WITH v AS (
 )
 SELECT registry_code, scd_id, name, activity, county, valid_from, valid_to, matched FROM ranked WHERE pick = 1
 """
+
+CURRENT_REGISTER_SQL = f"""
+WITH h AS ({silver.STG_HOUSING_ACCOMMODATION_SQL}),
+k AS (SELECT lower(property_bk || '|' || coalesce(name, '')) AS bk_lower, * FROM h WHERE property_bk IS NOT NULL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY bk_lower ORDER BY ingested_at DESC, period_date DESC,
+           name DESC NULLS LAST, category DESC NULLS LAST, "type" DESC NULLS LAST, stars DESC NULLS LAST,
+           booking_link DESC NULLS LAST) AS n
+  FROM k
+)
+SELECT bk_lower, property_bk, name, "type", stars, beds_total, region, island, period_date FROM r WHERE n = 1
+"""

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from innledger.plans import audits, gold, metrics, snapshots
+from innledger.plans import audits, gold, metrics, silver, snapshots
 from innledger.sources.tables import read_source
 
 TABLES = ["housing_raw", "tax_raw", "tax_lake", "company_history", "property_history"]
@@ -32,6 +32,27 @@ CASES = {
                                     lambda s, d: gold.Warehouse(s, d).fact_accommodation),
     "turnover_per_bed_by_type": (metrics.TURNOVER_PER_BED_BY_TYPE_SQL,
                                  lambda s, d: metrics.turnover_per_bed_by_type_job(s, d)),
+    "stg_housing_accommodation": (silver.STG_HOUSING_ACCOMMODATION_SQL,
+                                  lambda s, d: silver.stg_housing_accommodation(read_source(s, d, "housing_raw"))),
+    "stg_tax_company_quarter": (silver.STG_TAX_COMPANY_QUARTER_SQL,
+                                lambda s, d: silver.stg_tax_company_quarter(read_source(s, d, "tax_raw"))),
+    "stg_company_latest": (silver.STG_COMPANY_LATEST_SQL,
+                           lambda s, d: silver.stg_company_latest(
+                               silver.stg_tax_company_quarter(read_source(s, d, "tax_raw")),
+                               silver.stg_housing_accommodation(read_source(s, d, "housing_raw")))),
+    "stg_housing_features": (silver.STG_HOUSING_FEATURES_SQL,
+                             lambda s, d: silver.stg_housing_features(read_source(s, d, "housing_raw"))),
+    "dim_geography": (gold.DIM_GEOGRAPHY_SQL, lambda s, d: gold.Warehouse(s, d).dim_geography),
+    "dim_feature": (gold.DIM_FEATURE_SQL, lambda s, d: gold.Warehouse(s, d).dim_feature),
+    "bridge_accommodation_feature": (gold.BRIDGE_ACCOMMODATION_FEATURE_SQL, lambda s, d: gold.Warehouse(s, d).bridge),
+    "employees_per_100_beds": (metrics.EMPLOYEES_PER_100_BEDS_SQL, metrics.employees_per_100_beds_job),
+    "turnover_per_bed_by_region": (metrics.TURNOVER_PER_BED_BY_REGION_SQL, metrics.turnover_per_bed_by_region_job),
+    "company_performance": (metrics.COMPANY_PERFORMANCE_SQL, lambda s, d: metrics.company_performance_job(s, d)),
+    "allocate_turnover_by_beds": (metrics.ALLOCATE_TURNOVER_BY_BEDS_SQL, metrics.allocate_turnover_by_beds_job),
+    "capacity_by_region": (metrics.CAPACITY_BY_REGION_SQL, metrics.capacity_by_region_job),
+    "properties_without_taxpayer": (audits.PROPERTIES_WITHOUT_TAXPAYER_SQL, audits.properties_without_taxpayer_job),
+    "tax_revisions": (audits.TAX_REVISIONS_SQL, audits.tax_revisions_job),
+    "current_register": (snapshots.CURRENT_REGISTER_SQL, snapshots.current_register_job),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
@@ -53,7 +74,7 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_query_matches_reference_sql(spark, data_dir, name, folder):
     src = os.path.join(data_dir, folder)
     con = duckdb.connect()
