@@ -509,3 +509,51 @@ FROM d JOIN f ON lower(f.property_bk) = d.property_bk_norm
        JOIN df ON lower(f.feature_name) = df.name
 WHERE d.is_current
 """
+
+
+def _company_fact_variant_sql(rows_filter: str = "", strict: bool = False, latest: bool = False) -> str:
+    """DuckDB SQL of a company-fact variant, built on the silver tax SQL."""
+    t = silver.stg_tax_company_quarter_sql()
+    if rows_filter:
+        t = f"SELECT * FROM ({silver.stg_tax_company_quarter_sql()}) WHERE {rows_filter}"
+    pick = ""
+    if latest:
+        pick = """, picked AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY regexp_replace(registry_code, '[^0-9]', '', 'g'), year,
+                   quarter ORDER BY ingested_at DESC, turnover_eur DESC, state_taxes_eur DESC, labour_taxes_eur DESC,
+                   employees_cnt DESC) AS n FROM t WHERE registry_code IS NOT NULL) WHERE n = 1
+)"""
+    source = "picked" if latest else "t"
+    if strict:
+        key_rule = """EXISTS (SELECT 1 FROM company_history v WHERE v.registry_code IS NOT NULL
+                  AND regexp_replace(v.registry_code, '[^0-9]', '', 'g') = keyed.company_id
+                  AND v.valid_from <= cal.quarter_end
+                  AND (v.valid_to IS NULL OR cal.quarter_end < v.valid_to))"""
+    else:
+        key_rule = """keyed.company_id IN (SELECT regexp_replace(registry_code, '[^0-9]', '', 'g')
+                                FROM company_history WHERE registry_code IS NOT NULL)"""
+    return f"""
+WITH t AS ({t}){pick},
+keyed AS (
+  SELECT regexp_replace(registry_code, '[^0-9]', '', 'g') AS company_id,
+         (coalesce(year, 0) * 10 + quarter)::INTEGER AS quarter_sk,
+         turnover_eur, state_taxes_eur, labour_taxes_eur, employees_cnt
+  FROM {source} WHERE registry_code IS NOT NULL
+), cal AS (
+  SELECT y * 10 + q AS quarter_sk,
+         CAST(make_date(y::INTEGER, (3 * q - 2)::INTEGER, 1) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS TIMESTAMP)
+           AS quarter_end
+  FROM range(2000, 2036) a(y), range(1, 5) b(q)
+)
+SELECT CASE WHEN cal.quarter_sk IS NOT NULL AND {key_rule}
+            THEN {_sk_sql("keyed.company_id")} END AS company_sk,
+       keyed.quarter_sk,
+       sum(turnover_eur)::DECIMAL(18,2) AS turnover_eur, sum(state_taxes_eur)::DECIMAL(18,2) AS state_taxes_eur,
+       sum(labour_taxes_eur)::DECIMAL(18,2) AS labour_taxes_eur, sum(employees_cnt)::BIGINT AS employees_cnt
+FROM keyed LEFT JOIN cal ON keyed.quarter_sk = cal.quarter_sk
+GROUP BY 1, 2
+"""
+
+
+FACT_COMPANY_QUARTER_STRICT_ASOF_SQL = _company_fact_variant_sql(strict=True)
+FACT_COMPANY_QUARTER_LATEST_LOAD_SQL = _company_fact_variant_sql(latest=True)

@@ -53,6 +53,10 @@ CASES = {
     "properties_without_taxpayer": (audits.PROPERTIES_WITHOUT_TAXPAYER_SQL, audits.properties_without_taxpayer_job),
     "tax_revisions": (audits.TAX_REVISIONS_SQL, audits.tax_revisions_job),
     "current_register": (snapshots.CURRENT_REGISTER_SQL, snapshots.current_register_job),
+    "fact_company_quarter_strict_asof": (gold.FACT_COMPANY_QUARTER_STRICT_ASOF_SQL,
+                                         gold.fact_company_quarter_strict_asof_job),
+    "fact_company_quarter_latest_load": (gold.FACT_COMPANY_QUARTER_LATEST_LOAD_SQL,
+                                         gold.fact_company_quarter_latest_load_job),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
