@@ -163,3 +163,15 @@ def null_safe_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     for a, b in zip(left, right):
         cond = cond & a.eqNullSafe(b)
     return cond
+
+
+def quarters_between(start: Column | str, end: Column | str) -> Column:
+    """Whole quarters from ``start`` to ``end`` (month starts compared), never below 0."""
+    months = F.months_between(month_start(end), month_start(start)).cast("int")
+    return F.greatest(F.floor(months / 3).cast("int"), F.lit(0))
+
+
+def month_number(d: Column | str) -> Column:
+    """``YYYYMM`` integer of a date (the month partition key of bronze tables)."""
+    d = _c(d)
+    return (F.year(d) * 100 + F.month(d)).cast("int")

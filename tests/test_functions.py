@@ -88,3 +88,10 @@ def test_json_does_not_depend_on_column_order(spark):
     b = spark.createDataFrame([("2", "1")], "y string, x string").select(
         canonical_json({"y": F.col("y"), "x": F.col("x")})).first()[0]
     assert a == b == '{"x": "1", "y": "2"}'
+
+
+def test_period_arithmetic(spark):
+    df = spark.createDataFrame([(dt.date(2000, 1, 1), dt.date(2035, 12, 31)), (dt.date(2001, 5, 20), dt.date(2000, 1, 1))],
+                               "a date, b date")
+    assert [tuple(r) for r in df.select(C.quarters_between("a", "b"), C.month_number("a")).collect()] == [
+        (143, 200001), (0, 200105)]

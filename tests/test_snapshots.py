@@ -78,3 +78,24 @@ def test_accommodation_snapshot_matches_hand_merge(spark, data_dir, folder):
     expected = _merge_by_hand(list(stored.values()), source, "accommodation_bk", PROPERTY, match=str.lower)
     cols = ["accommodation_bk", "property_bk", *PROPERTY, "valid_from", "valid_to"]
     assert _proj([r.asDict() for r in got], cols) == _proj(expected, cols)
+
+
+def test_company_replay_equals_merging_each_period(spark, data_dir):
+    d = os.path.join(data_dir, "sf0.001")
+    tax_raw = read_source(spark, d, "tax_raw")
+    housing_raw = read_source(spark, d, "housing_raw")
+    replayed = snapshots.replay_company_history(tax_raw, housing_raw).collect()
+    periods = sorted(r[0] for r in tax_raw.select("period_quarter").distinct().collect())
+    schema = ", ".join(f"{c} string" for c in ["scd_id", "registry_code", *COMPANY]) + \
+        ", valid_from timestamp_ntz, valid_to timestamp_ntz"
+    history = spark.createDataFrame([], schema)
+    for p in periods:
+        end = dt.date(p.year + (p.month + 2) // 12, (p.month + 2) % 12 + 1, 1)
+        tax = silver.stg_tax_company_quarter(tax_raw.where(tax_raw.period_quarter == p))
+        housing = silver.stg_housing_accommodation(
+            housing_raw.where((housing_raw.period_date >= p) & (housing_raw.period_date < end)))
+        current = silver.stg_company_latest(tax, housing)
+        run = dt.datetime(end.year, end.month, 1)
+        history = spark.createDataFrame(snapshots.company_snapshot(history, current, run).collect(), schema)
+    cols = ["registry_code", *COMPANY, "valid_from", "valid_to"]
+    assert _proj([r.asDict() for r in replayed], cols) == _proj([r.asDict() for r in history.collect()], cols)
