@@ -16,6 +16,7 @@ its own root instead.  Tables are plain Parquet folders:
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -32,6 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # a single-machine session may use a fresh scratch folder; a cluster must name a shared one
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all "
