@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from innledger import storage
 from innledger.functions import columns as C
 from innledger.functions.payload import parse_payload
-from innledger.operators.clean import canonical_header, latest_per_key
+from innledger.operators.clean import latest_per_key
 from innledger.plans import headers as H
 from innledger.plans import silver
 from innledger.sources.bronze import HOUSING_BRONZE

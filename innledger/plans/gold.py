@@ -208,6 +208,14 @@ class Warehouse:
             return df
         return storage.write_and_read(df, storage.scratch_path(self.spark, name, self.root), sort_by=sort_by)
 
+    def reuse(self, **tables: DataFrame) -> "Warehouse":
+        """Use already built tables for the named properties (for example silver written earlier)."""
+        for name, df in tables.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise AttributeError(f"no warehouse table {name!r}")
+            self.__dict__[name] = df
+        return self
+
     def source(self, name: str) -> DataFrame:
         """A source table: one passed in ``tables``, else the one in the source folder."""
         if name in self.tables:

@@ -134,7 +134,7 @@ def publish_full_views(spark: SparkSession, w: Warehouse, root: str | None = Non
 def publish_for_audience(spark: SparkSession, w: Warehouse, root: str | None = None) -> DataFrame:
     """Give each audience a namespace with the gold tables it may read; their row counts."""
     paths = _write_gold(spark, w, GOLD_TABLES, root)
-    masked = publish_masked_company(spark, spark.read.parquet(paths["dim_company"]), root)
+    publish_masked_company(spark, spark.read.parquet(paths["dim_company"]), root)
     masked_path = storage.table_path(spark, "published/limited/dim_company", root)
     queries = []
     for audience, tables in AUDIENCES.items():
@@ -144,7 +144,6 @@ def publish_for_audience(spark: SparkSession, w: Warehouse, root: str | None = N
             _view(spark, f"audience_{audience}", t, src)
             queries.append(({"audience": audience, "table_name": t, "masked": (audience, t) in MASKED},
                             f"`audience_{audience}`.`{t}`"))
-    del masked
     return _counts(spark, queries)
 
 

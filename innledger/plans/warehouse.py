@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innledger import storage
-from innledger.plans import lake, loads, publish, quality, snapshots
+from innledger.plans import lake, loads, publish, quality, silver, snapshots
 from innledger.plans.gold import Warehouse
 from innledger.sources.tables import read_source
 
@@ -64,8 +64,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, run_time: dt.datetime,
     silver_w = Warehouse(spark, source_dir, base + "/silver_run", materialize=(
         "stg_housing_accommodation", "stg_housing_features", "stg_tax_company_quarter"),
         tables={"housing_raw": housing_bronze, "tax_raw": tax_bronze})
-    from innledger.plans import silver as silver_models
-    current = silver_models.stg_company_latest(silver_w.stg_tax, silver_w.stg_housing)
+    current = silver.stg_company_latest(silver_w.stg_tax, silver_w.stg_housing)
     new_company = company_table.write(snapshots.company_snapshot(company_hist, current, run_time),
                                       sort_by=["registry_code", "valid_from"])
     new_property = property_table.write(snapshots.accommodation_snapshot(property_hist, silver_w.stg_housing,
@@ -74,8 +73,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, run_time: dt.datetime,
     w = Warehouse(spark, source_dir, base + "/gold_run", materialize=True,
                   tables={"housing_raw": housing_bronze, "tax_raw": tax_bronze,
                           "company_history": new_company, "property_history": new_property})
-    w.__dict__.update({"stg_housing": silver_w.stg_housing, "stg_features": silver_w.stg_features,
-                       "stg_tax": silver_w.stg_tax})
+    w.reuse(stg_housing=silver_w.stg_housing, stg_features=silver_w.stg_features, stg_tax=silver_w.stg_tax)
     report = quality.gold_dq_report(w).collect()
     stored = spark.createDataFrame(report, "check_name string, failures bigint, severity string, status string")
     stored.withColumn("run_time", F.lit(run_time).cast("timestamp_ntz")).write.mode("append").parquet(
