@@ -12,6 +12,10 @@ def _c(c: Column | str) -> Column:
     return c if isinstance(c, Column) else F.col(c)
 
 
+def _quoted(name: str) -> str:
+    return f"`{name}`"
+
+
 def as_of_lookup(
     probes: DataFrame,
     versions: DataFrame,
@@ -44,7 +48,8 @@ def as_of_lookup(
     so there is no nested-loop join; probes are made distinct first, so the
     join input is bounded by keys x points in time, not by fact rows.
     """
-    p = probes.select(key, at, *carry)
+    q = _quoted
+    p = probes.selectExpr(q(key), q(at), *[q(c) for c in carry])
     if distinct:
         p = p.distinct()
     v = versions.select(
@@ -55,23 +60,18 @@ def as_of_lookup(
         *[F.col(t).alias(f"_tie{i}") for i, t in enumerate(tie)],
     ).where(F.col("_k").isNotNull())
     j = p.join(v, p[key] == v["_k"], "left")
-    order = F.struct(F.col("_vf"), *[F.col(f"_tie{i}") for i in range(len(tie))])
-    found = F.col("_k").isNotNull()
-    covered = found & (F.col("_vf") <= F.col(at)) & (F.col("_vt").isNull() | (F.col(at) < F.col("_vt")))
-    aggs = [
-        F.max_by("_val", F.when(covered, order)).alias("_hit"),
-        F.max(covered).alias("_matched"),
-    ]
+    order = "struct(_vf" + "".join(f", _tie{i}" for i in range(len(tie))) + ")"
+    covered = f"(_k IS NOT NULL AND _vf <= {q(at)} AND (_vt IS NULL OR {q(at)} < _vt))"
+    aggs = [F.expr(f"max_by(_val, CASE WHEN {covered} THEN {order} END) AS _hit"),
+            F.expr(f"max({covered}) AS _matched")]
     if fallback:
-        aggs.append(F.min_by("_val", F.when(found, order)).alias("_first"))
+        aggs.append(F.expr(f"min_by(_val, CASE WHEN _k IS NOT NULL THEN {order} END) AS _first"))
     out = j.groupBy(key, at, *carry).agg(*aggs)
-    chosen = F.col("_hit")
-    if fallback:
-        chosen = F.when(F.col("_matched"), F.col("_hit")).otherwise(F.col("_first"))
-    cols = [F.col(key), F.col(at), *[F.col(c) for c in carry], chosen.alias(value_name)]
+    chosen = "CASE WHEN _matched THEN _hit ELSE _first END" if fallback else "_hit"
+    cols = [q(key), q(at), *[q(c) for c in carry], f"{chosen} AS {q(value_name)}"]
     if matched_name:
-        cols.append(F.coalesce(F.col("_matched"), F.lit(False)).alias(matched_name))
-    return out.select(*cols)
+        cols.append(f"coalesce(_matched, false) AS {q(matched_name)}")
+    return out.selectExpr(*cols)
 
 
 def anti_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

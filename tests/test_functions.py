@@ -95,3 +95,12 @@ def test_period_arithmetic(spark):
                                "a date, b date")
     assert [tuple(r) for r in df.select(C.quarters_between("a", "b"), C.month_number("a")).collect()] == [
         (143, 200001), (0, 200105)]
+
+
+def test_clean_text_sql_matches_column_rule(spark):
+    from innledger.functions.payload import CLEAN_TEXT_SQL
+    values = [("1.0100703E7",), ("1.5E-7",), ("-2E3",), ("E",), ("1E",), ("x",), ('"NaN"',), ("NaN",), ("",), (None,),
+              ("12.0",), ("Ettevõtte",), ("9.99999999999999999999999999999E30",)]
+    df = spark.createDataFrame(values, "v string")
+    got = df.select(clean_text("v").alias("a"), F.expr(CLEAN_TEXT_SQL.format(v="v")).alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in got)
