@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,17 +107,20 @@ def publish_masked_company(spark: SparkSession, dim_company: DataFrame, root: st
 
 
 def _write_gold(spark: SparkSession, w: Warehouse, names, root: str | None) -> dict[str, str]:
-    paths = {}
-    for name in names:
-        path = storage.table_path(spark, f"published/gold/{name}", root)
-        storage.write_table(_gold_table(w, name), path)
-        paths[name] = path
+    """Write the named gold tables; independent tables are written as concurrent jobs."""
+    paths = {name: storage.table_path(spark, f"published/gold/{name}", root) for name in names}
+    frames = {name: _gold_table(w, name) for name in names}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = [pool.submit(storage.write_table, frames[n], paths[n]) for n in names]
+        for job in done:
+            job.result()
     return paths
 
 
-def _counts(spark: SparkSession, queries: list[tuple[dict, str]]) -> DataFrame:
-    parts = [spark.table(view).agg(F.count(F.lit(1)).alias("row_count")).select(
-        *[F.lit(v).alias(k) for k, v in labels.items()], "row_count") for labels, view in queries]
+def _counts(spark: SparkSession, tables: list[tuple[dict, DataFrame]]) -> DataFrame:
+    """One row per table: its labels and row count, computed in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        *[F.lit(v).alias(k) for k, v in labels.items()], "row_count") for labels, df in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -128,23 +133,30 @@ def publish_full_views(spark: SparkSession, w: Warehouse, root: str | None = Non
     _namespace(spark, "published", storage.table_path(spark, "published/catalog", root))
     for name, path in paths.items():
         _view(spark, "published", name, path)
-    return _counts(spark, [({"view_name": n}, f"`published`.`{n}`") for n in FULL_VIEWS])
+    return _counts(spark, [({"view_name": n}, spark.table(f"`published`.`{n}`")) for n in FULL_VIEWS])
 
 
 def publish_for_audience(spark: SparkSession, w: Warehouse, root: str | None = None) -> DataFrame:
-    """Give each audience a namespace with the gold tables it may read; their row counts."""
+    """Give each audience a namespace with the gold tables it may read; their row counts.
+
+    Every stored table is counted once; an audience's table has the count of
+    the table its view reads.
+    """
     paths = _write_gold(spark, w, GOLD_TABLES, root)
     publish_masked_company(spark, spark.read.parquet(paths["dim_company"]), root)
     masked_path = storage.table_path(spark, "published/limited/dim_company", root)
-    queries = []
+    rows = []
     for audience, tables in AUDIENCES.items():
         _namespace(spark, f"audience_{audience}", storage.table_path(spark, f"published/audience_{audience}", root))
         for t in tables:
-            src = masked_path if (audience, t) in MASKED else paths[t]
-            _view(spark, f"audience_{audience}", t, src)
-            queries.append(({"audience": audience, "table_name": t, "masked": (audience, t) in MASKED},
-                            f"`audience_{audience}`.`{t}`"))
-    return _counts(spark, queries)
+            masked = (audience, t) in MASKED
+            _view(spark, f"audience_{audience}", t, masked_path if masked else paths[t])
+            rows.append((audience, t, masked, "masked" if masked else t))
+    stored = dict(paths, masked=masked_path)
+    counts = {r["source"]: r["row_count"] for r in _counts(
+        spark, [({"source": name}, spark.read.parquet(path)) for name, path in stored.items()]).collect()}
+    return spark.createDataFrame([(a, t, m, counts[src]) for a, t, m, src in rows],
+                                 "audience string, table_name string, masked boolean, row_count bigint")
 
 
 def contact_preview(table: DataFrame, n: int = 5) -> DataFrame:
