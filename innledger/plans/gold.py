@@ -344,6 +344,13 @@ def fact_company_quarter_latest_load_job(spark: SparkSession, source_dir: str) -
 
 # ---- reference SQL (DuckDB, source tables registered as views by name) ----
 
+_WS_SQL = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def _sk_sql(expr: str) -> str:
+    return f"('0x' || substr(md5({expr}), 1, 15))::BIGINT"
+
+
 DIM_COMPANY_SQL = """
 SELECT ('0x' || substr(md5(regexp_replace(registry_code, '[^0-9]', '', 'g')), 1, 15))::BIGINT AS company_sk,
        regexp_replace(registry_code, '[^0-9]', '', 'g') AS company_id,
@@ -431,41 +438,37 @@ GROUP BY 1, 2
 """
 
 
-FACT_ACCOMMODATION_SNAPSHOT_SQL = """
+
+def _fact_accommodation_sql(latest: bool = False) -> str:
+    """DuckDB SQL of the capacity fact (``latest``: newest load per property and quarter only)."""
+    text = silver._text_sql
+    caps = {"rooms_cnt": "Tubade arv kokku", "beds_total": "Voodikohad", "caravan_spots": "Haagissuvila kohtade arv",
+            "tent_spots": "Telkimiskohtade arv"}
+    owner = "coalesce(" + ", ".join(text(k) for k in silver.H.REGISTRY_PAYLOAD_KEYS) + ")"
+    typed_caps = ", ".join(f"coalesce({silver._int_sql(c)}, 0) AS {c}" for c in caps)
+    source = "typed WHERE property_bk IS NOT NULL"
+    if latest:
+        source = ("(SELECT *, row_number() OVER (PARTITION BY lower(property_bk || '|' || coalesce(name, '')), "
+                  "year(rq) * 10 + quarter(rq) ORDER BY period_date DESC, ingested_at DESC, beds_total DESC, "
+                  "rooms_cnt DESC, caravan_spots DESC, tent_spots DESC) AS n "
+                  "FROM typed WHERE property_bk IS NOT NULL) WHERE n = 1")
+    return f"""
 WITH base AS (
-  SELECT period_date,
-         coalesce(CASE WHEN json_extract_string(raw_json, '$."Ettevõtte registrikood"') = '' OR (json_type(raw_json, '$."Ettevõtte registrikood"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Ettevõtte registrikood"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Ettevõtte registrikood"') END,
-           CASE WHEN json_extract_string(raw_json, '$."ettevõtte registrikood"') = '' OR (json_type(raw_json, '$."ettevõtte registrikood"') = 'DOUBLE' AND json_extract_string(raw_json, '$."ettevõtte registrikood"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."ettevõtte registrikood"') END,
-           CASE WHEN json_extract_string(raw_json, '$."Ettevotte registrikood"') = '' OR (json_type(raw_json, '$."Ettevotte registrikood"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Ettevotte registrikood"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Ettevotte registrikood"') END,
-           CASE WHEN json_extract_string(raw_json, '$."Ettevõtte regnr"') = '' OR (json_type(raw_json, '$."Ettevõtte regnr"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Ettevõtte regnr"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Ettevõtte regnr"') END,
-           CASE WHEN json_extract_string(raw_json, '$."Registrikood"') = '' OR (json_type(raw_json, '$."Registrikood"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Registrikood"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Registrikood"') END,
-           CASE WHEN json_extract_string(raw_json, '$."Reg nr"') = '' OR (json_type(raw_json, '$."Reg nr"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Reg nr"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Reg nr"') END) AS owner_raw,
-         CASE WHEN json_extract_string(raw_json, '$."Turismiobjekti nimi"') = '' OR (json_type(raw_json, '$."Turismiobjekti nimi"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Turismiobjekti nimi"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Turismiobjekti nimi"') END AS name,
-         CASE WHEN json_extract_string(raw_json, '$."Piirkond"') = '' OR (json_type(raw_json, '$."Piirkond"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Piirkond"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Piirkond"') END AS region,
-         CASE WHEN json_extract_string(raw_json, '$."Saared"') = '' OR (json_type(raw_json, '$."Saared"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Saared"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Saared"') END AS island,
-         CASE WHEN json_extract_string(raw_json, '$."Tubade arv kokku"') = '' OR (json_type(raw_json, '$."Tubade arv kokku"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Tubade arv kokku"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Tubade arv kokku"') END AS rooms_cnt,
-         CASE WHEN json_extract_string(raw_json, '$."Voodikohad"') = '' OR (json_type(raw_json, '$."Voodikohad"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Voodikohad"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Voodikohad"') END AS beds_total,
-         CASE WHEN json_extract_string(raw_json, '$."Haagissuvila kohtade arv"') = '' OR (json_type(raw_json, '$."Haagissuvila kohtade arv"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Haagissuvila kohtade arv"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Haagissuvila kohtade arv"') END AS caravan_spots,
-         CASE WHEN json_extract_string(raw_json, '$."Telkimiskohtade arv"') = '' OR (json_type(raw_json, '$."Telkimiskohtade arv"') = 'DOUBLE' AND json_extract_string(raw_json, '$."Telkimiskohtade arv"') = 'NaN') THEN NULL ELSE json_extract_string(raw_json, '$."Telkimiskohtade arv"') END AS tent_spots
+  SELECT period_date, ingested_at, {owner} AS owner_raw, {text("Turismiobjekti nimi")} AS name,
+         {text("Piirkond")} AS region, {text("Saared")} AS island,
+         {", ".join(f"{text(k)} AS {c}" for c, k in caps.items())}
   FROM housing_raw
 ), typed AS (
-  SELECT CASE WHEN trim(regexp_replace(owner_raw, '\\.0$', '')) = '' THEN NULL
-              ELSE regexp_replace(owner_raw, '\\.0$', '') END AS property_bk,
-         name, region, island,
-         date_trunc('quarter', date_trunc('month', period_date) - INTERVAL 4 MONTH) AS rq,
-         coalesce(try_cast(regexp_replace(rooms_cnt, '\\.0$', '') AS INTEGER), 0) AS rooms_cnt,
-         coalesce(try_cast(regexp_replace(beds_total, '\\.0$', '') AS INTEGER), 0) AS beds_total,
-         coalesce(try_cast(regexp_replace(caravan_spots, '\\.0$', '') AS INTEGER), 0) AS caravan_spots,
-         coalesce(try_cast(regexp_replace(tent_spots, '\\.0$', '') AS INTEGER), 0) AS tent_spots
+  SELECT {silver._ident_sql("owner_raw")} AS property_bk, name, region, island, period_date, ingested_at,
+         date_trunc('quarter', date_trunc('month', period_date) - INTERVAL 4 MONTH) AS rq, {typed_caps}
   FROM base
 ), rows AS (
   SELECT lower(property_bk || '|' || coalesce(name, '')) AS bk,
          nullif(regexp_replace(property_bk, '[^0-9]', '', 'g'), '') AS company_id,
-         coalesce(nullif(lower(trim(region, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), ''), '') AS region,
-         coalesce(nullif(lower(trim(island, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), ''), '') AS island,
-         (year(rq) * 10 + quarter(rq))::INTEGER AS quarter_sk,
-         rooms_cnt, beds_total, caravan_spots, tent_spots
-  FROM typed WHERE property_bk IS NOT NULL
+         coalesce(nullif(lower(trim(region, {_WS_SQL})), ''), '') AS region,
+         coalesce(nullif(lower(trim(island, {_WS_SQL})), ''), '') AS island,
+         (year(rq) * 10 + quarter(rq))::INTEGER AS quarter_sk, {", ".join(caps)}
+  FROM {source}
 ), known_acc AS (
   SELECT DISTINCT lower(property_bk || '|' || coalesce(name, '')) AS bk FROM property_history
   WHERE property_bk IS NOT NULL
@@ -475,25 +478,20 @@ WITH base AS (
 ), cal AS (
   SELECT y * 10 + q AS quarter_sk FROM range(2000, 2036) t(y), range(1, 5) s(q)
 )
-SELECT CASE WHEN known_acc.bk IS NOT NULL AND cal.quarter_sk IS NOT NULL
-            THEN ('0x' || substr(md5(rows.bk), 1, 15))::BIGINT END AS accommodation_sk,
-       CASE WHEN known_co.company_id IS NOT NULL AND cal.quarter_sk IS NOT NULL
-            THEN ('0x' || substr(md5(rows.company_id), 1, 15))::BIGINT END AS company_sk,
-       rows.quarter_sk,
-       ('0x' || substr(md5(rows.region || '|' || rows.island), 1, 15))::BIGINT AS geo_sk,
-       sum(rooms_cnt)::BIGINT AS rooms_cnt, sum(beds_total)::BIGINT AS beds_total, sum(caravan_spots)::BIGINT AS caravan_spots, sum(tent_spots)::BIGINT AS tent_spots
+SELECT CASE WHEN known_acc.bk IS NOT NULL AND cal.quarter_sk IS NOT NULL THEN {_sk_sql("rows.bk")} END
+         AS accommodation_sk,
+       CASE WHEN known_co.company_id IS NOT NULL AND cal.quarter_sk IS NOT NULL THEN {_sk_sql("rows.company_id")} END
+         AS company_sk,
+       rows.quarter_sk, {_sk_sql("rows.region || '|' || rows.island")} AS geo_sk,
+       {", ".join(f"sum({c})::BIGINT AS {c}" for c in caps)}
 FROM rows LEFT JOIN known_acc ON rows.bk = known_acc.bk
           LEFT JOIN known_co ON rows.company_id = known_co.company_id
           LEFT JOIN cal ON rows.quarter_sk = cal.quarter_sk
 GROUP BY 1, 2, 3, 4
 """
 
-_WS_SQL = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 
-def _sk_sql(expr: str) -> str:
-    return f"('0x' || substr(md5({expr}), 1, 15))::BIGINT"
-
 
 DIM_GEOGRAPHY_SQL = f"""
 WITH h AS ({silver.STG_HOUSING_ACCOMMODATION_SQL}),
@@ -523,7 +521,7 @@ def _company_fact_variant_sql(rows_filter: str = "", strict: bool = False, lates
     """DuckDB SQL of a company-fact variant, built on the silver tax SQL."""
     t = silver.stg_tax_company_quarter_sql()
     if rows_filter:
-        t = f"SELECT * FROM ({silver.stg_tax_company_quarter_sql()}) WHERE {rows_filter}"
+        t = f"SELECT * FROM ({silver.stg_tax_company_quarter_sql(reported=True)}) WHERE {rows_filter}"
     pick = ""
     if latest:
         pick = """, picked AS (
@@ -565,3 +563,7 @@ GROUP BY 1, 2
 
 FACT_COMPANY_QUARTER_STRICT_ASOF_SQL = _company_fact_variant_sql(strict=True)
 FACT_COMPANY_QUARTER_LATEST_LOAD_SQL = _company_fact_variant_sql(latest=True)
+FACT_COMPANY_QUARTER_DROP_EMPTY_SQL = _company_fact_variant_sql(rows_filter="reported")
+
+FACT_ACCOMMODATION_SNAPSHOT_SQL = _fact_accommodation_sql()
+FACT_ACCOMMODATION_LATEST_LOAD_SQL = _fact_accommodation_sql(latest=True)

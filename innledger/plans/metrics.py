@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from innledger.functions.columns import ratio
 from innledger.operators.relate import allocate_by_weight
-from innledger.plans.gold import (DIM_ACCOMMODATION_SQL, DIM_COMPANY_SQL, DIM_GEOGRAPHY_SQL,
+from innledger.plans.gold import (BRIDGE_ACCOMMODATION_FEATURE_SQL, DIM_ACCOMMODATION_SQL, DIM_COMPANY_SQL,
+                                  DIM_FEATURE_SQL, DIM_GEOGRAPHY_SQL, FACT_ACCOMMODATION_LATEST_LOAD_SQL,
                                   FACT_ACCOMMODATION_SNAPSHOT_SQL, FACT_COMPANY_QUARTER_SQL, Warehouse)
 
 
@@ -237,3 +238,22 @@ SELECT g.region, g.island, f.quarter_sk, sum(rooms_cnt)::BIGINT AS rooms_cnt, su
 FROM f JOIN g ON f.geo_sk = g.geo_sk
 GROUP BY g.region, g.island, f.quarter_sk
 """
+
+TURNOVER_PER_BED_BY_FEATURE_SQL = (_FACTS_SQL + ", b AS (" + BRIDGE_ACCOMMODATION_FEATURE_SQL + "), df AS ("
+                                   + DIM_FEATURE_SQL + "), " + _JOINED_SQL + """
+SELECT df.name AS feature, fc.quarter_sk,
+       CAST(sum(fc.c_turnover) AS DOUBLE) / nullif(sum(fc.beds_total), 0) AS turnover_per_bed,
+       sum(fc.beds_total)::BIGINT AS beds_total
+FROM fc JOIN b ON fc.accommodation_sk = b.accommodation_sk JOIN df ON b.feature_sk = df.feature_sk
+GROUP BY df.name, fc.quarter_sk
+""")
+
+TURNOVER_PER_BED_BY_TYPE_LATEST_LOAD_SQL = (
+    "WITH f AS (" + FACT_ACCOMMODATION_LATEST_LOAD_SQL + "), c AS (" + FACT_COMPANY_QUARTER_SQL
+    + "), d AS (" + DIM_ACCOMMODATION_SQL + """)
+SELECT d."type", f.quarter_sk, CAST(sum(c.turnover_eur) AS DOUBLE) / nullif(sum(f.beds_total), 0) AS turnover_per_bed,
+       sum(f.beds_total)::BIGINT AS beds_total
+FROM f JOIN c ON f.company_sk = c.company_sk AND f.quarter_sk = c.quarter_sk
+       JOIN d ON f.accommodation_sk = d.accommodation_sk AND d.is_current
+GROUP BY d."type", f.quarter_sk
+""")

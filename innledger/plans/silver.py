@@ -243,9 +243,13 @@ FROM (
 """
 
 
-def _tax_quarter_sql(n: int, numeral: str, keep: str) -> str:
+def _tax_quarter_sql(n: int, numeral: str, keep: str, reported: bool = False) -> str:
     money = {"turnover_eur": f"Turnover {numeral} qtr", "state_taxes_eur": f"State taxes {numeral} qtr",
              "labour_taxes_eur": f"Labour taxes and payments {numeral} qtr"}
+    if reported:
+        texts = [_text_sql(k, "j") for k in (*money.values(), f"Number of employees {numeral} qtr")]
+        flag = " OR ".join(f"coalesce(NOT isnan(try_cast({t} AS DOUBLE)), false)" for t in texts)
+        keep = f"{keep}, ({flag}) AS reported"
     cols = ", ".join(f"coalesce(try_cast({_text_sql(k, 'j')} AS DECIMAL(18,2)), 0) AS {c}" for c, k in money.items())
     staff = (f"coalesce(try_cast(trunc(try_cast({_text_sql(f'Number of employees {numeral} qtr', 'j')} "
              f"AS DECIMAL(38,10))) AS INTEGER), 0) AS employees_cnt")
@@ -254,10 +258,11 @@ def _tax_quarter_sql(n: int, numeral: str, keep: str) -> str:
             f"{cols}, {staff}, company_name, activity, county, municipality, ingested_at{keep} FROM base")
 
 
-def stg_tax_company_quarter_sql(keep: tuple[str, ...] = ()) -> str:
+def stg_tax_company_quarter_sql(keep: tuple[str, ...] = (), reported: bool = False) -> str:
     """DuckDB SQL of :func:`stg_tax_company_quarter`, carrying extra bronze columns ``keep``."""
     extra = "".join(f", {c}" for c in keep)
-    quarters = " UNION ALL ".join(_tax_quarter_sql(n, r, extra) for n, r in enumerate(H.QUARTER_NUMERALS, start=1))
+    quarters = " UNION ALL ".join(_tax_quarter_sql(n, r, extra, reported)
+                                  for n, r in enumerate(H.QUARTER_NUMERALS, start=1))
     return f"""
 WITH raw AS (
   SELECT ingested_at{extra}, raw_json AS j, {_text_sql("County", "raw_json")} AS c FROM tax_raw

@@ -266,3 +266,20 @@ r AS (
 )
 SELECT bk_lower, property_bk, name, "type", stars, beds_total, region, island, period_date FROM r WHERE n = 1
 """
+
+ACCOMMODATION_AS_OF_SQL = """
+WITH v AS (
+  SELECT lower(accommodation_bk) AS bk_lower, *,
+         valid_from <= TIMESTAMP '2025-01-01 00:00:00'
+           AND (valid_to IS NULL OR TIMESTAMP '2025-01-01 00:00:00' < valid_to) AS covers
+  FROM property_history WHERE accommodation_bk IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bk_lower ORDER BY
+              CASE WHEN covers THEN 0 ELSE 1 END,
+              CASE WHEN covers THEN valid_from END DESC, CASE WHEN covers THEN scd_id END DESC,
+              valid_from, scd_id) AS pick,
+            bool_or(covers) OVER (PARTITION BY bk_lower) AS matched
+  FROM v
+)
+SELECT bk_lower, scd_id, name, "type", stars, valid_from, valid_to, matched FROM ranked WHERE pick = 1
+"""

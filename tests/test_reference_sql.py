@@ -57,6 +57,15 @@ CASES = {
                                          gold.fact_company_quarter_strict_asof_job),
     "fact_company_quarter_latest_load": (gold.FACT_COMPANY_QUARTER_LATEST_LOAD_SQL,
                                          gold.fact_company_quarter_latest_load_job),
+    "fact_company_quarter_drop_empty": (gold.FACT_COMPANY_QUARTER_DROP_EMPTY_SQL,
+                                        gold.fact_company_quarter_drop_empty_job),
+    "fact_accommodation_latest_load": (gold.FACT_ACCOMMODATION_LATEST_LOAD_SQL, gold.fact_accommodation_latest_load_job),
+    "turnover_per_bed_by_feature": (metrics.TURNOVER_PER_BED_BY_FEATURE_SQL, metrics.turnover_per_bed_by_feature_job),
+    "turnover_per_bed_by_type_latest_load": (metrics.TURNOVER_PER_BED_BY_TYPE_LATEST_LOAD_SQL,
+                                             metrics.turnover_per_bed_by_type_latest_load_job),
+    "accommodation_as_of": (snapshots.ACCOMMODATION_AS_OF_SQL,
+                            lambda s, d: snapshots.accommodation_as_of(read_source(s, d, "property_history"),
+                                                                       dt.datetime(2025, 1, 1))),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
