@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from innledger import storage
 from innledger.functions.masks import mask_address, mask_email, mask_phone
 from innledger.operators.quality import CheckFailed
-from innledger.plans.gold import Warehouse
+from innledger.plans.gold import DIM_COMPANY_SQL, Warehouse
 
 MASKS = {"email": mask_email, "phone": mask_phone, "address": mask_address}
 CONTACTS = ("email", "phone", "address")
@@ -194,3 +194,47 @@ def masking_leak_check_job(spark: SparkSession, source_dir: str, root: str | Non
     dim = Warehouse(spark, source_dir).dim_company
     published = publish_masked_company(spark, dim, root)
     return leak_check(published, dim)
+
+
+# ---- reference SQL (DuckDB, source tables registered as views by name) ----
+
+def _masks_sql(email: str, phone: str, address: str) -> tuple[str, str, str]:
+    e = (f"CASE WHEN {email} IS NULL OR {email} = '' THEN {email} "
+         f"WHEN regexp_matches({email}, '(?s)^.[\\s\\S]*@') "
+         f"THEN regexp_replace({email}, '(?s)^(.).*(@[^@]*)$', '\\1***\\2') ELSE '***' END")
+    p = f"CASE WHEN {phone} IS NULL OR {phone} = '' THEN {phone} ELSE regexp_replace({phone}, '[0-9]', '*', 'g') END"
+    a = (f"CASE WHEN {address} IS NULL OR {address} = '' THEN {address} "
+         f"ELSE substr({address}, 1, 3) || repeat('*', greatest(length({address}) - 3, 0)) END")
+    return e, p, a
+
+
+_MASKED_EMAIL_SQL, _MASKED_PHONE_SQL, _MASKED_ADDRESS_SQL = _masks_sql("email", "phone", "address")
+
+PUBLISH_MASKED_COMPANY_SQL = f"""
+WITH d AS ({DIM_COMPANY_SQL})
+SELECT company_sk, company_id, name, activity, website, {_MASKED_EMAIL_SQL} AS email, {_MASKED_PHONE_SQL} AS phone,
+       {_MASKED_ADDRESS_SQL} AS address, municipality, county, effective_from, effective_to, is_current
+FROM d
+"""
+
+MASKING_LEAK_CHECK_SQL = f"""
+WITH d AS ({DIM_COMPANY_SQL}),
+m AS (SELECT email, phone, address, {_MASKED_EMAIL_SQL} AS m_email, {_MASKED_PHONE_SQL} AS m_phone,
+             {_MASKED_ADDRESS_SQL} AS m_address FROM d)
+SELECT 'email' AS column_name, count(*) FILTER (WHERE email <> '')::BIGINT AS checked,
+       count(*) FILTER (WHERE email <> '' AND m_email = email)::BIGINT AS leaked FROM m
+UNION ALL
+SELECT 'phone', count(*) FILTER (WHERE phone <> '')::BIGINT,
+       count(*) FILTER (WHERE phone <> '' AND m_phone = phone)::BIGINT FROM m
+UNION ALL
+SELECT 'address', count(*) FILTER (WHERE address <> '')::BIGINT,
+       count(*) FILTER (WHERE address <> '' AND m_address = address)::BIGINT FROM m
+"""
+
+CONTACT_PREVIEW_SQL = f"""
+WITH d AS ({DIM_COMPANY_SQL})
+SELECT company_id, effective_from, email, phone, address FROM d
+WHERE coalesce(email, '') <> '' OR coalesce(phone, '') <> '' OR coalesce(address, '') <> ''
+ORDER BY company_id, effective_from, email NULLS FIRST, phone NULLS FIRST, address NULLS FIRST
+LIMIT 5
+"""

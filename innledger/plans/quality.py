@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from innledger import storage
 from innledger.operators.quality import any_negative, null_keys, report
-from innledger.plans.gold import CAPACITIES, Warehouse
+from innledger.plans.gold import (CAPACITIES, DIM_ACCOMMODATION_SQL, DIM_COMPANY_SQL, DIM_GEOGRAPHY_SQL,
+                                  FACT_ACCOMMODATION_SNAPSHOT_SQL, Warehouse)
 
 QUARTER_CHECK = "relationships_fact_accommodation_snapshot_quarter_sk"
 GEO_CHECK = "relationships_fact_accommodation_snapshot_geo_sk"
@@ -79,3 +80,45 @@ def gold_dq_report_job(spark: SparkSession, source_dir: str, run_time: dt.dateti
 def dq_failing_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir, materialize=("stg_housing_accommodation",))
     return dq_failing_rows(w.fact_accommodation, w.calendar, w.dim_geography)
+
+
+# ---- reference SQL (DuckDB, source tables registered as views by name) ----
+
+_FLAGGED_SQL = f"""
+WITH f AS ({FACT_ACCOMMODATION_SNAPSHOT_SQL}), g AS ({DIM_GEOGRAPHY_SQL}),
+cal AS (SELECT (y * 10 + q)::INTEGER AS quarter_sk FROM range(2000, 2036) a(y), range(1, 5) b(q)),
+flagged AS (
+  SELECT f.*,
+         f.quarter_sk IS NOT NULL AND f.quarter_sk NOT IN (SELECT quarter_sk FROM cal) AS bad_quarter,
+         f.geo_sk IS NOT NULL AND f.geo_sk NOT IN (SELECT geo_sk FROM g) AS bad_geo,
+         least(rooms_cnt, beds_total, caravan_spots, tent_spots) < 0 AS negative
+  FROM f
+)"""
+
+DQ_FAILING_ROWS_SQL = _FLAGGED_SQL + f"""
+SELECT '{QUARTER_CHECK}' AS check_name, accommodation_sk, company_sk, quarter_sk, geo_sk, beds_total
+FROM flagged WHERE bad_quarter
+UNION ALL SELECT '{GEO_CHECK}', accommodation_sk, company_sk, quarter_sk, geo_sk, beds_total FROM flagged WHERE bad_geo
+UNION ALL SELECT '{NEGATIVE_CHECK}', accommodation_sk, company_sk, quarter_sk, geo_sk, beds_total
+FROM flagged WHERE negative
+"""
+
+GOLD_DQ_REPORT_SQL = _FLAGGED_SQL + f""",
+dc AS ({DIM_COMPANY_SQL}), da AS ({DIM_ACCOMMODATION_SQL}), g2 AS ({DIM_GEOGRAPHY_SQL}),
+counts AS (
+  SELECT 'not_null_dim_company_company_sk' AS check_name, count(*) FILTER (WHERE company_sk IS NULL) AS failures
+  FROM dc
+  UNION ALL SELECT 'not_null_dim_accommodation_accommodation_sk', count(*) FILTER (WHERE accommodation_sk IS NULL)
+  FROM da
+  UNION ALL SELECT 'not_null_dim_geography_geo_sk', count(*) FILTER (WHERE geo_sk IS NULL) FROM g2
+  UNION ALL SELECT 'not_null_dim_calendar_quarter_quarter_sk', count(*) FILTER (WHERE quarter_sk IS NULL) FROM cal
+  UNION ALL SELECT 'unique_dim_calendar_quarter_quarter_sk', count(*) FROM (
+    SELECT quarter_sk FROM cal WHERE quarter_sk IS NOT NULL GROUP BY quarter_sk HAVING count(*) > 1)
+  UNION ALL SELECT '{QUARTER_CHECK}', count(*) FILTER (WHERE bad_quarter) FROM flagged
+  UNION ALL SELECT '{GEO_CHECK}', count(*) FILTER (WHERE bad_geo) FROM flagged
+  UNION ALL SELECT '{NEGATIVE_CHECK}', count(*) FILTER (WHERE negative) FROM flagged
+)
+SELECT check_name, failures::BIGINT AS failures, 'warn' AS severity,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'warn' END AS status
+FROM counts
+"""

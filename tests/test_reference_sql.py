@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from innledger.plans import audits, gold, metrics, silver, snapshots
+from innledger.plans import audits, gold, metrics, publish, quality, silver, snapshots
 from innledger.sources.tables import read_source
 
 TABLES = ["housing_raw", "tax_raw", "tax_lake", "company_history", "property_history"]
@@ -66,6 +66,12 @@ CASES = {
     "accommodation_as_of": (snapshots.ACCOMMODATION_AS_OF_SQL,
                             lambda s, d: snapshots.accommodation_as_of(read_source(s, d, "property_history"),
                                                                        dt.datetime(2025, 1, 1))),
+    "publish_masked_company": (publish.PUBLISH_MASKED_COMPANY_SQL,
+                               lambda s, d: publish.mask_company(gold.dim_company(read_source(s, d, "company_history")))),
+    "masking_leak_check": (publish.MASKING_LEAK_CHECK_SQL, publish.masking_leak_check_job),
+    "contact_preview": (publish.CONTACT_PREVIEW_SQL, publish.contact_preview_job),
+    "gold_dq_report": (quality.GOLD_DQ_REPORT_SQL, quality.gold_dq_report_job),
+    "dq_failing_rows": (quality.DQ_FAILING_ROWS_SQL, quality.dq_failing_rows_job),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
