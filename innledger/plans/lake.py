@@ -59,3 +59,13 @@ def mirror_tax_to_lake_job(spark: SparkSession, source_dir: str, period: dt.date
     lake_path = storage.scratch_path(spark, "lake/tax_bronze", root)
     ensure_lake(spark, lake_path, seed=read_source(spark, source_dir, "tax_lake"))
     return mirror_quarter(spark, bronze, lake_path, p)
+
+
+# ---- reference SQL (DuckDB, source tables registered as views by name) ----
+
+MIRROR_TAX_TO_LAKE_SQL = """
+SELECT period_quarter, which, source_url, source_file, raw_json, record_hash, ingested_at
+FROM tax_raw
+WHERE period_quarter = (SELECT max(period_quarter) FROM tax_raw)
+  AND (record_hash IS NULL OR record_hash NOT IN (SELECT record_hash FROM tax_lake WHERE record_hash IS NOT NULL))
+"""

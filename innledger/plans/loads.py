@@ -318,3 +318,16 @@ def load_tax_files(spark: SparkSession, pages: DataFrame, page_id: int, landing:
     extract = extract.withColumn("period_quarter", F.lit(period).cast("date"))
     staged = storage.write_and_read(extract, storage.scratch_path(spark, "staging/tax_files"))
     return load_tax_quarter(spark, staged, bronze_path, period, kind, load_time, source_url, source_file)
+
+
+# ---- reference SQL (DuckDB, source tables registered as views by name) ----
+
+BRONZE_LOAD_GATE_SQL = """
+WITH r AS (
+  SELECT count(*) AS n, count(DISTINCT record_hash) AS d FROM housing_raw
+  WHERE period_date = (SELECT max(period_date) FROM housing_raw)
+)
+SELECT 'row_count' AS check_name, n::BIGINT AS value, n > 0 AS passed FROM r
+UNION ALL
+SELECT 'duplicate_hashes', (n - d)::BIGINT, n - d = 0 FROM r
+"""

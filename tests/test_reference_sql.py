@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from innledger.plans import audits, gold, metrics, publish, quality, silver, snapshots
+from innledger.plans import audits, gold, lake, loads, metrics, publish, quality, silver, snapshots
 from innledger.sources.tables import read_source
 
 TABLES = ["housing_raw", "tax_raw", "tax_lake", "company_history", "property_history"]
@@ -72,6 +72,8 @@ CASES = {
     "contact_preview": (publish.CONTACT_PREVIEW_SQL, publish.contact_preview_job),
     "gold_dq_report": (quality.GOLD_DQ_REPORT_SQL, quality.gold_dq_report_job),
     "dq_failing_rows": (quality.DQ_FAILING_ROWS_SQL, quality.dq_failing_rows_job),
+    "bronze_load_gate": (loads.BRONZE_LOAD_GATE_SQL, loads.bronze_load_gate_job),
+    "mirror_tax_to_lake": (lake.MIRROR_TAX_TO_LAKE_SQL, lake.mirror_tax_to_lake_job),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
