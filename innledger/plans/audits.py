@@ -98,23 +98,33 @@ def header_variant_usage(housing_raw: DataFrame) -> DataFrame:
     """Per register period: rows carrying the registry code under each key spelling.
 
     Keys are compared after NFKC normalisation, trimming and case folding.
-    A row with none of the spellings counts under a NULL key name.  The
-    distinct payload keys are matched first (Spark has no NFKC function, so a
-    vectorised UDF folds them); only the matching spellings, a handful of
-    header names, are then looked for in every row.
+    A row with none of the spellings counts under a NULL key name.
+
+    One pass over the payloads: every (period, key layout, key) is counted
+    with a map-side partial aggregate, so only a few thousand small rows
+    remain; the distinct keys are then folded (Spark has no NFKC function,
+    so a vectorised UDF does it) and matched, all on that small result.
     """
     spellings = sorted({a.casefold() for a in H.REGISTRY_HEADER_ALIASES})
-    keys = housing_raw.select(F.explode(F.map_keys(parse_payload("raw_json"))).alias("key")).distinct()
-    hits = sorted(r[0] for r in keys.where(_folded_header_udf()("key").isin(spellings)).collect())
-    m = parse_payload("raw_json")
-    rows = housing_raw.select("period_date", F.explode(F.array(m)).alias("_m"))
-    hit_arr = F.array(*[F.lit(k) for k in hits]) if hits else F.array().cast("array<string>")
-    found = rows.select("period_date", "_m", F.array_intersect(F.map_keys("_m"), hit_arr).alias("_found"))
-    exploded = found.select("period_date", "_m", F.explode_outer("_found").alias("key_name"))
-    value = F.element_at("_m", F.col("key_name"))
-    not_null = F.col("key_name").isNotNull() & value.isNotNull() & (value != F.lit('"NaN"'))
-    return exploded.groupBy("period_date", "key_name").agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_if(not_null).cast("bigint").alias("non_null_rows"))
+    parsed = housing_raw.select("period_date", F.explode(F.array(parse_payload("raw_json"))).alias("_m"))
+    entries = parsed.select("period_date", F.array_sort(F.map_keys("_m")).alias("_layout"),
+                            F.explode_outer(F.map_entries("_m")).alias("_e"))
+    not_null = F.col("_e.value").isNotNull() & (F.col("_e.value") != F.lit('"NaN"'))
+    counts = entries.groupBy("period_date", "_layout", F.col("_e.key").alias("key")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(not_null).alias("nn"))
+    keys = counts.select("key").distinct()
+    matched = keys.select("key", _folded_header_udf()("key").isin(spellings).alias("_hit"))
+    flagged = counts.join(matched, "key", "left").withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(False)))
+    per_key = flagged.where("_hit").groupBy("period_date", F.col("key").alias("key_name")).agg(
+        F.sum("rows").alias("row_count"), F.sum("nn").alias("non_null_rows"))
+    layouts = flagged.groupBy("period_date", "_layout").agg(F.max("rows").alias("rows"),
+                                                            F.max(F.col("_hit").cast("int")).alias("_any"))
+    unmatched = layouts.where("_any = 0").groupBy("period_date").agg(F.sum("rows").alias("row_count")).select(
+        "period_date", F.lit(None).cast("string").alias("key_name"), "row_count",
+        F.lit(0).cast("bigint").alias("non_null_rows"))
+    return per_key.select("period_date", "key_name", F.col("row_count").cast("bigint"),
+                          F.col("non_null_rows").cast("bigint")).unionByName(
+        unmatched.select("period_date", "key_name", F.col("row_count").cast("bigint"), "non_null_rows"))
 
 
 def tax_revisions(tax_raw: DataFrame) -> DataFrame:

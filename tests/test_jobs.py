@@ -171,3 +171,38 @@ def test_allocated_staffing_counts_each_company_once(spark, small):
     beds_weighted = per_type.where("employees_per_100_beds IS NOT NULL").agg(
         F.sum(F.col("employees_per_100_beds") * F.col("beds_total") / 100)).first()[0]
     assert abs(beds_weighted - staff) < 1e-6 * max(1.0, staff)
+
+
+def test_header_variant_usage_matches_plain_python(spark, data_dir):
+    import json
+    import unicodedata
+
+    spellings = {"ettevõtte registrikood", "ettevotte registrikood", "ettevõtte regnr", "ettevõtte reg nr",
+                 "registrikood", "reg nr"}
+
+    def fold(k):
+        return unicodedata.normalize("NFKC", k).replace("\u00a0", " ").strip().casefold()
+
+    for folder in ("sf0.001", "odd"):
+        housing = read_source(spark, os.path.join(data_dir, folder), "housing_raw")
+        expected = {}
+        for r in housing.select("period_date", "raw_json").collect():
+            payload = json.loads(r["raw_json"]) if r["raw_json"] else {}
+            hits = [k for k in payload if fold(k) in spellings]
+            for k in hits or [None]:
+                cell = expected.setdefault((r["period_date"], k), [0, 0])
+                cell[0] += 1
+                value = payload.get(k) if k else None
+                if k and value is not None and not (isinstance(value, float) and value != value):
+                    cell[1] += 1
+        got = {(r["period_date"], r["key_name"]): [r["row_count"], r["non_null_rows"]]
+               for r in audits.header_variant_usage(housing).collect()}
+        assert got == expected
+
+
+def test_header_variant_usage_counts_unparseable_rows(spark):
+    # made-up payloads: one with an old registry spelling, one empty, one not JSON
+    rows = [(dt.date(2024, 1, 1), '{"Reg nr": 1}'), (dt.date(2024, 1, 1), "{}"), (dt.date(2024, 1, 1), "not json")]
+    df = spark.createDataFrame(rows, "period_date date, raw_json string")
+    got = {(r["key_name"], r["row_count"], r["non_null_rows"]) for r in audits.header_variant_usage(df).collect()}
+    assert got == {("Reg nr", 1, 1), (None, 2, 0)}
