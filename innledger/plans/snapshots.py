@@ -283,3 +283,62 @@ WITH v AS (
 )
 SELECT bk_lower, scd_id, name, "type", stars, valid_from, valid_to, matched FROM ranked WHERE pick = 1
 """
+
+_TRACKED_EQUAL_SQL = " AND ".join(f"o.{c} IS NOT DISTINCT FROM s.{c}" for c in COMPANY_TRACKED)
+
+COMPANY_SNAPSHOT_SQL = f"""
+WITH s AS ({silver.STG_COMPANY_LATEST_SQL}),
+run AS (SELECT date_trunc('day', max(valid_from)) + INTERVAL 1 DAY AS r FROM company_history),
+open_rows AS (SELECT * FROM company_history WHERE valid_to IS NULL AND registry_code IS NOT NULL),
+kept AS (SELECT o.* FROM open_rows o JOIN s ON o.registry_code = s.registry_code AND {_TRACKED_EQUAL_SQL}),
+closed_now AS (
+  SELECT o.scd_id, o.registry_code, {", ".join(f"o.{c}" for c in COMPANY_TRACKED)}, o.valid_from,
+         (SELECT r FROM run) AS valid_to
+  FROM open_rows o WHERE o.scd_id NOT IN (SELECT scd_id FROM kept)
+),
+opened AS (
+  SELECT md5(s.registry_code || '|' || strftime((SELECT r FROM run), '%Y-%m-%d %H:%M:%S')) AS scd_id,
+         s.registry_code, {", ".join(f"s.{c}" for c in COMPANY_TRACKED)},
+         (SELECT r FROM run) AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+  FROM s WHERE s.registry_code NOT IN (SELECT registry_code FROM kept)
+)
+SELECT * FROM company_history WHERE NOT (valid_to IS NULL AND registry_code IS NOT NULL)
+UNION ALL SELECT * FROM kept
+UNION ALL SELECT * FROM closed_now
+UNION ALL SELECT * FROM opened
+"""
+
+_PROPERTY_EQUAL_SQL = " AND ".join(f'o."{c}" IS NOT DISTINCT FROM s."{c}"' for c in PROPERTY_TRACKED)
+_PROPERTY_COLS_SQL = ", ".join(f'"{c}"' for c in PROPERTY_TRACKED)
+
+ACCOMMODATION_SNAPSHOT_SQL = f"""
+WITH h AS ({silver.STG_HOUSING_ACCOMMODATION_SQL}),
+src_rows AS (
+  SELECT lower(property_bk || '|' || coalesce(name, '')) AS mk, property_bk || '|' || coalesce(name, '') AS accommodation_bk,
+         property_bk, name, category, "type", stars, booking_link, facebook, instagram, tiktok,
+         seasonal_flag_raw AS seasonal_flag, ingested_at, period_date
+  FROM h WHERE property_bk IS NOT NULL
+),
+src AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mk ORDER BY ingested_at DESC, period_date DESC,
+                 {", ".join(f'"{c}" DESC NULLS LAST' for c in PROPERTY_TRACKED)}) AS n FROM src_rows) WHERE n = 1
+),
+run AS (SELECT date_trunc('day', max(valid_from)) + INTERVAL 1 DAY AS r FROM property_history),
+hist AS (SELECT DISTINCT * FROM property_history),
+open_rows AS (SELECT * FROM hist WHERE valid_to IS NULL AND accommodation_bk IS NOT NULL),
+kept AS (SELECT o.* FROM open_rows o JOIN src s ON lower(o.accommodation_bk) = s.mk AND {_PROPERTY_EQUAL_SQL}),
+closed_now AS (
+  SELECT scd_id, accommodation_bk, property_bk, {_PROPERTY_COLS_SQL}, valid_from, (SELECT r FROM run) AS valid_to
+  FROM (SELECT * FROM open_rows EXCEPT SELECT * FROM kept)
+),
+opened AS (
+  SELECT md5(accommodation_bk || '|' || strftime((SELECT r FROM run), '%Y-%m-%d %H:%M:%S')) AS scd_id,
+         accommodation_bk, property_bk, {_PROPERTY_COLS_SQL},
+         (SELECT r FROM run) AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+  FROM src WHERE mk NOT IN (SELECT lower(accommodation_bk) FROM kept)
+)
+SELECT * FROM hist WHERE NOT (valid_to IS NULL AND accommodation_bk IS NOT NULL)
+UNION ALL SELECT * FROM kept
+UNION ALL SELECT * FROM closed_now
+UNION ALL SELECT * FROM opened
+"""

@@ -74,6 +74,9 @@ CASES = {
     "dq_failing_rows": (quality.DQ_FAILING_ROWS_SQL, quality.dq_failing_rows_job),
     "bronze_load_gate": (loads.BRONZE_LOAD_GATE_SQL, loads.bronze_load_gate_job),
     "mirror_tax_to_lake": (lake.MIRROR_TAX_TO_LAKE_SQL, lake.mirror_tax_to_lake_job),
+    "company_snapshot": (snapshots.COMPANY_SNAPSHOT_SQL, lambda s, d: snapshots.company_snapshot_job(s, d)),
+    "accommodation_snapshot": (snapshots.ACCOMMODATION_SNAPSHOT_SQL,
+                               lambda s, d: snapshots.accommodation_snapshot_job(s, d)),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
