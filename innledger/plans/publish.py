@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from innledger import storage
 from innledger.functions.masks import mask_address, mask_email, mask_phone
 from innledger.operators.quality import CheckFailed
-from innledger.plans.gold import DIM_COMPANY_SQL, Warehouse
+from innledger.plans.gold import (BRIDGE_ACCOMMODATION_FEATURE_SQL, DIM_ACCOMMODATION_SQL, DIM_COMPANY_SQL,
+                                  DIM_FEATURE_SQL, DIM_GEOGRAPHY_SQL, FACT_ACCOMMODATION_SNAPSHOT_SQL,
+                                  FACT_COMPANY_QUARTER_SQL, Warehouse)
 
 MASKS = {"email": mask_email, "phone": mask_phone, "address": mask_address}
 CONTACTS = ("email", "phone", "address")
@@ -238,3 +240,22 @@ WHERE coalesce(email, '') <> '' OR coalesce(phone, '') <> '' OR coalesce(address
 ORDER BY company_id, effective_from, email NULLS FIRST, phone NULLS FIRST, address NULLS FIRST
 LIMIT 5
 """
+
+_GOLD_SQL = {
+    "dim_company": DIM_COMPANY_SQL,
+    "dim_accommodation": DIM_ACCOMMODATION_SQL,
+    "dim_feature": DIM_FEATURE_SQL,
+    "dim_geography": DIM_GEOGRAPHY_SQL,
+    "dim_calendar_quarter": "SELECT y * 10 + q AS quarter_sk FROM range(2000, 2036) a(y), range(1, 5) b(q)",
+    "bridge_accommodation_feature": BRIDGE_ACCOMMODATION_FEATURE_SQL,
+    "fact_company_quarter": FACT_COMPANY_QUARTER_SQL,
+    "fact_accommodation_snapshot": FACT_ACCOMMODATION_SNAPSHOT_SQL,
+}
+
+PUBLISH_FULL_VIEWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, count(*)::BIGINT AS row_count FROM ({_GOLD_SQL[name]})" for name in FULL_VIEWS)
+
+PUBLISH_FOR_AUDIENCE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{audience}' AS audience, '{name}' AS table_name, {str((audience, name) in MASKED).lower()} AS masked, "
+    f"count(*)::BIGINT AS row_count FROM ({_GOLD_SQL[name]})"
+    for audience, tables in AUDIENCES.items() for name in tables)

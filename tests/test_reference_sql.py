@@ -77,6 +77,8 @@ CASES = {
     "company_snapshot": (snapshots.COMPANY_SNAPSHOT_SQL, lambda s, d: snapshots.company_snapshot_job(s, d)),
     "accommodation_snapshot": (snapshots.ACCOMMODATION_SNAPSHOT_SQL,
                                lambda s, d: snapshots.accommodation_snapshot_job(s, d)),
+    "publish_full_views": (publish.PUBLISH_FULL_VIEWS_SQL, publish.publish_full_views_job),
+    "publish_for_audience": (publish.PUBLISH_FOR_AUDIENCE_SQL, publish.publish_for_audience_job),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
