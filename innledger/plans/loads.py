@@ -10,6 +10,7 @@ Backfills load every landed period in one job with one partition overwrite.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import warnings
 from collections.abc import Sequence
 
@@ -331,3 +332,86 @@ SELECT 'row_count' AS check_name, n::BIGINT AS value, n > 0 AS passed FROM r
 UNION ALL
 SELECT 'duplicate_hashes', (n - d)::BIGINT, n - d = 0 FROM r
 """
+
+
+def _json_sql(cells: dict[str, str]) -> str:
+    """DuckDB text of the canonical JSON object of ``cells`` (header -> SQL expression)."""
+    def esc(v: str) -> str:
+        # DuckDB string literals take backslashes as they are
+        out = f"replace(replace({v}, '\\', '\\\\'), '\"', '\\\"')"
+        out = f"replace(replace(replace({out}, chr(10), '\\n'), chr(13), '\\r'), chr(9), '\\t')"
+        for code in [c for c in range(32) if c not in (9, 10, 13)]:
+            out = f"replace({out}, chr({code}), '\\u{code:04x}')"
+        return out
+
+    parts = []
+    for i, key in enumerate(sorted(cells)):
+        lead = ("" if i == 0 else ", ") + json.dumps(key, ensure_ascii=False) + ": "
+        v = cells[key]
+        lead_sql = "'" + lead.replace("'", "''") + "'"
+        parts.append(f"{lead_sql} || CASE WHEN {v} IS NULL THEN 'null' ELSE '\"' || {esc(v)} || '\"' END")
+    return "'{' || " + " || ".join(parts) + " || '}'"
+
+
+def _tokens_sql(v: str) -> str:
+    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in H.MISSING_TOKENS)
+    return f"CASE WHEN {v} IN ({listed}) THEN NULL ELSE {v} END"
+
+
+def _housing_load_sql(months: str) -> str:
+    cols = {h: c for c, h in H.HOUSING_HEADERS.items() if c != "reg_nr_old"}
+    cells = {}
+    for head, col in cols.items():
+        expr = f"coalesce({col}, reg_nr_old)" if head == H.REGISTRY_HEADER else col
+        expr = _tokens_sql(expr)
+        if head in H.CAPACITY_HEADERS:
+            expr = f"CASE WHEN ({expr}) IS NULL OR try_cast(({expr}) AS DOUBLE) < 0 THEN '0' ELSE ({expr}) END"
+        cells[head] = expr
+    names = {h: f"c{i}" for i, h in enumerate(sorted(cells))}
+    return f"""
+WITH cells AS (
+  SELECT period_date, source_file, {", ".join(f"{e} AS {names[h]}" for h, e in cells.items())}
+  FROM housing_extract WHERE {months}
+), lines AS (
+  SELECT period_date, min(source_file) AS source_file, {", ".join(names.values())}
+  FROM cells GROUP BY period_date, {", ".join(names.values())}
+), payloads AS (
+  SELECT period_date, source_file, {_json_sql(names)} AS raw_json FROM lines
+)
+SELECT period_date, 'https://opendata.example/accommodation/register/' || strftime(period_date, '%Y-%m') || '.csv'
+         AS source_url,
+       source_file, raw_json, sha256(raw_json) AS record_hash,
+       CAST(period_date + INTERVAL 4 DAY + INTERVAL 4 HOUR AS TIMESTAMP) AS ingested_at
+FROM payloads
+"""
+
+
+def _tax_load_sql(quarters: str) -> str:
+    cells = {h: _tokens_sql(c) for c, h in H.TAX_HEADERS.items()}
+    names = {h: f"c{i}" for i, h in enumerate(sorted(cells))}
+    return f"""
+WITH cells AS (
+  SELECT period_quarter, {", ".join(f"{e} AS {names[h]}" for h, e in cells.items())}
+  FROM tax_extract WHERE {quarters}
+), lines AS (
+  SELECT DISTINCT period_quarter, {", ".join(names.values())} FROM cells
+), payloads AS (
+  SELECT period_quarter, {_json_sql(names)} AS raw_json FROM lines
+)
+SELECT period_quarter, 'both' AS which, 'https://tax.example/open-data/payments/both.csv' AS source_url,
+       'tax_download' AS source_file, raw_json, sha256(raw_json) AS record_hash,
+       CAST(period_quarter + INTERVAL 4 DAY + INTERVAL 4 HOUR AS TIMESTAMP) AS ingested_at
+FROM payloads
+"""
+
+
+LOAD_HOUSING_MONTH_SQL = _housing_load_sql("period_date = (SELECT max(period_date) FROM housing_extract)")
+LOAD_TAX_QUARTER_SQL = _tax_load_sql("period_quarter = (SELECT max(period_quarter) FROM tax_extract)")
+BACKFILL_HOUSING_HISTORY_SQL = (
+    "SELECT period_date, source_url, source_file, raw_json, record_hash, ingested_at FROM housing_raw "
+    "WHERE period_date NOT IN (SELECT period_date FROM housing_extract)\nUNION ALL\nSELECT * FROM ("
+    + _housing_load_sql("true") + ")")
+BACKFILL_TAX_HISTORY_SQL = (
+    "SELECT period_quarter, which, source_url, source_file, raw_json, record_hash, ingested_at FROM tax_raw "
+    "WHERE period_quarter NOT IN (SELECT period_quarter FROM tax_extract)\nUNION ALL\nSELECT * FROM ("
+    + _tax_load_sql("true") + ")")

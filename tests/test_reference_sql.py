@@ -8,7 +8,8 @@ import pytest
 from innledger.plans import audits, gold, lake, loads, metrics, publish, quality, silver, snapshots
 from innledger.sources.tables import read_source
 
-TABLES = ["housing_raw", "tax_raw", "tax_lake", "company_history", "property_history"]
+TABLES = ["housing_raw", "tax_raw", "tax_lake", "company_history", "property_history", "housing_extract",
+          "tax_extract"]
 
 CASES = {
     "bronze_period_audit": (audits.BRONZE_PERIOD_AUDIT_SQL,
@@ -79,6 +80,10 @@ CASES = {
                                lambda s, d: snapshots.accommodation_snapshot_job(s, d)),
     "publish_full_views": (publish.PUBLISH_FULL_VIEWS_SQL, publish.publish_full_views_job),
     "publish_for_audience": (publish.PUBLISH_FOR_AUDIENCE_SQL, publish.publish_for_audience_job),
+    "load_housing_month": (loads.LOAD_HOUSING_MONTH_SQL, loads.load_housing_month_job),
+    "load_tax_quarter": (loads.LOAD_TAX_QUARTER_SQL, loads.load_tax_quarter_job),
+    "backfill_housing_history": (loads.BACKFILL_HOUSING_HISTORY_SQL, loads.backfill_housing_history_job),
+    "backfill_tax_history": (loads.BACKFILL_TAX_HISTORY_SQL, loads.backfill_tax_history_job),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
