@@ -342,3 +342,93 @@ UNION ALL SELECT * FROM kept
 UNION ALL SELECT * FROM closed_now
 UNION ALL SELECT * FROM opened
 """
+
+_TRACKED_PROPERTY_SAME_SQL = " AND ".join(
+    f'"{c}" IS NOT DISTINCT FROM lag("{c}") OVER (PARTITION BY mk ORDER BY step)' for c in PROPERTY_TRACKED)
+
+REPLAY_ACCOMMODATION_HISTORY_SQL = f"""
+WITH h AS ({silver.STG_HOUSING_ACCOMMODATION_SQL}),
+rows AS (
+  SELECT period_date, lower(property_bk || '|' || coalesce(name, '')) AS mk,
+         property_bk || '|' || coalesce(name, '') AS accommodation_bk, property_bk, {_PROPERTY_COLS_SQL.replace(
+             '"seasonal_flag"', 'seasonal_flag_raw AS seasonal_flag')}, ingested_at
+  FROM h WHERE property_bk IS NOT NULL
+),
+snap AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY period_date, mk ORDER BY ingested_at DESC,
+                 {", ".join(f'"{c}" DESC NULLS LAST' for c in PROPERTY_TRACKED)}) AS n FROM rows) WHERE n = 1
+),
+steps AS (
+  SELECT period_date, dense_rank() OVER (ORDER BY period_date) AS step,
+         CAST(period_date + INTERVAL 1 MONTH AS TIMESTAMP) AS run_time
+  FROM (SELECT DISTINCT period_date FROM housing_raw WHERE period_date IS NOT NULL)
+),
+marked AS (
+  SELECT snap.*, steps.step,
+         CASE WHEN lag(steps.step) OVER (PARTITION BY mk ORDER BY steps.step) = steps.step - 1
+                   AND {_TRACKED_PROPERTY_SAME_SQL.replace("ORDER BY step", "ORDER BY steps.step")}
+              THEN 0 ELSE 1 END AS starts
+  FROM snap JOIN steps ON snap.period_date = steps.period_date
+),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY mk ORDER BY step ROWS UNBOUNDED PRECEDING) AS run FROM marked),
+versions AS (
+  SELECT mk, run, min(step) AS first_step, max(step) AS last_step,
+         arg_min(accommodation_bk, step) AS accommodation_bk, arg_min(property_bk, step) AS property_bk,
+         {", ".join(f'arg_min("{c}", step) AS "{c}"' for c in PROPERTY_TRACKED)}
+  FROM runs GROUP BY mk, run
+)
+SELECT md5(coalesce(accommodation_bk, '') || '|' || strftime(a.run_time, '%Y-%m-%d %H:%M:%S')) AS scd_id,
+       accommodation_bk, property_bk, {", ".join(f'"{c}"' for c in PROPERTY_TRACKED)},
+       a.run_time AS valid_from, b.run_time AS valid_to
+FROM versions JOIN steps a ON a.step = versions.first_step LEFT JOIN steps b ON b.step = versions.last_step + 1
+"""
+
+_COMPANY_SAME_SQL = " AND ".join(
+    f"{c} IS NOT DISTINCT FROM lag({c}) OVER (PARTITION BY registry_code ORDER BY steps.step)" for c in COMPANY_TRACKED)
+
+REPLAY_COMPANY_HISTORY_SQL = f"""
+WITH t AS ({silver.stg_tax_company_quarter_sql(("period_quarter",))}),
+h AS (SELECT date_trunc('quarter', period_date)::DATE AS period_quarter, * FROM ({silver.STG_HOUSING_ACCOMMODATION_SQL})),
+tax_side AS (
+  SELECT period_quarter, registry_code,
+         {", ".join(f"arg_max({c}, ({'ingested_at, year IS NOT NULL, year, quarter, ' + c})) FILTER (WHERE {c} IS NOT NULL) AS {a}"
+                    for c, a in (("company_name", "name"), ("activity", "activity"), ("municipality", "municipality"),
+                                 ("county", "county")))}
+  FROM t WHERE registry_code IS NOT NULL GROUP BY period_quarter, registry_code
+),
+contacts AS (
+  SELECT period_quarter, property_bk AS registry_code,
+         {", ".join(f"arg_max({c}, (ingested_at, period_date, {c})) FILTER (WHERE {c} IS NOT NULL) AS {a}"
+                    for c, a in (("company_website", "website"), ("company_email", "email"),
+                                 ("company_phone", "phone"), ("company_address", "address")))}
+  FROM h WHERE property_bk IS NOT NULL GROUP BY period_quarter, property_bk
+),
+snap AS (
+  SELECT tax_side.period_quarter, tax_side.registry_code, name, activity, coalesce(website, '') AS website,
+         coalesce(email, '') AS email, coalesce(phone, '') AS phone, coalesce(address, '') AS address,
+         municipality, county
+  FROM tax_side LEFT JOIN contacts ON tax_side.period_quarter = contacts.period_quarter
+                                  AND tax_side.registry_code = contacts.registry_code
+),
+steps AS (
+  SELECT period_quarter, dense_rank() OVER (ORDER BY period_quarter) AS step,
+         CAST(period_quarter + INTERVAL 3 MONTH AS TIMESTAMP) AS run_time
+  FROM (SELECT DISTINCT period_quarter FROM tax_raw WHERE period_quarter IS NOT NULL)
+),
+marked AS (
+  SELECT snap.*, steps.step,
+         CASE WHEN lag(steps.step) OVER (PARTITION BY registry_code ORDER BY steps.step) = steps.step - 1
+                   AND {_COMPANY_SAME_SQL} THEN 0 ELSE 1 END AS starts
+  FROM snap JOIN steps ON snap.period_quarter = steps.period_quarter
+),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY registry_code ORDER BY step ROWS UNBOUNDED PRECEDING) AS run
+         FROM marked),
+versions AS (
+  SELECT registry_code, run, min(step) AS first_step, max(step) AS last_step,
+         {", ".join(f"arg_min({c}, step) AS {c}" for c in COMPANY_TRACKED)}
+  FROM runs GROUP BY registry_code, run
+)
+SELECT md5(registry_code || '|' || strftime(a.run_time, '%Y-%m-%d %H:%M:%S')) AS scd_id, registry_code,
+       {", ".join(COMPANY_TRACKED)}, a.run_time AS valid_from, b.run_time AS valid_to
+FROM versions JOIN steps a ON a.step = versions.first_step LEFT JOIN steps b ON b.step = versions.last_step + 1
+"""

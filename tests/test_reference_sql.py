@@ -84,6 +84,9 @@ CASES = {
     "load_tax_quarter": (loads.LOAD_TAX_QUARTER_SQL, loads.load_tax_quarter_job),
     "backfill_housing_history": (loads.BACKFILL_HOUSING_HISTORY_SQL, loads.backfill_housing_history_job),
     "backfill_tax_history": (loads.BACKFILL_TAX_HISTORY_SQL, loads.backfill_tax_history_job),
+    "replay_accommodation_history": (snapshots.REPLAY_ACCOMMODATION_HISTORY_SQL,
+                                     snapshots.replay_accommodation_history_job),
+    "replay_company_history": (snapshots.REPLAY_COMPANY_HISTORY_SQL, snapshots.replay_company_history_job),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
     "company_as_of": (snapshots.COMPANY_AS_OF_SQL,
