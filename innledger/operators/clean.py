@@ -85,11 +85,12 @@ def dedupe_rows(df: DataFrame, columns: Sequence[str], keep_min: Sequence[str] =
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
-    """Keep the newest row per key: the first row under descending ``order``.
+    """Keep the newest row per key: the first row under ``order``.
 
-    ``order`` lists columns (or Columns) compared descending, in turn.
+    ``order`` lists column names, compared descending, or sort Columns
+    (such as ``F.col("x").asc()``) used as given.
     """
-    ordering = [(F.col(o) if isinstance(o, str) else o).desc() for o in order]
+    ordering = [F.col(o).desc() if isinstance(o, str) else o for o in order]
     w = Window.partitionBy(*keys).orderBy(*ordering)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 

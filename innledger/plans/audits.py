@@ -156,8 +156,13 @@ def properties_without_taxpayer(housing: DataFrame, tax: DataFrame) -> DataFrame
 
 
 def compact_latest(bronze: DataFrame, period: str) -> DataFrame:
-    """Newest row per period and record hash (what a replacing merge keeps)."""
-    return latest_per_key(bronze, [period, "record_hash"], ["ingested_at"])
+    """Newest row per period and record hash (what a replacing merge keeps).
+
+    Rows tied on load time share their payload; the least source URL, then
+    source file, is kept so reruns give the same table.
+    """
+    return latest_per_key(bronze, [period, "record_hash"],
+                          ["ingested_at", F.col("source_url").asc(), F.col("source_file").asc()])
 
 
 def distinct_estimate(c, lg_k: int):
@@ -305,3 +310,11 @@ FROM t WHERE registry_code IS NOT NULL AND year IS NOT NULL
 GROUP BY registry_code, year, quarter
 HAVING count(DISTINCT (turnover_eur, state_taxes_eur, labour_taxes_eur, employees_cnt)) >= 2
 """
+
+COMPACT_BRONZE_LATEST_SQL = """
+SELECT period_date, source_url, source_file, raw_json, record_hash, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY period_date, record_hash
+                               ORDER BY ingested_at DESC, source_url, source_file) AS n
+  FROM housing_raw
+) WHERE n = 1
+"""
