@@ -19,8 +19,12 @@ from innledger.llm.common import stored, text_or_empty, without_spaces
 from innledger.sources.tables import read_source
 from innledger.storage import scratch_path
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # each state partition would otherwise reserve megabytes of disk for logs it hardly fills
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -46,8 +50,9 @@ def update_state(feed: DataFrame, state_path: str) -> DataFrame:
     """
     spark = feed.sparkSession
     seen = feed.groupBy("digest").agg(_best().alias("best"), F.count("*").alias("group_size"))
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for k, v in STATE_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         (seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", state_path)
          .trigger(availableNow=True).start().awaitTermination())
@@ -57,10 +62,11 @@ def update_state(feed: DataFrame, state_path: str) -> DataFrame:
             F.col("key")["digest"].alias("digest"), F.col("value")[value[0]]["doc_id"].alias("keep_id"),
             F.col("value")[value[0]]["location"].alias("location"), F.col("value")[value[1]].alias("group_size")), "dedup-state")
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def exact_groups(docs: DataFrame, digest: Callable[[Column], Column] = sha256, state_path: str | None = None) -> DataFrame:
