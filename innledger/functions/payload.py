@@ -43,14 +43,20 @@ def with_payload(df: DataFrame, raw_json: str = "raw_json", alias: str = "payloa
     return df.select("*", F.explode(F.array(parse_payload(raw_json))).alias(alias))
 
 
-# clean_text as SQL text, for building wide projections with few driver round trips
-CLEAN_TEXT_SQL = (
-    "CASE WHEN {v} = '\"NaN\"' OR {v} = '' THEN NULL "
-    "WHEN instr({v}, 'E') > 0 AND {v} RLIKE '^-?[0-9]+(\\\\.[0-9]+)?[eE][-+]?[0-9]+$' "
-    "THEN coalesce(regexp_replace(regexp_replace(CAST(try_cast({v} AS DECIMAL(38,10)) AS STRING), '0+$', ''), "
-    "'\\\\.$', '.0'), {v}) "
-    "ELSE {v} END"
-)
+# Spark's parser respells bare numbers, after which they look like text; so they are quoted first, behind a mark
+_MARK = "\u0001"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BARE_VALUE = (rf"(?s)\G((?:\s*[{{,]\s*{_STRING}\s*:\s*(?:{_STRING}|null|true|false))*+\s*[{{,]\s*{_STRING}\s*:\s*)"
+               r"(-?[0-9][0-9.eE+-]*|-?Infinity|NaN)")
+
+
+def quote_bare_values(raw_json: Column) -> Column:
+    """A flat JSON object with its numbers and bare NaN as marked strings, every character kept."""
+    return F.regexp_replace(raw_json, _BARE_VALUE, f'$1"{_MARK}$2"')
+
+
+FIELD_TEXT_SQL = (f"CASE WHEN {{v}} = '' OR {{v}} = '{_MARK}NaN' THEN NULL "
+                  f"WHEN startswith({{v}}, '{_MARK}') THEN substring({{v}}, 2) ELSE {{v}} END")
 
 
 def extract_fields(df: DataFrame, fields: dict[str, str], keep: Sequence[str] = (),
@@ -60,19 +66,19 @@ def extract_fields(df: DataFrame, fields: dict[str, str], keep: Sequence[str] =
     ``fields`` maps an output column to a payload key.  The payload is
     parsed straight into a struct of just those keys (the parser skips the
     rest), renamed by position because payload keys may differ only by case.
-    The values are then cleaned by one lambda (:data:`CLEAN_TEXT_SQL`, the
-    rule of :func:`clean_text`) over the array of fields.  Both steps sit in
+    A string gives its content and a number its JSON spelling; a missing key,
+    null, bare NaN and '' give NULL (one lambda over the array of fields).  Both steps sit in
     generators, so each runs once per row and the generated code of the
     consuming stage stays small.
     """
     keys = list(dict.fromkeys(fields.values()))
     schema = StructType([StructField(k, StringType()) for k in keys])
     positional = "struct<" + ",".join(f"_f{i}:string" for i in range(len(keys))) + ">"
-    parsed = F.from_json(F.col(raw_json), schema).cast(positional)
+    parsed = F.from_json(quote_bare_values(F.col(raw_json)), schema, {"allowUnquotedControlChars": "true"}).cast(positional)
     kept = [f"`{c}`" for c in keep]
     raw = df.select(*[F.col(c) for c in keep], F.inline(F.array(parsed)))
     cleaned = ("transform(array(" + ", ".join(f"_f{i}" for i in range(len(keys))) + "), v -> "
-               + CLEAN_TEXT_SQL.format(v="v") + ")")
+               + FIELD_TEXT_SQL.format(v="v") + ")")
     arr = raw.selectExpr(*kept, f"explode(array({cleaned})) AS _fields")
     index = {k: i for i, k in enumerate(keys)}
     return arr.selectExpr(*kept, *[f"_fields[{index[key]}] AS `{name}`" for name, key in fields.items()])

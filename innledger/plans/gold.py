@@ -98,7 +98,8 @@ def bridge_accommodation_feature(dim_acc: DataFrame, features: DataFrame, dim_fe
         F.lower(C.business_key("property_bk", "accommodation_name")).alias("_bk"),
         F.lower("feature_name").alias("name"),
     )
-    f = f.join(dim_feat, "name").select("_owner", "_bk", "feature_sk").distinct()
+    # one row per owner (or property) and feature, so an owner's properties never meet its features twice
+    f = f.join(dim_feat, "name").select("_bk" if match_name else "_owner", "feature_sk").distinct()
     if match_name:
         j = cur.join(f, cur["accommodation_bk"] == f["_bk"])
     else:
@@ -111,7 +112,9 @@ def lookup_key(rows: DataFrame, key: str, versions: DataFrame, version_key: str,
     """Add surrogate key ``sk`` to ``rows`` as of the end of each row's quarter.
 
     The version valid at 00:00 of the quarter's last day is chosen; with
-    ``fallback`` a quarter no version covers takes the earliest version.
+    ``fallback`` a quarter no version covers takes the earliest version.  All
+    versions of a key share its surrogate key, so then it is enough that the
+    key exists: a plain join, whose skewed partitions can be split at run time.
     Rows whose quarter is not in the calendar, or whose key is unknown, get
     NULL.  ``rows`` must be distinct (they are pre-aggregated fact rows), so
     the lookup aggregates them in place.
@@ -119,10 +122,14 @@ def lookup_key(rows: DataFrame, key: str, versions: DataFrame, version_key: str,
     # the calendar is bounded by its parameters (144 rows by default), never by data
     cal = F.broadcast(calendar.select("quarter_sk", C.quarter_last_day("quarter_start").alias("_at")))
     probes = rows.join(cal, "quarter_sk", "left")
+    if fallback:
+        known = versions.where(F.col(version_key).isNotNull()).groupBy(F.col(version_key).alias("_known")).agg(F.max(sk).alias(sk))
+        found = probes.join(known, F.col(key) == F.col("_known"), "left")
+        return found.select(*rows.columns, F.when(F.col("_at").isNotNull(), F.col(sk)).alias(sk))
     v = versions.select(F.col(version_key).alias(key), "effective_from", "effective_to", sk)
     others = [c for c in rows.columns if c != key]
     found = as_of_lookup(probes, v, key=key, at="_at", valid_from="effective_from", valid_to="effective_to",
-                         value=sk, value_name=sk, fallback=fallback, carry=others, distinct=False)
+                         value=sk, value_name=sk, fallback=False, carry=others, distinct=False)
     return found.select(*rows.columns, F.when(F.col("_at").isNotNull(), F.col(sk)).alias(sk))
 
 
@@ -130,14 +137,14 @@ def fact_company_quarter(tax: DataFrame, dim_comp: DataFrame, calendar: DataFram
                          drop_empty: bool = False, latest_load: bool = False) -> DataFrame:
     """Tax measures per company and quarter, summed over all loads.
 
-    Options: ``drop_empty`` drops quarters that reported no measure at all;
+    A missing year, or one outside 1 to 9999, counts as year 0.  Options: ``drop_empty`` drops quarters that reported no measure at all;
     ``latest_load`` keeps one row per company quarter from its newest load;
     ``fallback=False`` gives no key to quarters no version covers.
     """
     rows = tax.where(F.col("registry_code").isNotNull()).select(
         F.regexp_replace("registry_code", "[^0-9]", "").alias("company_id"),
         "year", "quarter",
-        (F.coalesce(F.col("year"), F.lit(0)) * 10 + F.col("quarter")).cast("int").alias("quarter_sk"),
+        (F.when(F.col("year").between(1, 9999), F.col("year")).otherwise(0) * 10 + F.col("quarter")).cast("int").alias("quarter_sk"),
         "ingested_at", *TAX_MEASURES, *(["reported"] if drop_empty else []),
     )
     if drop_empty:

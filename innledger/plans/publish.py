@@ -96,10 +96,13 @@ def leak_check(published: DataFrame, dim_company: DataFrame) -> DataFrame:
 
 
 def publish_masked_company(spark: SparkSession, dim_company: DataFrame, root: str | None = None) -> DataFrame:
-    """Rebuild the masked company table and its view; stop when an e-mail leaks."""
-    path = storage.table_path(spark, "published/limited/dim_company", root)
-    storage.write_table(mask_company(dim_company), path, sort_by=["company_sk"])
-    published = spark.read.parquet(path)
+    """Rebuild the masked company table, then point its view at it; stop before that when an e-mail leaks.
+
+    Each run writes a new version, so the view and earlier results stay as they were until the check has passed.
+    """
+    versions = storage.VersionedTable(spark, storage.table_path(spark, "published/limited/dim_company", root))
+    published = versions.write(mask_company(dim_company), sort_by=["company_sk"])
+    path = versions.latest()
     leaks = {r["column_name"]: r["leaked"] for r in leak_check(published, dim_company).collect()}
     if leaks.get("email", 0):
         raise CheckFailed(f"{leaks['email']} e-mail values published unmasked")
@@ -139,26 +142,24 @@ def publish_full_views(spark: SparkSession, w: Warehouse, root: str | None = Non
 
 
 def publish_for_audience(spark: SparkSession, w: Warehouse, root: str | None = None) -> DataFrame:
-    """Give each audience a namespace with the gold tables it may read; their row counts.
-
-    Every stored table is counted once; an audience's table has the count of
-    the table its view reads.
-    """
+    """Write the gold tables an audience may read to its own location, with views in its namespace; their row counts."""
     paths = _write_gold(spark, w, GOLD_TABLES, root)
-    publish_masked_company(spark, spark.read.parquet(paths["dim_company"]), root)
-    masked_path = storage.table_path(spark, "published/limited/dim_company", root)
-    rows = []
-    for audience, tables in AUDIENCES.items():
+    masked = publish_masked_company(spark, spark.read.parquet(paths["dim_company"]), root)
+    wanted = [(a, t, (a, t) in MASKED) for a, tables in AUDIENCES.items() for t in tables]
+
+    def deliver(audience: str, table: str, is_masked: bool) -> str:
+        versions = storage.VersionedTable(spark, storage.table_path(spark, f"published/audience_{audience}/{table}", root))
+        versions.write(masked if is_masked else spark.read.parquet(paths[table]))
+        return versions.latest()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        delivered = list(pool.map(lambda x: deliver(*x), wanted))
+    for audience in AUDIENCES:
         _namespace(spark, f"audience_{audience}", storage.table_path(spark, f"published/audience_{audience}", root))
-        for t in tables:
-            masked = (audience, t) in MASKED
-            _view(spark, f"audience_{audience}", t, masked_path if masked else paths[t])
-            rows.append((audience, t, masked, "masked" if masked else t))
-    stored = dict(paths, masked=masked_path)
-    counts = {r["source"]: r["row_count"] for r in _counts(
-        spark, [({"source": name}, spark.read.parquet(path)) for name, path in stored.items()]).collect()}
-    return spark.createDataFrame([(a, t, m, counts[src]) for a, t, m, src in rows],
-                                 "audience string, table_name string, masked boolean, row_count bigint")
+    for (audience, table, _), path in zip(wanted, delivered):
+        _view(spark, f"audience_{audience}", table, path)
+    return _counts(spark, [({"audience": a, "table_name": t, "masked": m}, spark.read.parquet(path))
+                           for (a, t, m), path in zip(wanted, delivered)])
 
 
 def contact_preview(table: DataFrame, n: int = 5) -> DataFrame:

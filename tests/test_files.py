@@ -69,3 +69,12 @@ def test_tax_files_found_through_page_links(spark):
         raise AssertionError("a missing link must fail the load")
     except Exception as err:
         assert "no link" in str(err)
+
+
+def test_wide_csv_files_are_read_whole(spark, tmp_path):
+    from innledger.sources.files import read_csv_folder
+
+    names = [f"c{i}" for i in range(300)]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(str(i) for i in range(300)) + "\n")
+    row = read_csv_folder(spark, str(tmp_path), {n: n for n in names}).first()
+    assert [row[n] for n in names] == [str(i) for i in range(300)]

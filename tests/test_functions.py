@@ -97,10 +97,11 @@ def test_period_arithmetic(spark):
         (143, 200001), (0, 200105)]
 
 
-def test_clean_text_sql_matches_column_rule(spark):
-    from innledger.functions.payload import CLEAN_TEXT_SQL
-    values = [("1.0100703E7",), ("1.5E-7",), ("-2E3",), ("E",), ("1E",), ("x",), ('"NaN"',), ("NaN",), ("",), (None,),
-              ("12.0",), ("Ettevõtte",), ("9.99999999999999999999999999999E30",)]
-    df = spark.createDataFrame(values, "v string")
-    got = df.select(clean_text("v").alias("a"), F.expr(CLEAN_TEXT_SQL.format(v="v")).alias("b")).collect()
-    assert all(r["a"] == r["b"] for r in got)
+def test_payload_text_is_kept_as_written(spark):
+    from innledger.functions.payload import extract_fields
+
+    # made-up payload values: text that looks like numbers, numbers in odd spellings, quotes inside text
+    raw = r'{"a": "12E5", "b": 12.50, "c": 10100703.0, "d": NaN, "e": "NaN", "f": "x \": 5, \"g\": 7", "g": -3, "h": null, "i": ""}'
+    df = spark.createDataFrame([(raw,)], "raw_json string")
+    got = extract_fields(df, {k: k for k in "abcdefghi"}).first()
+    assert tuple(got) == ("12E5", "12.50", "10100703.0", None, "NaN", 'x ": 5, "g": 7', "-3", None, None)
