@@ -93,11 +93,12 @@ def votes(rules: Sequence[tuple] = RULES) -> Column:
         for _, measure, good, bad in rules])
 
 
-def vote_posteriors(patterns: dict[str, int], rounds: int = 100, smoothing: float = 1.0) -> dict[str, float]:
+def vote_posteriors(patterns: dict[str, int], rounds: int = 100, smoothing: float = 5.0) -> dict[str, float]:
     """Chance of being good for each pattern of votes, given how many documents show it.
 
     Rules are taken to err independently, and better than by chance at the
-    start; the first round trusts each equally.  The work depends on the
+    start; the first round trusts each equally, and so do small corpora
+    (``smoothing`` sets how many documents that belief weighs).  The work depends on the
     number of patterns (3 to the number of rules at most), not of documents.
     """
     if not patterns:
@@ -112,7 +113,7 @@ def vote_posteriors(patterns: dict[str, int], rounds: int = 100, smoothing: floa
                 odds += {"+": math.log(g / (1 - b)), "-": math.log((1 - g) / b), "0": 0.0}[v]
             posterior[p] = 1 / (1 + math.exp(-max(-700.0, min(700.0, odds))))
         total = sum(patterns.values())
-        prior = (sum(n * posterior[p] for p, n in patterns.items()) + smoothing) / (total + 2 * smoothing)
+        prior = (sum(n * posterior[p] for p, n in patterns.items()) + 7 * smoothing) / (total + 10 * smoothing)
         for j in range(k):
             sums = {"+": [4 * smoothing, smoothing], "-": [smoothing, 4 * smoothing]}
             for p, n in patterns.items():
