@@ -61,6 +61,11 @@ class Lexicon:
             for c in term.rstrip("*"):
                 node = node.setdefault(c, {})
             node["*" if term.endswith("*") else "$"] = term
+        # One edit leaves the front or the back half of a term as it is, so other words need no automaton
+        plain = [t.rstrip("*") for t in self.terms]
+        self.fronts = {t[:len(t) // 2] if len(t) >= MIN_FUZZY - 1 else t for t in plain}
+        self.backs = {t[len(t) // 2:] for t in plain if len(t) >= MIN_FUZZY - 1}
+        self.front_sizes, self.back_sizes = sorted(set(map(len, self.fronts))), sorted(set(map(len, self.backs)))
         self.seen: dict[str, tuple[int, str]] = {}
 
     def match(self, word: str) -> tuple[int, str]:
@@ -68,7 +73,8 @@ class Lexicon:
         if word not in self.seen:
             if len(self.seen) > 1_000_000:
                 self.seen.clear()
-            self.seen[word] = self._match(word)
+            likely = any(word[:k] in self.fronts for k in self.front_sizes) or any(word[-k:] in self.backs for k in self.back_sizes)
+            self.seen[word] = self._match(word) if likely else (2, "")
         return self.seen[word]
 
     def _match(self, word: str) -> tuple[int, str]:
