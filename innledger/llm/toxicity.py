@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +39,7 @@ PRIOR = (-3.0, 5.0)
 WINDOW = 60  # characters looked at on either side of a hit
 QUOTED, AIMED = 0.25, 1.5
 
+NO_MATCH = (2, frozenset())
 WORD = re.compile(r"[^\W\d_]+")
 REPORTING = re.compile(r"\b(said|says|called|calls|wrote|quoted?|sagte?|nannte|schrieb|dit|appel[ée]+|dijo|llam[óo])\b")
 AIMED_AT = re.compile(r"\b(you|your|you're|du|dich|dein|ihr|tu|te|toi|vous|usted|eres)\b")
@@ -55,51 +55,40 @@ class Lexicon:
     strict: frozenset[str] = frozenset()  # terms that clean words resemble: matched exactly only
 
     def __post_init__(self) -> None:
-        self.root: dict = {}
+        # half of a term to the trie of its other halves; the second halves are read from the end of a word
+        self.fronts: dict[str, dict] = {}
+        self.backs: dict[str, dict] = {}
         for term in self.terms:
-            node = self.root
-            for c in term.rstrip("*"):
-                node = node.setdefault(c, {})
-            node["*" if term.endswith("*") else "$"] = term
-        # One edit leaves the front or the back half of a term as it is, so other words need no automaton
-        plain = [t.rstrip("*") for t in self.terms]
-        self.fronts = {t[:len(t) // 2] if len(t) >= MIN_FUZZY - 1 else t for t in plain}
-        self.backs = {t[len(t) // 2:] for t in plain if len(t) >= MIN_FUZZY - 1}
+            letters = term.rstrip("*")
+            half = len(letters) // 2
+            _insert(self.fronts.setdefault(letters[:half], {}), letters[half:], term[-1:] == "*", term)
+            if len(term) >= MIN_FUZZY:
+                _insert(self.backs.setdefault(letters[half:], {}), letters[:half][::-1], False, term)
         self.front_sizes, self.back_sizes = sorted(set(map(len, self.fronts))), sorted(set(map(len, self.backs)))
-        self.seen: dict[str, tuple[int, str]] = {}
+        self.seen: dict[str, tuple[int, frozenset[str]]] = {}
 
-    def match(self, word: str) -> tuple[int, str]:
-        """Edits and term: 0 if the word is a term or begins with a stem, 1 if it is one edit from either, else 2."""
+    def match(self, word: str) -> tuple[int, frozenset[str]]:
+        """Edits and terms: 0 if the word is a term or begins with a stem, 1 if it is one edit from some, else 2."""
         if word not in self.seen:
             if len(self.seen) > 1_000_000:
                 self.seen.clear()
-            likely = any(word[:k] in self.fronts for k in self.front_sizes) or any(word[-k:] in self.backs for k in self.back_sizes)
-            self.seen[word] = self._match(word) if likely else (2, "")
+            self.seen[word] = self._match(word)
         return self.seen[word]
 
-    def _match(self, word: str) -> tuple[int, str]:
-        # bit i of a state: i letters of the word are read, without an edit (exact) or with one (edited)
-        reads = Counter()
-        for i, c in enumerate(word):
-            reads[c] |= 1 << i
-        end, best = 1 << len(word), (2, "")
-        todo = [(self.root, 1, 2)]
-        while todo:
-            node, exact, edited = todo.pop()
-            for c, child in node.items():
-                if c in "*$":
-                    if exact and (c == "*" or exact & end):
-                        return 0, child
-                    if edited & end and len(child) >= MIN_FUZZY and child not in self.strict:
-                        best = 1, child
-                    continue
-                read = reads[c]
-                ahead = (exact & read) << 1
-                other = (edited & read) << 1 | exact | exact << 1 | ahead << 1
-                other &= 2 * end - 1
-                if ahead or other:
-                    todo.append((child, ahead, other))
-        return best
+    def _match(self, word: str) -> tuple[int, frozenset[str]]:
+        # one edit spares either half of a term, so the automaton only runs beyond a half that the word has
+        near = set()
+        for k in self.front_sizes:
+            if word[:k] in self.fronts:
+                for edits, term in _within_one_edit(self.fronts[word[:k]], word[k:]):
+                    if not edits:
+                        return 0, frozenset([term])
+                    near.add(term)
+        for k in self.back_sizes:
+            if word[-k:] in self.backs:
+                near.update(term for _, term in _within_one_edit(self.backs[word[-k:]], word[:-k][::-1]))
+        near = frozenset(t for t in near if len(t) >= MIN_FUZZY and t not in self.strict)
+        return (1, near) if near else NO_MATCH
 
     def hits(self, text: str | None) -> float:
         """Terms in the text, misspelled ones too, each weighed by its surroundings."""
@@ -114,6 +103,36 @@ class Lexicon:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + self.weights[1] * np.log1p(hits), -30, 30)))
 
 
+def _insert(trie: dict, letters: str, stem: bool, term: str) -> None:
+    for c in letters:
+        trie = trie.setdefault(c, {})
+    trie["*" if stem else "$"] = term
+
+
+def _within_one_edit(trie: dict, word: str) -> Iterator[tuple[int, str]]:
+    """Edits and terms: 0 for what the word is or, for a stem, begins with; 1 for what is one edit from it."""
+    # bit i of a state: i letters of the word are read, without an edit (exact) or with one (edited)
+    reads: dict[str, int] = {}
+    for i, c in enumerate(word):
+        reads[c] = reads.get(c, 0) | 1 << i
+    end = 1 << len(word)
+    todo = [(trie, 1, 2)]
+    while todo:
+        node, exact, edited = todo.pop()
+        for c, child in node.items():
+            if c in "*$":
+                if exact and (c == "*" or exact & end):
+                    yield 0, child
+                elif edited & end:
+                    yield 1, child
+                continue
+            read = reads.get(c, 0)
+            ahead = (exact & read) << 1
+            other = ((edited & read) << 1 | exact | exact << 1 | ahead << 1) & (2 * end - 1)
+            if ahead or other:
+                todo.append((child, ahead, other))
+
+
 def context_weight(before: str, after: str) -> float:
     """How much a term counts, given the text on its two sides."""
     opened = max(before.rfind(c) for c in OPENING)
@@ -151,8 +170,9 @@ def learn(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Lexicon:
 
     def resembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {lexicon.match(w) for t in batch.column("text") for w in set(WORD.findall((t.as_py() or "").lower()))}
-            yield pa.record_batch({"term": pa.array([term for edits, term in found if edits == 1], pa.string())})
+            words = {w for t in batch.column("text") for w in WORD.findall((t.as_py() or "").lower())}
+            found = {term for edits, terms in map(lexicon.match, words) if edits == 1 for term in terms}
+            yield pa.record_batch({"term": pa.array(sorted(found), pa.string())})
 
     clean_texts = sample.where("toxic = 0").select("text")
     lexicon = Lexicon(lexicon.terms, strict=frozenset(r["term"] for r in clean_texts.mapInArrow(resembled, "term string").distinct().collect()))

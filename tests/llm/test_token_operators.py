@@ -116,6 +116,27 @@ def test_misspelled_terms_and_quotation():
     assert lexicon.hits(None) == lexicon.hits("") == 0
 
 
+def test_words_one_edit_from_a_term_match_brute_force():
+    rng = random.Random(9)
+
+    def made_up(shortest, longest):
+        return "".join(rng.choices("abc", k=rng.randint(shortest, longest)))
+
+    def one_edit(word):
+        parts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+        return ({a + b[1:] for a, b in parts} | {a + c + b[1:] for a, b in parts for c in "abc"}
+                | {a + c + b for a, b in parts for c in "abc"})
+
+    terms = sorted({made_up(4, 8) + rng.choice(["", "*"]) for _ in range(60)})
+    lexicon = toxicity.Lexicon(terms, strict=frozenset(terms[::5]))
+    for word in {made_up(1, 10) for _ in range(3000)}:
+        exact = {t for t in terms if word == t or t[-1] == "*" and word.startswith(t[:-1])}
+        near = {t for t in terms if len(t) >= toxicity.MIN_FUZZY and t not in lexicon.strict and t.rstrip("*") in one_edit(word)}
+        edits, found = lexicon.match(word)
+        assert edits == (0 if exact else 1 if near else 2)
+        assert found <= exact if exact else found == near
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = random.Random(6)
     words = [f"{a}{b}{c}" for a in ("ba", "ko", "ti") for b in ("ra", "mu", "se") for c in ("lo", "ni", "pe", "du")]
