@@ -23,7 +23,11 @@ def append_new_hashes(lake_path: str):
 
     def run(batch: DataFrame, _epoch: int) -> None:
         spark = batch.sparkSession
-        fresh = new_rows(batch.where(F.col("record_hash").isNotNull()), read_lake(spark, lake_path))
+        named = batch.where(F.col("record_hash").isNotNull())
+        # stored first, so that Spark knows their size: a small batch is broadcast and the lake is not shuffled
+        hashes = storage.write_and_read(named.select("record_hash").distinct(), storage.scratch_path(spark, "staging/mirror"))
+        known = read_lake(spark, lake_path).join(hashes, "record_hash", "left_semi")
+        fresh = new_rows(named, known)
         one_per_hash = fresh.dropDuplicates(["record_hash"])
         one_per_hash.write.mode("append").parquet(lake_path)
 
@@ -31,10 +35,14 @@ def append_new_hashes(lake_path: str):
 
 
 def run_mirror(spark: SparkSession, bronze_path: str, lake_path: str, checkpoint: str,
-               files_per_batch: int = 4) -> None:
-    """Process every bronze file not yet seen, then stop (``availableNow``)."""
+               bytes_per_batch: int = 10 << 30) -> None:
+    """Process every bronze file not yet seen, then stop (``availableNow``).
+
+    Every batch looks through the lake once, so batches are large; one takes
+    at least one file.
+    """
     ensure_lake(spark, lake_path)
-    stream = (spark.readStream.schema(TAX_BRONZE).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(TAX_BRONZE).option("maxBytesPerTrigger", bytes_per_batch)
               .option("basePath", bronze_path).parquet(bronze_path))
     query = (stream.writeStream.foreachBatch(append_new_hashes(lake_path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -78,3 +78,21 @@ def test_wide_csv_files_are_read_whole(spark, tmp_path):
     (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(str(i) for i in range(300)) + "\n")
     row = read_csv_folder(spark, str(tmp_path), {n: n for n in names}).first()
     assert [row[n] for n in names] == [str(i) for i in range(300)]
+
+
+def test_links_are_read_as_html_defines_them(spark):
+    # made-up pages, each with the same wanted link
+    wanted = "Paid taxes"
+    pages = {
+        "comment": '<!-- <a href="/old" title="Paid taxes">x</a> --><a href="/new" title="Paid taxes">x</a>',
+        "script": """<script>var s = '<a href="/old" title="Paid taxes">';</script><a title='Paid taxes' href='/new'>x</a>""",
+        "bracket": '<a data-x="a > b" href="/new" title="Paid taxes">x</a>',
+        "no space": '<a href="/new"title="Paid taxes">x</a>',
+        "inside a value": '<a data-x=" href=/old " href=/new title="Paid taxes">x</a>',
+        "escaped": '<A HREF="/new?a=1&amp;b=2" TITLE=" Paid&#32;taxes\n">x</A>',
+        "other tag": '<abbr href="/old" title="Paid taxes">x</abbr>',
+        "empty": None,
+    }
+    df = spark.createDataFrame(list(pages.items()), "page_id string, html string")
+    got = {r["page_id"]: r["href"] for r in files.resolve_links(df, wanted).collect()}
+    assert got == {k: "/new" for k in pages} | {"escaped": "/new?a=1&b=2", "other tag": None, "empty": None}

@@ -63,11 +63,11 @@ def test_streaming_mirror_survives_restart(spark, small):
     periods = sorted(r[0] for r in tax.select("period_quarter").distinct().collect())
     half = periods[: len(periods) // 2]
     tax.where(F.col("period_quarter").isin(half)).write.partitionBy("period_quarter").parquet(bronze_path)
-    mirror.run_mirror(spark, bronze_path, lake_path, checkpoint, files_per_batch=2)
+    mirror.run_mirror(spark, bronze_path, lake_path, checkpoint, bytes_per_batch=20_000)
     tax.where(~F.col("period_quarter").isin(half)).write.mode("append").partitionBy("period_quarter").parquet(
         bronze_path)
-    mirror.run_mirror(spark, bronze_path, lake_path, checkpoint, files_per_batch=2)
-    mirror.run_mirror(spark, bronze_path, lake_path, checkpoint, files_per_batch=2)
+    mirror.run_mirror(spark, bronze_path, lake_path, checkpoint, bytes_per_batch=20_000)
+    mirror.run_mirror(spark, bronze_path, lake_path, checkpoint, bytes_per_batch=20_000)
     out = lake.read_lake(spark, lake_path)
     hashes = [r[0] for r in out.select("record_hash").collect()]
     assert len(hashes) == len(set(hashes))
