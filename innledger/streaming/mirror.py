@@ -62,6 +62,6 @@ def incremental_mirror_job(spark: SparkSession, source_dir: str, root: str | Non
     initial = read_source(spark, source_dir, "tax_lake")
     ensure_lake(spark, lake_path, seed=initial)
     run_mirror(spark, bronze_path, lake_path, checkpoint)
-    lake = read_lake(spark, lake_path)
+    lake = read_lake(spark, lake_path).where(F.col("record_hash").isNotNull())  # the stream appends no row without one
     return lake.join(initial.select("record_hash").where(F.col("record_hash").isNotNull()), "record_hash",
                      "left_anti").select(*LAKE_SCHEMA.fieldNames())

@@ -74,6 +74,18 @@ def test_streaming_mirror_survives_restart(spark, small):
     assert set(hashes) == {r[0] for r in tax.select("record_hash").distinct().collect()}
 
 
+def test_mirror_reports_only_rows_it_appended(spark, small):
+    folder = storage.scratch_path(spark, "test/mirror-source")
+    tax = read_source(spark, small, "tax_raw")
+    tax.write.parquet(f"{folder}/tax_raw.parquet")
+    # made-up initial lake: one quarter's rows, once as they are and once without their hash
+    held = tax.where(F.col("period_quarter") == tax.agg(F.min("period_quarter")).first()[0])
+    held.unionByName(held.withColumn("record_hash", F.lit(None).cast("string"))).write.parquet(f"{folder}/tax_lake.parquet")
+    got = [r[0] for r in mirror.incremental_mirror_job(spark, folder).select("record_hash").collect()]
+    known = {r[0] for r in held.select("record_hash").collect()}
+    assert sorted(got) == sorted({r[0] for r in tax.select("record_hash").collect()} - known - {None})
+
+
 def test_fact_preserves_beds_and_allocation_conserves_turnover(spark, small):
     w = gold.Warehouse(spark, small)
     stg_beds = w.stg_housing.where("property_bk IS NOT NULL").agg(F.sum("beds_total")).first()[0]
