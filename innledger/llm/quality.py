@@ -3,9 +3,9 @@
 Rules look at a whole text and vote good, vote bad or abstain.  How often the
 rules agree tells how accurate each one is, without any labelled document:
 expectation-maximisation alternates between the chance that a document is good
-given its votes and the accuracy of each rule given those chances.  A document
-is kept when its posterior chance of being good is high enough, so one unlucky
-rule does not reject it.
+given its votes, and how often each rule votes either way on good and on bad
+documents given those chances.  A document is kept when its posterior chance of
+being good is high enough, so one unlucky rule does not reject it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 #: A document is kept when its posterior probability of being good reaches this.
 MIN_PROBABILITY = 0.6
+#: Before anything is learned, a vote is so much more frequent among good and among bad documents than among all.
+TRUST = {"+": (1.6, 0.4), "0": (1.0, 1.0), "-": (0.4, 1.6)}
 
 #: Rules as (name, measure, vote good up to, vote bad from); in between, and where a bound is None, a rule abstains.
 RULES = (
@@ -93,39 +95,49 @@ def votes(rules: Sequence[tuple] = RULES) -> Column:
         for _, measure, good, bad in rules])
 
 
-def vote_posteriors(patterns: dict[str, int], rounds: int = 100, smoothing: float = 5.0) -> dict[str, float]:
+def vote_posteriors(patterns: dict[str, int], rounds: int = 200, smoothing: float = 5.0) -> dict[str, float]:
     """Chance of being good for each pattern of votes, given how many documents show it.
 
-    Rules are taken to err independently, and better than by chance at the
-    start; the first round trusts each equally, and so do small corpora
-    (``smoothing`` sets how many documents that belief weighs).  The work depends on the
+    Each rule has a rate of good votes, bad votes and abstentions among good
+    documents, and one among bad documents; so a rule that can only vote bad
+    gets a learned weight too.  Rules are taken to err independently.  The
+    first round trusts each equally, and so do small corpora (``smoothing``
+    sets how many documents that belief weighs).  The work depends on the
     number of patterns (3 to the number of rules at most), not of documents.
     """
     if not patterns:
         return {}
-    k = len(next(iter(patterns)))
-    right_good, right_bad, prior = [0.8] * k, [0.8] * k, 0.7
+    total = sum(patterns.values())
+    belief = []  # of each rule: vote -> its rates among good and among bad documents
+    for votes_of_rule in zip(*patterns):
+        seen = {v: 1 + sum(n for n, x in zip(patterns.values(), votes_of_rule) if x == v) for v in TRUST}
+        belief.append(_rates({v: [n * t for t in TRUST[v]] for v, n in seen.items()}))
+    rates, prior = belief, 0.7
     posterior: dict[str, float] = {}
     for _ in range(rounds):
+        weights = [{v: math.log(good / bad) for v, (good, bad) in r.items()} for r in rates]
+        for w in weights:  # no vote speaks against what it says, which keeps "good" from meaning "bad"
+            w["+"], w["-"] = max(0.0, w["+"]), min(0.0, w["-"])
         for p in patterns:
-            odds = math.log(prior / (1 - prior))
-            for v, g, b in zip(p, right_good, right_bad):
-                odds += {"+": math.log(g / (1 - b)), "-": math.log((1 - g) / b), "0": 0.0}[v]
+            odds = math.log(prior / (1 - prior)) + sum(w[v] for w, v in zip(weights, p))
             posterior[p] = 1 / (1 + math.exp(-max(-700.0, min(700.0, odds))))
-        total = sum(patterns.values())
         prior = (sum(n * posterior[p] for p, n in patterns.items()) + 7 * smoothing) / (total + 10 * smoothing)
-        for j in range(k):
-            sums = {"+": [4 * smoothing, smoothing], "-": [smoothing, 4 * smoothing]}
+        rates = []
+        for j, believed in enumerate(belief):
+            sums = {v: [smoothing * x for x in pair] for v, pair in believed.items()}
             for p, n in patterns.items():
-                if p[j] != "0":
-                    sums[p[j]][0] += n * posterior[p]
-                    sums[p[j]][1] += n * (1 - posterior[p])
-            # a rule stays at least slightly better than chance, which keeps "good" from meaning "bad"
-            right_good[j] = max(0.51, sums["+"][0] / (sums["+"][0] + sums["-"][0]))
-            right_bad[j] = max(0.51, sums["-"][1] / (sums["-"][1] + sums["+"][1]))
+                sums[p[j]][0] += n * posterior[p]
+                sums[p[j]][1] += n * (1 - posterior[p])
+            rates.append(_rates(sums))
     return posterior
 
 
+def _rates(sums: dict[str, list[float]]) -> dict[str, list[float]]:
+    """Each vote's share of the votes among good and among bad documents."""
+    totals = [sum(column) for column in zip(*sums.values())]
+    return {v: [x / t for x, t in zip(pair, totals)] for v, pair in sums.items()}
+
+
 def judged(docs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """Add the counts of ``measured``, ``votes``, ``good_probability``, ``base_failed`` and ``kept``.
 

@@ -52,6 +52,18 @@ def test_posterior_learns_which_rule_errs():
     assert min(chances["+++"], chances["++-"]) > 0.9 and max(chances["--+"], chances["---"]) < 0.1
 
 
+def test_rules_that_only_vote_bad_are_learned():
+    # how often the eight rules vote alike on a corpus with 14% junk; all but the first can only vote bad
+    counts = {"+0000000": 8820, "0--00000": 357, "---00000": 359, "-00---00": 301, "+0000-00": 278, "00000000": 160, "+0000--0": 43,
+              "-00----0": 39, "-0000000": 25, "0-000000": 9, "---0000-": 2, "0000000-": 2, "-000-00-": 1}
+    noise = [p for p in counts if "-" in p]
+    mixes = [{p: times * n for p, n in counts.items()} for times in (1, 10, 100)]
+    mixes += [{p: n / part if p in noise else n for p, n in counts.items()} for part in (2, 5)]
+    for mix in mixes:
+        kept = {p for p, chance in quality.vote_posteriors(mix).items() if chance >= quality.MIN_PROBABILITY}
+        assert kept == {"+0000000", "+0000-00", "+0000--0", "00000000"}
+
+
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda c: F.unhex(F.substring(F.sha2(c, 256), 1, 1))],
                          ids=["sha256", "digest that clashes"])
 def test_exact_groups_match_plain_python(docs, digest):
