@@ -31,8 +31,8 @@ MAX_CANDIDATES = 50_000
 MIN_STEM, MAX_STEM = 4, 8
 #: Share of the documents with a term that have to be toxic.
 MIN_SHARE = 0.7
-#: Shorter terms have too many innocent neighbours to be matched with an edit.
-MIN_FUZZY = 6
+#: Terms of fewer letters have too many innocent neighbours to be matched with an edit.
+MIN_FUZZY = 5
 THRESHOLD = 0.3
 #: Bias and weight of hits before any label is seen.
 PRIOR = (-3.0, 5.0)
@@ -58,17 +58,20 @@ class Lexicon:
         # half of a term to the trie of its other halves; the second halves are read from the end of a word
         self.fronts: dict[str, dict] = {}
         self.backs: dict[str, dict] = {}
+        self.stem_backs: dict[str, dict] = {}
         for term in self.terms:
             letters = term.rstrip("*")
             half = len(letters) // 2
             _insert(self.fronts.setdefault(letters[:half], {}), letters[half:], term[-1:] == "*", term)
-            if len(term) >= MIN_FUZZY:
-                _insert(self.backs.setdefault(letters[half:], {}), letters[:half][::-1], False, term)
-        self.front_sizes, self.back_sizes = sorted(set(map(len, self.fronts))), sorted(set(map(len, self.backs)))
+            if len(letters) >= MIN_FUZZY:
+                backs = self.stem_backs if term[-1:] == "*" else self.backs
+                _insert(backs.setdefault(letters[half:], {}), letters[:half][::-1], False, term)
+        self.front_sizes, self.back_sizes, self.stem_back_sizes = (
+            sorted(set(map(len, halves))) for halves in (self.fronts, self.backs, self.stem_backs))
         self.seen: dict[str, tuple[int, frozenset[str]]] = {}
 
     def match(self, word: str) -> tuple[int, frozenset[str]]:
-        """Edits and terms: 0 if the word is a term or begins with a stem, 1 if it is one edit from some, else 2."""
+        """Edits and terms: 0 if the word is a term or begins with a stem, 1 if one edit makes it so, else 2."""
         if word not in self.seen:
             if len(self.seen) > 1_000_000:
                 self.seen.clear()
@@ -87,7 +90,11 @@ class Lexicon:
         for k in self.back_sizes:
             if word[-k:] in self.backs:
                 near.update(term for _, term in _within_one_edit(self.backs[word[-k:]], word[:-k][::-1]))
-        near = frozenset(t for t in near if len(t) >= MIN_FUZZY and t not in self.strict)
+        for k in self.stem_back_sizes:
+            for at in range(max(k - 2, 0), k + 2):  # the first half has k or k - 1 letters, and an edit moves its end by one
+                if word[at:at + k] in self.stem_backs:
+                    near.update(term for _, term in _within_one_edit(self.stem_backs[word[at:at + k]], word[:at][::-1]))
+        near = frozenset(t for t in near if len(t.rstrip("*")) >= MIN_FUZZY and t not in self.strict)
         return (1, near) if near else NO_MATCH
 
     def hits(self, text: str | None) -> float:
@@ -110,7 +117,7 @@ def _insert(trie: dict, letters: str, stem: bool, term: str) -> None:
 
 
 def _within_one_edit(trie: dict, word: str) -> Iterator[tuple[int, str]]:
-    """Edits and terms: 0 for what the word is or, for a stem, begins with; 1 for what is one edit from it."""
+    """Edits and terms: 0 for what the word is or, for a stem, begins with; 1 for what it is or begins with after one edit."""
     # bit i of a state: i letters of the word are read, without an edit (exact) or with one (edited)
     reads: dict[str, int] = {}
     for i, c in enumerate(word):
@@ -123,7 +130,7 @@ def _within_one_edit(trie: dict, word: str) -> Iterator[tuple[int, str]]:
             if c in "*$":
                 if exact and (c == "*" or exact & end):
                     yield 0, child
-                elif edited & end:
+                elif edited & (2 * end - 1 if c == "*" else end):
                     yield 1, child
                 continue
             read = reads.get(c, 0)
@@ -156,14 +163,15 @@ def learn(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Lexicon:
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("\\p{L}+"), F.lit(0)))
     # a term is a word ("moron$") or the beginning of several ("moro")
     stems = F.transform(words, lambda w: F.transform(F.sequence(F.lit(MIN_STEM), F.lit(MAX_STEM)), lambda k: F.substring(F.concat(w, F.lit("$")), F.lit(1), k)))
-    terms = (sample.select("toxic", F.explode(F.array_distinct(F.flatten(stems))).alias("term")).groupBy("term")
+    whole = F.transform(words, lambda w: F.concat(w, F.lit("$")))
+    terms = (sample.select("toxic", F.explode(F.array_distinct(F.concat(F.flatten(stems), whole))).alias("term")).groupBy("term")
              .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     terms = stored(terms, "toxicity-terms")
     prior, share = toxic / max(toxic + clean, 1), F.col("bad") / (F.col("bad") + F.col("good"))
     surprise = (F.col("bad") * F.log(share / max(prior, 1e-9)) + F.when(F.col("good") > 0, F.col("good") * F.log((1 - share) / max(1 - prior, 1e-9))).otherwise(0))
     chosen = (terms.where((F.length("term") >= MIN_STEM) & (share >= MIN_SHARE)).where(surprise >= math.log(10 * max(terms.count(), 1)))
               .orderBy(F.desc("bad"), "term").limit(MAX_CANDIDATES).collect())
-    lexicon = Lexicon(_shortest({r["term"]: r["bad"] for r in chosen}))
+    lexicon = Lexicon(_words_and_stems({r["term"]: r["bad"] for r in chosen}))
     if not lexicon.terms:
         lexicon.weights = (-30.0, 0.0)
         return lexicon
@@ -181,22 +189,25 @@ def learn(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Lexicon:
     return lexicon
 
 
-def _shortest(counts: dict[str, int]) -> list[str]:
-    """Terms that no other term begins, each drawn out to where its words part."""
+def _words_and_stems(counts: dict[str, int]) -> list[str]:
+    """All whole words, and the stems that no other begins, each drawn out to where its words part.
+
+    A stem finds unseen endings; a whole word tells a misspelling from the clean words that its stem may resemble.
+    """
     children: dict[str, list[str]] = {}
     for t in counts:
         children.setdefault(t[:-1], []).append(t)
-    out = []
+    out = {t[:-1] for t in counts if t.endswith("$")}
     for t in sorted(counts):
-        if t[:-1] in counts:
+        if t[:-1] in counts or t.endswith("$"):
             continue
         while True:
             longer = [c for c in children.get(t, ()) if counts[c] >= 0.95 * counts[t]]
             if not longer:
                 break
             t = longer[0]
-        out.append(t[:-1] if t.endswith("$") else t + "*")
-    return out
+        out.add(t[:-1] if t.endswith("$") else t + "*")
+    return sorted(out)
 
 
 def _fit(rows: np.ndarray, rounds: int = 50) -> tuple[float, float]:

@@ -128,10 +128,12 @@ def test_words_one_edit_from_a_term_match_brute_force():
                 | {a + c + b for a, b in parts for c in "abc"})
 
     terms = sorted({made_up(4, 8) + rng.choice(["", "*"]) for _ in range(60)})
+    edited = {t: one_edit(t.rstrip("*")) for t in terms}
     lexicon = toxicity.Lexicon(terms, strict=frozenset(terms[::5]))
     for word in {made_up(1, 10) for _ in range(3000)}:
         exact = {t for t in terms if word == t or t[-1] == "*" and word.startswith(t[:-1])}
-        near = {t for t in terms if len(t) >= toxicity.MIN_FUZZY and t not in lexicon.strict and t.rstrip("*") in one_edit(word)}
+        near = {t for t in terms if len(t.rstrip("*")) >= toxicity.MIN_FUZZY and t not in lexicon.strict
+                and (edited[t] & {word[:k] for k in range(len(word) + 1)} if t[-1] == "*" else word in edited[t])}
         edits, found = lexicon.match(word)
         assert edits == (0 if exact else 1 if near else 2)
         assert found <= exact if exact else found == near
@@ -146,3 +148,16 @@ def test_toxicity_is_learned_from_labels(spark):
     scores = {r["doc_id"]: r["score"] for r in toxicity.with_hits(df, lexicon, "doc_id").collect()}
     assert all((scores[i] >= toxicity.THRESHOLD) == bool(t) for i, _, t in rows)
     assert toxicity.learn(df.where("toxic = 0")).hits("grumblefoot") == 0
+
+
+def test_misspelled_words_are_found_with_a_learned_lexicon(spark):
+    # made-up labelled texts
+    rng = random.Random(8)
+    words = [f"{a}{b}{c}" for a in ("ba", "ko", "ti") for b in ("ra", "mu", "se") for c in ("lo", "ni", "pe", "du")]
+    insults = ["idiot", "clown", "worthless", "disgusting", "stupid"]
+    rows = [(i, " ".join(rng.choices(words, k=30) + ([insults[i // 4 % 5]] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(600)]
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    for word in ("wortless", "disgustng", "disgustingly", "wortlessness", "idot", "clwn"):
+        assert lexicon.hits(f"balo {word} komudu") == 1, word
+    assert lexicon.hits("balo worthless/stupid komudu") == 2
+    assert lexicon.hits("balo komudu 1 tise-lo") == 0
