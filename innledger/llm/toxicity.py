@@ -41,6 +41,8 @@ QUOTED, AIMED = 0.25, 1.5
 
 NO_MATCH = (2, frozenset())
 WORD = re.compile(r"[^\W\d_]+")
+#: Two words with one digit or symbol between them, which may stand for a letter; an apostrophe does not.
+JOINED = re.compile(r"(?<![^\W\d_])(?=([^\W\d_]+[^\s'’](?<![^\W\d_])[^\W\d_]+))")
 REPORTING = re.compile(r"\b(said|says|called|calls|wrote|quoted?|sagte?|nannte|schrieb|dit|appel[ée]+|dijo|llam[óo])\b")
 AIMED_AT = re.compile(r"\b(you|your|you're|du|dich|dein|ihr|tu|te|toi|vous|usted|eres)\b")
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
@@ -100,16 +102,27 @@ class Lexicon:
     def hits(self, text: str | None) -> float:
         """Terms in the text, misspelled ones too, each weighed by its surroundings."""
         lower = (text or "").lower()
-        found = {w for w in set(WORD.findall(lower)) if self.match(w)[0] < 2}
+        found = {w for w in words_of(lower) if self.match(w)[0] < 2}
         if not found:
             return 0.0
-        return sum(context_weight(lower[max(0, m.start() - WINDOW):m.start()], lower[m.end():m.end() + WINDOW])
-                   for m in WORD.finditer(lower) if m[0] in found)
+        places = [m.span() for m in WORD.finditer(lower) if m[0] in found]
+        taken = {at for at, _ in places} | {to for _, to in places}
+        for m in JOINED.finditer(lower):
+            at, to = m.span(1)
+            if m[1] in found and at not in taken and to not in taken:  # neither of the two words is a hit by itself
+                places.append((at, to))
+                taken |= {at, to}
+        return sum(context_weight(lower[max(0, at - WINDOW):at], lower[to:to + WINDOW]) for at, to in places)
 
     def score(self, hits: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + self.weights[1] * np.log1p(hits), -30, 30)))
 
 
+def words_of(lower: str) -> set[str]:
+    """The words of a text, and those that a digit or symbol in place of a letter splits."""
+    return set(WORD.findall(lower)).union(JOINED.findall(lower))
+
+
 def _insert(trie: dict, letters: str, stem: bool, term: str) -> None:
     for c in letters:
         trie = trie.setdefault(c, {})
@@ -178,7 +191,7 @@ def learn(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Lexicon:
 
     def resembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = {w for t in batch.column("text") for w in WORD.findall((t.as_py() or "").lower())}
+            words = {w for t in batch.column("text") for w in words_of((t.as_py() or "").lower())}
             found = {term for edits, terms in map(lexicon.match, words) if edits == 1 for term in terms}
             yield pa.record_batch({"term": pa.array(sorted(found), pa.string())})
 

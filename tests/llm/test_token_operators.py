@@ -157,7 +157,7 @@ def test_misspelled_words_are_found_with_a_learned_lexicon(spark):
     insults = ["idiot", "clown", "worthless", "disgusting", "stupid"]
     rows = [(i, " ".join(rng.choices(words, k=30) + ([insults[i // 4 % 5]] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(600)]
     lexicon = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    for word in ("wortless", "disgustng", "disgustingly", "wortlessness", "idot", "clwn"):
+    for word in ("wortless", "disgustng", "disgustingly", "wortlessness", "idot", "clwn", "w0rthless", "stup1d", "st*pid", "cl0wn"):
         assert lexicon.hits(f"balo {word} komudu") == 1, word
     assert lexicon.hits("balo worthless/stupid komudu") == 2
     assert lexicon.hits("balo komudu 1 tise-lo") == 0
