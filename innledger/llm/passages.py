@@ -92,12 +92,14 @@ def chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id, start, length, words, first_doc_id, is_first`` of each passage that other documents hold too.
-
-    Places count bytes of the text in UTF-8.  ``first_doc_id`` is the smallest
-    id among the documents that share the passage's chunks, and ``is_first``
-    tells that the passage stands in that document, where deduplication would
-    leave it.  Passages repeated within one document only are not reported.
+    """``doc_id, start, length, words, first_doc_id, is_first`` of the parts of each passage that other documents hold too.
+
+    Places count bytes of the text in UTF-8.  A passage has ``min_words`` words
+    or more, and is one part unless other documents share only some of it: a
+    part ends where ``first_doc_id`` changes, the smallest id among the
+    documents that hold its chunks.  ``is_first`` tells that the part stands in
+    that document; removing all others leaves every text in one document at
+    least.  Passages repeated within one document only are not reported.
     Null and empty texts have no chunks; rows that repeat a ``doc_id`` are one
     document; rows without an id are left out.
     """
@@ -106,11 +108,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
               .where("first_doc_id < _last").drop("_last"))
     found = cut.join(shared, "digest").drop("digest").dropDuplicates(["doc_id", "number", "start"])
     # neighbours in the text keep the same distance between their number and their rank
-    ranked = found.withColumn("_run", F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number", "start")))
-    runs = ranked.groupBy("doc_id", "_run").agg(
-        F.min("start").alias("start"), F.sum("length").alias("length"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
-    return (runs.where(F.col("words") >= min_words).drop("_run")
-            .withColumn("is_first", F.col("doc_id") == F.col("first_doc_id")))
+    order = Window.partitionBy("doc_id").orderBy("number", "start")
+    ranked = found.withColumns({"_run": F.col("number") - F.row_number().over(order),
+                                "_new": F.when(F.col("first_doc_id") != F.lag("first_doc_id").over(order), 1).otherwise(0)})
+    ranked = ranked.withColumn("_part", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = ranked.groupBy("doc_id", "_run", "_part", "first_doc_id").agg(
+        F.min("start").alias("start"), F.sum("length").alias("length"), F.sum("words").alias("words"))
+    parts = parts.withColumn("_words", F.sum("words").over(Window.partitionBy("doc_id", "_run")))
+    return (parts.where(F.col("_words") >= min_words)
+            .select("doc_id", "start", "length", "words", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("is_first")))
 
 
 def find_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -107,6 +107,22 @@ def test_shared_passages_are_found_and_others_left(spark):
     assert got == {i: i - i % 3 for i in range(60) if i % 3 < 2}
 
 
+def test_copies_that_share_a_line_with_another_document_stay_once(spark):
+    rng = random.Random(5)
+    line, before, after, other = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n)) for n in (30, 80, 80, 40))
+    copy = f"{before} {line} {after}"
+    df = spark.createDataFrame([(1, f"{other} {line}"), (2, copy), (3, copy)], "doc_id long, text string")
+    left = {i: bytearray(t.encode()) for i, t in df.collect()}
+    parts = passages.repeated_passages(df).collect()
+    assert [r["first_doc_id"] for r in sorted(parts, key=lambda r: r["start"]) if r["doc_id"] == 3] == [2, 1, 2]
+    for r in parts:
+        if not r["is_first"]:
+            left[r["doc_id"]][r["start"]:r["start"] + r["length"]] = b"\0" * r["length"]
+    texts = {i: t.replace(b"\0", b"").decode() for i, t in left.items()}
+    assert texts[1] == f"{other} {line}" and texts[3] == ""
+    assert texts[2].startswith(before) and texts[2].endswith(after) and len(texts[2]) < len(copy) - 100
+
+
 def test_misspelled_terms_and_quotation():
     # made-up lexicon: a word, a stem
     lexicon = toxicity.Lexicon(["worthless", "moron*"])
