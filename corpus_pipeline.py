@@ -8,6 +8,7 @@ the last return the columns they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innledger.llm import exact_dedup, mixing, packing, quality, simhash
 from innledger.llm.common import stored
@@ -36,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cuts the documents' token ids into sequences of equal length."""
-    return packing.piece_checksums(packing.packed(docs))
+    return packing.packed(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -49,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The packed pieces of the ``documents`` table."""
+    """The packed pieces of the ``documents`` table, with their token ids."""
     docs = read_source(spark, source_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, source_dir), "pipeline-" + name.replace(" ", "-"))

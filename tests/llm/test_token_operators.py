@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from innledger.llm import packing, passages, simhash, token_files, toxicity
 from innledger.llm.tokens import VOCABULARY, Encoder
 from innledger.storage import scratch_path
@@ -41,6 +42,12 @@ def test_packed_sequences_hold_every_id_once(spark, encoder):
     assert packing.packed(df.limit(0)).count() == 0
 
 
+def test_pipeline_delivers_the_packed_ids(spark, encoder):
+    df = spark.createDataFrame([(1, "some words"), (2, "more of them")], "doc_id long, text string")
+    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in corpus_pipeline.pack(spark, df, "").collect()}
+    assert got == {i: whole(encoder, t, packing.END_ID) for i, t in df.collect()}
+
+
 def test_any_token_of_a_file_is_read_directly():
     ids = np.array([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1, 7] * 50, "<u4")
     file = token_files.TokenFile(token_files.file_bytes(pa.array([None, 5]), np.array([3, 400]), ids))
