@@ -46,6 +46,32 @@ def address_of(url: Column) -> Column:
     return F.when(host_of(url) != "", address)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that begins with ``/``, with its ``.`` and ``..`` segments carried out."""
+    closed = F.when(path.rlike("/[.][.]?$"), F.concat(path, F.lit("/"))).otherwise(path)
+    kept = F.aggregate(F.split(F.substr(closed, F.lit(2)), "/"), F.expr("cast(array() as array<string>)"), lambda out, part: (
+        F.when(part == ".", out).when(part == "..", F.slice(out, F.lit(1), F.greatest(F.size(out) - 1, F.lit(0))))
+        .otherwise(F.concat(out, F.array(part)))))
+    return F.concat(F.lit("/"), F.array_join(kept, "/"))
+
+
+def resolved(page: Column, target: Column) -> Column:
+    """The full address of a link's ``target`` on the page with the address ``page`` (RFC 3986, 5.2).
+
+    Null for targets that name no host by their kind, such as ``mailto:``.
+    """
+    site, path = F.regexp_extract(page, "(?s)^(.*?://[^/?#]*)", 1), path_of(page)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "(?s)^.*/", 0))
+    full = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target).when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, path, target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(page, "^[^#]*", 0), target))
+            .otherwise(F.concat(site, folder, target)))
+    plain = F.concat(F.regexp_extract(full, "(?s)^(.*?://[^/?#]*)", 1), _without_dots(path_of(full)),
+                     F.regexp_extract(full, "(?s)^[^?#]*(.*)$", 1))
+    return F.when(path_of(full).contains("/."), plain).otherwise(full)
+
+
 def deciding_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] = RULES) -> Column:
     """``rule, verdict`` of the longest rule that fits, or null; of equally long ones, an allow."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -70,22 +96,20 @@ def declared_links(pages: DataFrame) -> DataFrame:
     target = (F.when(F.lower("rel").rlike("(^|\\s)canonical(\\s|$)"), F.col("href"))
               .when(F.lower("http-equiv") == "refresh", F.regexp_extract("content", "(?is)url\\s*=\\s*[\"']?([^\"']+)", 1)))
     found = tags.select("url", target.alias("target")).where("target <> ''")
-    site, folder = "(?s)^(.*?://[^/?#]*)", "(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)"
-    base = (F.when(F.col("target").rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), "").when(F.col("target").startswith("//"), "http:")
-            .when(F.col("target").startswith("/"), F.regexp_extract("url", site, 1)).otherwise(F.regexp_extract("url", folder, 1)))
-    return found.select("url", F.concat(base, "target").alias("target"))
+    return found.select("url", resolved(F.col("url"), F.col("target")).alias("target"))
 
 
 def judged_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, redirects: DataFrame | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict, alias_blocked`` for every row of ``pages``.
 
-    ``redirects`` may add ``url, target`` pairs seen by a crawler.  A page
+    ``redirects`` may add ``url, target`` pairs seen by a crawler, relative
+    targets included.  A page
     without a rule is blocked if an alias is, else allowed.  A null url, or one
     without ``://``, has an empty host and path and no aliases.
     """
     links = declared_links(pages)
     if redirects is not None:
-        links = links.unionByName(redirects.select("url", "target"))
+        links = links.unionByName(redirects.select("url", resolved(F.col("url"), F.col("target")).alias("target")))
     edges = links.select(address_of(F.col("url")).alias("a"), address_of(F.col("target")).alias("b"))
     aliases = connected_components(edges, "url-aliases")
     nodes = aliases.select("component", F.regexp_extract("node", "^[^/?]*", 0).alias("host"),

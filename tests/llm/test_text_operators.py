@@ -110,6 +110,20 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
         (7, "", "allow"), (8, "example.org/en/1", "block"), (8, "example.org/en/1", "block")]
 
 
+def test_link_targets_are_resolved_like_browsers_do(spark):
+    page = "http://h.net/a/b/c?q=0#f"
+    cases = [(page, "x", "http://h.net/a/b/x"), (page, "../x", "http://h.net/a/x"), (page, "../../../x/.", "http://h.net/x/"),
+             (page, "./x/../y?z=../w", "http://h.net/a/b/y?z=../w"), (page, "..", "http://h.net/a/"), (page, "?q=1", "http://h.net/a/b/c?q=1"),
+             (page, "#g", "http://h.net/a/b/c?q=0#g"), (page, "/x//y", "http://h.net/x//y"), (page, "//o.net/./x", "http://o.net/x"),
+             (page, "https://o.net/a/../b", "https://o.net/b"), (page, "mailto:a", None), (page, "x?u=http://o.net/", "http://h.net/a/b/x?u=http://o.net/"),
+             ("http://h", "x", "http://h/x"), ("http://h?q", "../x", "http://h/x"), ("http://h", "?q=1", "http://h?q=1")]
+    df = spark.createDataFrame([(u, f'<link rel="canonical" href="{t}">', t, e) for u, t, e in cases], "url string, html string, target string, expected string")
+    for r in df.select("*", url_filter.resolved(F.col("url"), F.col("target")).alias("got")).collect():
+        assert r["got"] == r["expected"], (r["url"], r["target"])
+    found = {(r["url"], r["target"]) for r in url_filter.declared_links(df.select("url", "html")).collect()}
+    assert found == {(u, e) for u, _, e in cases}
+
+
 def test_components_of_a_chain_a_hub_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long"), "test").collect()}
