@@ -45,6 +45,7 @@ WORD = re.compile(r"[^\W\d_]+")
 JOINED = re.compile(r"(?<![^\W\d_])(?=([^\W\d_]+[^\s'’](?<![^\W\d_])[^\W\d_]+))")
 REPORTING = re.compile(r"\b(said|says|called|calls|wrote|quoted?|sagte?|nannte|schrieb|dit|appel[ée]+|dijo|llam[óo])\b")
 AIMED_AT = re.compile(r"\b(you|your|you're|du|dich|dein|ihr|tu|te|toi|vous|usted|eres)\b")
+PUNCTUATION = ".,;:!?()\"'-"
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 
 
@@ -107,7 +108,7 @@ class Lexicon:
             return 0.0
         places = [m.span() for m in WORD.finditer(lower) if m[0] in found]
         taken = {at for at, _ in places} | {to for _, to in places}
-        for m in JOINED.finditer(lower):
+        for m in JOINED.finditer(lower) if not all(map(str.isalpha, found)) else ():
             at, to = m.span(1)
             if m[1] in found and at not in taken and to not in taken:  # neither of the two words is a hit by itself
                 places.append((at, to))
@@ -120,7 +121,13 @@ class Lexicon:
 
 def words_of(lower: str) -> set[str]:
     """The words of a text, and those that a digit or symbol in place of a letter splits."""
-    return set(WORD.findall(lower)).union(JOINED.findall(lower))
+    out = set()
+    for part in {p.strip(PUNCTUATION) for p in set(lower.split())}:
+        if part.isalpha():
+            out.add(part)
+        else:
+            out.update(WORD.findall(part), JOINED.findall(part))
+    return out
 
 
 def _insert(trie: dict, letters: str, stem: bool, term: str) -> None:
