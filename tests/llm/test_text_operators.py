@@ -110,6 +110,16 @@ def test_blocks_reach_aliases_but_not_allowed_pages(spark):
         (7, "", "allow"), (8, "example.org/en/1", "block"), (8, "example.org/en/1", "block")]
 
 
+def test_very_long_tags_are_read(spark):
+    long = "x" * 100_000
+    link = "<link rel=canonical href=https://bad.com/de/1>"
+    html = [f"<link {long}>{link}", f"<meta {long}", f"<link {'a=1 ' * 50_000}rel=canonical href=https://bad.com/de/1>", f"<meta {'a=' + chr(34) * 2 + ' '}" * 30_000,
+            f"<link title='{long}>' rel=canonical href='https://bad.com/de/1'>", f"<!-- {long} {link}", f"<script>{long} {link}", f'<link "{long} {link}']
+    pages = spark.createDataFrame([(i, f"https://ok.net/{i}", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    blocked = {r["page_id"] for r in url_filter.judged_pages(pages).where("verdict = 'block'").collect()}
+    assert blocked == {0, 2, 4, 7}  # a quote left open does not hide the tags after it
+
+
 def test_link_targets_are_resolved_like_browsers_do(spark):
     page = "http://h.net/a/b/c?q=0#f"
     cases = [(page, "x", "http://h.net/a/b/x"), (page, "../x", "http://h.net/a/x"), (page, "../../../x/.", "http://h.net/x/"),
