@@ -22,8 +22,8 @@ from innledger.sources.tables import read_source
 
 #: A chunk ends where the hash is the least within this many bytes on both sides.
 REACH = 20
-#: A chunk that finds no such place (a text that repeats one word, say) is cut here.
-MAX_CHUNK = 256
+#: Where a text repeats less than that many bytes over and over, chunks hold whole repeats of about this many bytes.
+REPEATED = 64
 #: Whole chunks of a passage cover it but for its two ends, of up to 10 words each or so;
 #: so passages of 50 words and more are found by runs of this many covered words.
 MIN_WORDS = 25
@@ -52,15 +52,20 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
         low = np.minimum(low[:-step], low[step:]) if len(low) > step else low[:0]
         width += step
     places = np.arange(REACH, n - REACH)
-    ends = places[(h[places] < low[places - REACH]) & (h[places] <= low[places + 1])] + 1 if len(places) else places
-    ends = np.append(ends, n)
-    sizes = np.diff(ends, prepend=0)
-    if (sizes > MAX_CHUNK).any():
-        cuts = -(-sizes // MAX_CHUNK)
-        starts = np.repeat(ends - sizes, cuts)
-        number = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts) + 1
-        ends = np.minimum(starts + number * MAX_CHUNK, np.repeat(ends, cuts))
-    return ends
+    if not len(places):
+        return np.array([n])
+    here, before = h[places], low[places - REACH]
+    least = (here <= before) & (here <= low[places + 1])
+    ends = places[least & (here < before)]
+    again = places[least & (here == before)]
+    if len(again) > 1:
+        # the text repeats itself here, so the least hash comes once a period: cut at every n-th
+        heads = np.flatnonzero(np.diff(again, prepend=-n) > REACH)
+        run = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(again)))
+        period = again[np.minimum(heads + 1, len(again) - 1)] - again[heads]
+        every = np.where((period > 0) & (period <= REACH), -(-REPEATED // np.maximum(period, 1)), n)
+        ends = np.sort(np.append(ends, again[(np.arange(len(again)) - heads[run]) % every[run] == 0]))
+    return np.append(ends + 1, n)
 
 
 def chunks(docs: DataFrame) -> DataFrame:
