@@ -20,15 +20,17 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 
 
-def packed(docs: DataFrame, length: int = SEQUENCE_LENGTH, end_id: int = END_ID, tokenizer_dir: str | None = None) -> DataFrame:
+def packed(docs: DataFrame, length: int = SEQUENCE_LENGTH, end_id: int = END_ID, tokenizer_dir: str | None = None,
+           special_as_text: bool = False) -> DataFrame:
     """The pieces of all sequences: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``.
 
     ``ids`` holds the piece as little-endian unsigned 32-bit integers, ``start``
     its place in the document and ``offset`` its place in the sequence.  A null
     or empty text is just its end id.  Rows are packed one by one, so repeated
-    rows are packed repeatedly; an empty table gives no pieces.
+    rows are packed repeatedly; an empty table gives no pieces.  For
+    ``special_as_text`` see :func:`innledger.llm.tokens.encoded`.
     """
-    tokens = stored(encoded(docs, end_id, tokenizer_dir), "packing-tokens")
+    tokens = stored(encoded(docs, end_id, tokenizer_dir, special_as_text), "packing-tokens")
     bases = part_bases(tokens)  # a row per partition of the first pass
     at = F.col("base") + F.col("before")
     placed = tokens.join(F.broadcast(bases), "part").select("doc_id", "n_tokens", "ids", at.alias("at"))

@@ -39,22 +39,23 @@ class Encoder:
     the tokenizer; numpy puts the ids of a text together.
     """
 
-    _loaded: dict[str, "Encoder"] = {}
+    _loaded: dict[tuple[str, bool], "Encoder"] = {}
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
         self._forget()
 
     @classmethod
-    def of_task(cls, name: str) -> "Encoder":
+    def of_task(cls, name: str, special_as_text: bool = False) -> "Encoder":
         """The worker's encoder; workers outlive tasks, and so does what they have seen."""
-        if name not in cls._loaded:
-            cls._loaded[name] = cls(SparkFiles.get(name))
-        return cls._loaded[name]
+        key = (name, special_as_text)
+        if key not in cls._loaded:
+            cls._loaded[key] = cls(SparkFiles.get(name), special_as_text)
+        return cls._loaded[key]
 
     def _forget(self) -> None:
         #: Piece to its number; the ids of piece k are ids[bounds[k]:bounds[k + 1]].
@@ -131,19 +132,23 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, most_bytes: in
                 yield batch.slice(a, b - a)
 
 
-def encoded(docs: DataFrame, end_id: int, folder: str | None = None) -> DataFrame:
+def encoded(docs: DataFrame, end_id: int, folder: str | None = None, special_as_text: bool = False) -> DataFrame:
     """``doc_id, part, before, n_tokens, ids``: the ids of each document, closed by ``end_id``.
 
     ``ids`` holds little-endian unsigned 32-bit integers.  ``before`` counts the
     ids ahead of the document in its partition ``part``, so totals of the
     partitions suffice to number all ids.  Store the result before relying on
     these two: another plan may deal the documents out differently.
+
+    A control string such as ``<|endoftext|>`` in a text gets its control id, as
+    the tokenizer has it; ``special_as_text`` spells it out in ordinary ids, so
+    that texts of unknown origin can't end a document early.
     """
     name = share_vocabulary(docs.sparkSession, folder)
     kind = docs.schema["doc_id"].dataType
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder.of_task(name), TaskContext.get().partitionId(), 0
+        encoder, part, before = Encoder.of_task(name, special_as_text), TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, "text"):
             ids, ends = encoder.encode(batch.column("text"), end_id)
             data = pa.Array.from_buffers(pa.large_binary(), len(batch), [None, pa.py_buffer(ends * 4), pa.py_buffer(ids)])

@@ -26,8 +26,6 @@ from innledger.sources.tables import read_source
 
 #: The model is fitted on at most this many labelled documents, chosen by a hash of their ids.
 FIT_DOCUMENTS = 20_000
-#: The lexicon is drawn from at most this many words and stems, the most frequent ones.
-MAX_CANDIDATES = 50_000
 MIN_STEM, MAX_STEM = 4, 8
 #: Share of the documents with a term that have to be toxic.
 MIN_SHARE = 0.7
@@ -190,7 +188,7 @@ def learn(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Lexicon:
     prior, share = toxic / max(toxic + clean, 1), F.col("bad") / (F.col("bad") + F.col("good"))
     surprise = (F.col("bad") * F.log(share / max(prior, 1e-9)) + F.when(F.col("good") > 0, F.col("good") * F.log((1 - share) / max(1 - prior, 1e-9))).otherwise(0))
     chosen = (terms.where((F.length("term") >= MIN_STEM) & (share >= MIN_SHARE)).where(surprise >= math.log(10 * max(terms.count(), 1)))
-              .orderBy(F.desc("bad"), "term").limit(MAX_CANDIDATES).collect())
+              .orderBy(F.desc("bad"), "term").collect())  # no more than the sample has
     lexicon = Lexicon(_words_and_stems({r["term"]: r["bad"] for r in chosen}))
     if not lexicon.terms:
         lexicon.weights = (-30.0, 0.0)

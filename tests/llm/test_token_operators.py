@@ -18,6 +18,13 @@ def encoder():
     return Encoder(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
+@pytest.fixture(scope="module")
+def untouched():
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
 def whole(encoder, text, end_id):
     return encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
 
@@ -30,6 +37,14 @@ def test_pieces_encode_like_whole_texts(encoder):
     assert all(ids[a:b].tolist() == whole(encoder, t, 7) for t, a, b in zip(texts, ends, ends[1:]))
 
 
+@pytest.mark.parametrize("text", ["a<|endoftext|>b <|endoftext|>, c", "<|endoftext|>", "x  <|endoftext|> \n y", "ends <|endoftext|>"])
+def test_control_strings_are_control_ids_unless_wanted_as_text(spark, untouched, text):
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = lambda **options: np.frombuffer(packing.packed(df, **options).first()["ids"], "<u4").tolist()[:-1]
+    assert ids() == untouched.encode(text, add_special_tokens=False).ids and 50256 in ids()
+    assert 50256 not in ids(special_as_text=True) and untouched.decode(ids(special_as_text=True), skip_special_tokens=False) == text
+
+
 def test_packed_sequences_hold_every_id_once(spark, encoder):
     texts = ["word " * n for n in (0, 1, 5, 40, 300)] + [None]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
@@ -114,6 +129,15 @@ def test_shared_passages_are_found_and_others_left(spark):
     assert got == {i: i - i % 3 for i in range(60) if i % 3 < 2}
 
 
+@pytest.mark.parametrize("word", ["spam ", "ab ", "a ", "x\n", "repetition ", "é è "])
+def test_a_passage_of_one_repeated_word_is_found_wherever_it_stands(spark, word):
+    rng = random.Random(word)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(n))
+    df = spark.createDataFrame([(i, f"{prose(rng.randrange(60))} {word * 100}{prose(rng.randrange(60))}") for i in range(50)], "doc_id long, text string")
+    found = passages.repeated_passages(df).groupBy("doc_id").sum("words").collect()
+    assert len(found) == 50 and min(r[1] for r in found) >= 60
+
+
 def test_copies_that_share_a_line_with_another_document_stay_once(spark):
     rng = random.Random(5)
     line, before, after, other = (" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n)) for n in (30, 80, 80, 40))
