@@ -1,29 +1,20 @@
-"""Helpers shared by the corpus operators: scratch tables, running totals, connected components."""
+"""Column helpers of the corpus operators, and the general operators they share with the rest of the library."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from innledger.storage import scratch_path
+from innledger.operators.graph import connected_components
+from innledger.operators.order import running_total
+from innledger.storage import stored
+
+__all__ = ["connected_components", "running_total", "stored", "text_or_empty", "without_spaces", "word_count"]
 
 #: The ASCII white space that separates words: tab, line feed, vertical tab, form feed, return, space.
 SPACES = "\t\n\x0b\x0c\r "
 
 
-def stored(df: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
-    """``df`` written once to the shared scratch folder and read back.
-
-    Cuts the lineage, so a lost executor costs a re-read instead of a
-    recomputation, and pins values that depend on the physical layout.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
@@ -35,67 +26,3 @@ def without_spaces(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space."""
     return F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")).cast("long")
-
-
-def running_total(df: DataFrame, value: str, order_by: Sequence[str], name: str,
-                  within: Sequence[str] = (), before: str = "before") -> DataFrame:
-    """Add ``before``: the sum of ``value`` over the rows ahead of each row.
-
-    Rows are ordered by ``order_by``, separately for each ``within`` group.
-    Two passes: rows are range-partitioned and stored with their partition
-    number; the totals of the partitions give every partition its base, and a
-    window adds up inside one partition only.  So a group that holds most of
-    the rows is spread over many tasks.  ``order_by`` has to order the rows of
-    a group fully (else ties are ordered arbitrarily, but once and for all).
-    """
-    keys = [*within, *order_by]
-    parted = stored(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), name)
-    totals = parted.groupBy(*within, "_part").agg(F.sum(value).alias("_sum"))
-    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select(*[F.col(k).alias(f"_{k}") for k in within], F.col("_part").alias("_at"),
-                          F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base"))
-    same = F.col("_part") == F.col("_at")
-    for k in within:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    inside = (Window.partitionBy(*within, "_part").orderBy(*order_by)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return (parted.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-            .join(bases, same)
-            .withColumn(before, F.col("_base") + F.col("_inside"))
-            .select(*df.columns, before))
-
-
-def connected_components(edges: DataFrame, name: str, max_rounds: int = 60) -> DataFrame:
-    """Rows ``node, component`` for every node of the edges ``a, b``; a component is its smallest node.
-
-    Alternates two steps that each replace a node's links by links to its
-    smallest neighbour, until nothing changes; the number of steps grows with
-    the logarithm of the graph's size.  Only minima are aggregated, never
-    lists of neighbours, so a hub with very many links needs no more memory
-    than any other node.  Self-links and links with a null end count for nothing.
-    """
-    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), name)
-    state = _digest(links)
-    for _ in range(max_rounds):
-        if not state[0]:
-            break
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("_a"), F.least("a", "low").alias("low"))
-        larger = both.where("b > a").join(low, F.col("a") == F.col("_a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
-        larger = stored(larger.distinct(), name)
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = (larger.join(low.withColumnRenamed("a", "_a"), F.col("a") == F.col("_a"))
-                   .where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
-        links = stored(smaller.unionByName(low.withColumnRenamed("low", "b")).distinct(), name)
-        state, last = _digest(links), state
-        if state == last:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
-
-
-def _digest(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())

@@ -91,7 +91,7 @@ def declared_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for each canonical link and each ``refresh`` redirect that a page's HTML declares."""
     marked = pages.where(F.col("html").rlike("(?i)canonical|refresh")).select(
         "url", F.explode(F.regexp_extract_all(F.regexp_replace("html", "(?s)<!--.*?(?:-->|\\z)|(?i:<script\\b.*?(?:</script>|\\z))", ""),
-                                              F.lit("(?is)<(?:link|meta)\\s(?:\"[^\"]*+\"|'[^']*+'|[^>\"']++)*+>"), F.lit(0))).alias("tag"))
+                                              F.lit("(?is)<(?:link|meta)\\s(?:\"[^\"]*+\"|'[^']*+'|[^<>\"']++)*+>"), F.lit(0))).alias("tag"))
     tags = marked.select("url", *[_attribute(F.col("tag"), a).alias(a) for a in ("rel", "http-equiv", "href", "content")])
     target = (F.when(F.lower("rel").rlike("(^|\\s)canonical(\\s|$)"), F.col("href"))
               .when(F.lower("http-equiv") == "refresh", F.regexp_extract("content", "(?is)url\\s*=\\s*[\"']?([^\"']+)", 1)))
