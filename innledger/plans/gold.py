@@ -287,6 +287,29 @@ class Warehouse:
         return fact_accommodation_snapshot(self.stg_housing, self.dim_company, self.dim_accommodation, self.calendar,
                                            latest_load=True)
 
+    @cached_property
+    def fact_company_latest(self) -> DataFrame:
+        return fact_company_quarter(self.stg_tax, self.dim_company, self.calendar, latest_load=True)
+
+    @cached_property
+    def bridge_match_name(self) -> DataFrame:
+        return bridge_accommodation_feature(self.dim_accommodation, self.stg_features, self.dim_feature, match_name=True)
+
+
+def calendar_span(*facts: DataFrame) -> DataFrame:
+    """One row per quarter from the first to the last one that the facts hold, gaps included.
+
+    Keys outside the years 1 to 9999 don't count; without any other there are no rows.
+    """
+    keys = None
+    for fact in facts:
+        keys = fact.select("quarter_sk") if keys is None else keys.unionByName(fact.select("quarter_sk"))
+    number = F.floor(F.col("quarter_sk") / 10) * 4 + F.col("quarter_sk") % 10 - 1
+    ends = keys.where(F.col("quarter_sk").between(11, 99994)).agg(F.min(number).alias("first"), F.max(number).alias("last"))
+    quarters = ends.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("n"))
+    year, quarter = F.floor(F.col("n") / 4).cast("int"), (F.col("n") % 4 + 1).cast("int")
+    return quarters.select((year * 10 + quarter).alias("quarter_sk"), C.quarter_first_day(year, quarter).cast("timestamp_ntz").alias("quarter_start"))
+
 
 # ---- jobs: read the sources, build, write the gold table, return it ----
 
@@ -334,6 +357,11 @@ def fact_accommodation_latest_load_job(spark: SparkSession, source_dir: str) ->
     return Warehouse(spark, source_dir).fact_accommodation_latest
 
 
+def dim_calendar_quarter_span_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return _gold(spark, calendar_span(w.fact_company, w.fact_accommodation), "dim_calendar_quarter_span", root, ["quarter_sk"])
+
+
 def fact_company_quarter_drop_empty_job(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return fact_company_quarter(w.stg_tax_reported, w.dim_company, w.calendar, drop_empty=True)
@@ -574,3 +602,14 @@ FACT_COMPANY_QUARTER_DROP_EMPTY_SQL = _company_fact_variant_sql(rows_filter="rep
 
 FACT_ACCOMMODATION_SNAPSHOT_SQL = _fact_accommodation_sql()
 FACT_ACCOMMODATION_LATEST_LOAD_SQL = _fact_accommodation_sql(latest=True)
+
+DIM_CALENDAR_QUARTER_SPAN_SQL = f"""
+WITH keys AS (
+  SELECT quarter_sk FROM ({FACT_COMPANY_QUARTER_SQL}) UNION ALL SELECT quarter_sk FROM ({FACT_ACCOMMODATION_SNAPSHOT_SQL})
+), ends AS (
+  SELECT min(quarter_sk // 10 * 4 + quarter_sk % 10 - 1) AS a, max(quarter_sk // 10 * 4 + quarter_sk % 10 - 1) AS b
+  FROM keys WHERE quarter_sk BETWEEN 11 AND 99994
+)
+SELECT (n // 4 * 10 + n % 4 + 1)::INTEGER AS quarter_sk, make_timestamp(n // 4, n % 4 * 3 + 1, 1, 0, 0, 0) AS quarter_start
+FROM (SELECT unnest(range(a, b + 1)) AS n FROM ends)
+"""
