@@ -71,17 +71,17 @@ def clamp_non_negative(df: DataFrame, columns: Sequence[str], zero: str = "0") -
     return df.withColumns(updates) if updates else df
 
 
-def dedupe_rows(df: DataFrame, columns: Sequence[str], keep_min: Sequence[str] = ()) -> DataFrame:
+def dedupe_rows(df: DataFrame, columns: Sequence[str], keep_min: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """One row per distinct tuple of ``columns``.
 
     Columns in ``keep_min`` are not compared; the least value among the
-    duplicates is kept, so the result is deterministic.  Runs as a hash
+    duplicates is kept, so the result is deterministic.  ``copies`` names a
+    column that tells how many rows each one stands for.  Runs as a hash
     aggregate with a map-side partial step.
     """
     cols = [F.col(f"`{c}`") for c in columns]
-    if not keep_min:
-        return df.select(*cols).distinct()
-    return df.groupBy(*cols).agg(*[F.min(F.col(f"`{c}`")).alias(c) for c in keep_min])
+    found = [F.min(F.col(f"`{c}`")).alias(c) for c in keep_min] + ([F.count("*").alias(copies)] if copies else [])
+    return df.groupBy(*cols).agg(*found) if found else df.select(*cols).distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from innledger import storage
 from innledger.functions import columns as C
 from innledger.functions.payload import parse_payload
-from innledger.operators.clean import latest_per_key
 from innledger.plans import headers as H
 from innledger.plans import silver
-from innledger.sources.bronze import HOUSING_BRONZE
+from innledger.sources.bronze import HOUSING_BRONZE, BronzeTable
 from innledger.sources.tables import read_source
 
 
@@ -155,16 +154,6 @@ def properties_without_taxpayer(housing: DataFrame, tax: DataFrame) -> DataFrame
     )
 
 
-def compact_latest(bronze: DataFrame, period: str) -> DataFrame:
-    """Newest row per period and record hash (what a replacing merge keeps).
-
-    Rows tied on load time share their payload; the least source URL, then
-    source file, is kept so reruns give the same table.
-    """
-    return latest_per_key(bronze, [period, "record_hash"],
-                          ["ingested_at", F.col("source_url").asc(), F.col("source_file").asc()])
-
-
 def distinct_estimate(c, lg_k: int):
     """Distinct-count estimate from a mergeable HLL sketch with 2^lg_k buckets.
 
@@ -226,12 +215,10 @@ def properties_without_taxpayer_job(spark: SparkSession, source_dir: str) -> Dat
 
 
 def compact_bronze_latest_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Compact the register bronze table into a new table that replaces it."""
-    out = compact_latest(read_source(spark, source_dir, "housing_raw"), "period_date")
-    path = storage.scratch_path(spark, "bronze/housing_raw_compacted", root)
-    storage.spread_by(out.select(*HOUSING_BRONZE.fieldNames()), "period_date", "record_hash").write.mode(
-        "overwrite").partitionBy("period_date").parquet(path)
-    return storage.read_partitioned(spark, path, HOUSING_BRONZE)
+    """The register's bronze table after its compaction in place."""
+    table = BronzeTable(spark, storage.scratch_path(spark, "bronze/housing_raw", root), HOUSING_BRONZE, "period_date")
+    table.compact(read_source(spark, source_dir, "housing_raw"))
+    return table.read()
 
 
 def approx_bronze_duplicate_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:

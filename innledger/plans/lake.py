@@ -9,6 +9,7 @@ mirror appends nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,33 @@ def mirror_tax_to_lake_job(spark: SparkSession, source_dir: str, period: dt.date
     return mirror_quarter(spark, bronze, lake_path, p)
 
 
+def publish_lake_table(spark: SparkSession, bronze: DataFrame, seed: DataFrame, namespace: str, table: str = "tax_bronze",
+                       root: str | None = None) -> DataFrame:
+    """Bring the named lake table up to date with all of bronze tax, and return it read by its name.
+
+    A missing namespace or table is created, the table with ``seed``'s rows; an
+    existing one keeps its own.  A hash that it lacks comes in with all rows of
+    the earliest quarter that has it, as if the quarters were mirrored in
+    order.  Rows without a hash match nothing, so those of bronze stay out and a
+    second run adds no row.
+    """
+    folder = storage.table_path(spark, f"catalog/{namespace}", root)
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{folder}'")
+    name = f"`{namespace}`.`{table}`"
+    conform(seed, LAKE_SCHEMA).write.format("parquet").mode("ignore").saveAsTable(name)
+    fresh = storage.stored(new_rows(bronze.where(F.col("record_hash").isNotNull()), spark.table(name)), "lake-new-rows")
+    first = fresh.groupBy(F.col("record_hash").alias("_hash")).agg(F.min("period_quarter").alias("_first"))
+    batch = fresh.join(first, (F.col("record_hash") == F.col("_hash")) & (F.col("period_quarter") == F.col("_first")))
+    batch.select(*LAKE_SCHEMA.fieldNames()).write.insertInto(name)
+    return spark.table(name)
+
+
+def publish_lake_table_job(spark: SparkSession, source_dir: str, namespace: str | None = None, root: str | None = None) -> DataFrame:
+    """The named lake table over the stored lake and all of bronze tax; by default in a namespace of its own for each run."""
+    return publish_lake_table(spark, read_source(spark, source_dir, "tax_raw"), read_source(spark, source_dir, "tax_lake"),
+                              namespace or f"lake_{uuid.uuid4().hex[:12]}", root=root)
+
+
 # ---- reference SQL (DuckDB, source tables registered as views by name) ----
 
 MIRROR_TAX_TO_LAKE_SQL = """
@@ -69,3 +97,11 @@ FROM tax_raw
 WHERE period_quarter = (SELECT max(period_quarter) FROM tax_raw)
   AND (record_hash IS NULL OR record_hash NOT IN (SELECT record_hash FROM tax_lake WHERE record_hash IS NOT NULL))
 """
+
+PUBLISH_LAKE_TABLE_SQL = """
+SELECT period_quarter, which, source_url, source_file, raw_json, record_hash, ingested_at FROM tax_lake
+UNION ALL
+SELECT period_quarter, which, source_url, source_file, raw_json, record_hash, ingested_at FROM tax_raw r
+WHERE record_hash NOT IN (SELECT record_hash FROM tax_lake WHERE record_hash IS NOT NULL)
+  AND period_quarter = (SELECT min(period_quarter) FROM tax_raw f WHERE f.record_hash = r.record_hash)
+"""

@@ -48,6 +48,10 @@ def housing_cells(extract: DataFrame) -> DataFrame:
     return alias_headers(named, H.REGISTRY_HEADER_ALIASES, H.REGISTRY_HEADER)
 
 
+#: Column of a batch: how many landed lines a row stands for.
+LINES = "lines"
+
+
 def housing_batch(extract: DataFrame, load_time: dt.datetime | None, source_url: str = HOUSING_URL) -> DataFrame:
     """Bronze rows for every month present in ``extract``.
 
@@ -59,14 +63,14 @@ def housing_batch(extract: DataFrame, load_time: dt.datetime | None, source_url:
     heads = [c for c in cells.columns if c not in ("period_date", "source_file")]
     cells = null_tokens(cells, heads, H.MISSING_TOKENS)
     cells = clamp_non_negative(cells, H.CAPACITY_HEADERS)
-    cells = dedupe_rows(cells, ["period_date", *heads], keep_min=["source_file"])
+    cells = dedupe_rows(cells, ["period_date", *heads], keep_min=["source_file"], copies=LINES)
     url = F.replace(F.lit(source_url.replace("{period:%Y-%m}", "\u0000")), F.lit("\u0000"),
                     F.date_format("period_date", "yyyy-MM"))
     when = (F.lit(load_time) if load_time is not None else
             F.make_timestamp_ntz(F.year("period_date"), F.month("period_date"), F.lit(5), F.lit(4), F.lit(0), F.lit(0)))
     values = {"period_date": F.col("period_date"), "source_url": url, "source_file": F.col("source_file"),
               "ingested_at": when.cast("timestamp_ntz")}
-    return envelope(cells, {h: h for h in heads}, HOUSING_BRONZE, values)
+    return envelope(cells, {h: h for h in heads}, HOUSING_BRONZE, values, carry=[LINES])
 
 
 def tax_cells(extract: DataFrame, kind: str) -> DataFrame:
@@ -85,14 +89,14 @@ def tax_batch(extract: DataFrame, kind: str, load_time: dt.datetime | None, sour
     cells = tax_cells(extract, kind)
     heads = list(H.TAX_HEADERS.values())
     cells = null_tokens(cells, heads, H.MISSING_TOKENS)
-    cells = dedupe_rows(cells, ["period_quarter", *heads])
+    cells = dedupe_rows(cells, ["period_quarter", *heads], copies=LINES)
     url = source_url or TAX_URL.format(which=kind)
     when = (F.lit(load_time) if load_time is not None else
             F.make_timestamp_ntz(F.year("period_quarter"), F.month("period_quarter"), F.lit(5), F.lit(4), F.lit(0),
                                  F.lit(0)))
     values = {"period_quarter": F.col("period_quarter"), "which": F.lit(kind), "source_url": F.lit(url),
               "source_file": F.lit(source_file), "ingested_at": when.cast("timestamp_ntz")}
-    return envelope(cells, {h: h for h in heads}, TAX_BRONZE, values)
+    return envelope(cells, {h: h for h in heads}, TAX_BRONZE, values, carry=[LINES])
 
 
 # ---- gates ----
@@ -147,8 +151,8 @@ def load_housing_month(spark: SparkSession, extract: DataFrame, bronze_path: str
     batch = housing_batch(extract.where(F.col("period_date") == F.lit(period)),
                           load_time or default_load_time(period), source_url)
     staged = storage.write_and_read(batch, storage.scratch_path(spark, "staging/housing"))
-    loaded = staged.count()
     table.replace_period(staged, period)
+    loaded = table.report_load(staged, LINES).get(period, 0)
     enforce(gate(table.read(), "period_date", period, loaded))
     return table.scan_period(period)
 
@@ -162,8 +166,8 @@ def load_tax_quarter(spark: SparkSession, extract: DataFrame, bronze_path: str,
     batch = tax_batch(extract.where(F.col("period_quarter") == F.lit(period)), kind,
                       load_time or default_load_time(period), source_url, source_file)
     staged = storage.write_and_read(batch, storage.scratch_path(spark, "staging/tax"))
-    loaded = staged.count()
     table.replace_period(staged, period)
+    loaded = table.report_load(staged, LINES).get(period, 0)
     enforce(gate(table.read(), "period_quarter", period, loaded))
     return table.scan_period(period)
 
@@ -175,6 +179,7 @@ def _backfill(spark: SparkSession, table: BronzeTable, batch: DataFrame, start:
     staged = storage.write_and_read(batch, storage.scratch_path(spark, f"staging/{table.period}"))
     loaded = staged.groupBy(table.period).agg(F.count(F.lit(1)).alias("loaded"))
     table.replace_periods(staged)
+    table.report_load(staged, LINES)
     enforce(gate_periods(table.read(), table.period, loaded))
     return table.read()
 
@@ -251,6 +256,16 @@ def backfill_tax_history_job(spark: SparkSession, source_dir: str, load_time: dt
                         start=read_source(spark, source_dir, "tax_raw"), load_time=load_time)
 
 
+def dropped_duplicates_report_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load every landed month and quarter, and return what the loads report: lines read, dropped as repeats and loaded."""
+    housing = BronzeTable(spark, storage.scratch_path(spark, "bronze/housing_raw", root), HOUSING_BRONZE, "period_date")
+    tax = BronzeTable(spark, storage.scratch_path(spark, "bronze/tax_raw", root), TAX_BRONZE, "period_quarter")
+    backfill_housing(spark, read_source(spark, source_dir, "housing_extract"), housing.path)
+    backfill_tax(spark, read_source(spark, source_dir, "tax_extract"), tax.path)
+    return (housing.load_reports().select(F.lit("housing").alias("feed"), "*")
+            .unionByName(tax.load_reports().select(F.lit("tax").alias("feed"), "*")))
+
+
 # ---- loads from landed files ----
 
 HOUSING_COLUMN_OF_HEADER = {h: c for c, h in H.HOUSING_HEADERS.items()}
@@ -415,3 +430,13 @@ BACKFILL_TAX_HISTORY_SQL = (
     "SELECT period_quarter, which, source_url, source_file, raw_json, record_hash, ingested_at FROM tax_raw "
     "WHERE period_quarter NOT IN (SELECT period_quarter FROM tax_extract)\nUNION ALL\nSELECT * FROM ("
     + _tax_load_sql("true") + ")")
+DROPPED_DUPLICATES_REPORT_SQL = f"""
+SELECT feed, period, lines_read, lines_read - rows_loaded AS lines_dropped, rows_loaded
+FROM (
+  SELECT 'housing' AS feed, period_date AS period, count(*) AS lines_read FROM housing_extract GROUP BY ALL
+  UNION ALL SELECT 'tax', period_quarter, count(*) FROM tax_extract GROUP BY ALL
+) JOIN (
+  SELECT 'housing' AS feed, period_date AS period, count(*) AS rows_loaded FROM ({_housing_load_sql("true")}) GROUP BY ALL
+  UNION ALL SELECT 'tax', period_quarter, count(*) FROM ({_tax_load_sql("true")}) GROUP BY ALL
+) USING (feed, period)
+"""

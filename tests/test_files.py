@@ -17,7 +17,7 @@ def _workbook(path):
     sheet1 = (f'<worksheet xmlns="{MAIN}"><sheetData>'
               '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>Voodikohad</t></is></c></row>'
               '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="B2"><v>12</v></c></row>'
-              '<row r="3"><c r="B3" t="inlineStr"><is><t>3</t></is></c></row>'
+              '<row><c/><c t="inlineStr"><is><t>3</t></is></c></row>'
               '</sheetData></worksheet>')
     sheet2 = f'<worksheet xmlns="{MAIN}"><sheetData><row r="1"><c r="A1" t="inlineStr"><is><t>notes</t></is></c></row></sheetData></worksheet>'
     shared = f'<sst xmlns="{MAIN}"><si><t>Turismiobjekti nimi</t></si><si><t>Villa Õ</t></si></sst>'
@@ -42,6 +42,20 @@ def test_workbooks_first_sheet_rows(spark):
                     ("register.xlsx", 3, {"Turismiobjekti nimi": None, "Voodikohad": "3"})]
 
 
+def test_csv_headers_and_cells_may_run_over_lines(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    heads = [f'h{i}\n"{i}"' for i in range(90)]
+    quoted = lambda cells: ",".join('"' + c.replace('"', '""') + '"' for c in cells)
+    with open(os.path.join(folder, "wide.csv"), "w") as fh:
+        fh.write("\n" + quoted(heads) + "\n" + (quoted([f"a\n{i}," for i in range(90)]) + "\n") * 2)
+    with open(os.path.join(folder, "commas.csv"), "w") as fh:
+        fh.write('"h1\n""1""",other,\n' + "," * 2 + "\n" + quoted(["," * 3000, "x", ""]) + "\n")
+    rows = files.read_csv_folder(spark, folder, {h: f"c{i}" for i, h in enumerate(heads)}).collect()
+    wide = [r for r in rows if r["source_file"] == "wide.csv"]
+    assert len(wide) == 2 and [wide[0][f"c{i}"] for i in range(90)] == [f"a\n{i}," for i in range(90)]
+    assert [(r["c1"], r["c2"]) for r in rows if r["source_file"] == "commas.csv"] == [(None, None), ("," * 3000, None)]
+
+
 def test_tax_files_found_through_page_links(spark):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # made-up publisher page and tax files

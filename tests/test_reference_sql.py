@@ -87,6 +87,8 @@ CASES = {
     "replay_accommodation_history": (snapshots.REPLAY_ACCOMMODATION_HISTORY_SQL,
                                      snapshots.replay_accommodation_history_job),
     "replay_company_history": (snapshots.REPLAY_COMPANY_HISTORY_SQL, snapshots.replay_company_history_job),
+    "dropped_duplicates_report": (loads.DROPPED_DUPLICATES_REPORT_SQL, loads.dropped_duplicates_report_job),
+    "publish_lake_table": (lake.PUBLISH_LAKE_TABLE_SQL, lake.publish_lake_table_job),
     "compact_bronze_latest": (audits.COMPACT_BRONZE_LATEST_SQL, audits.compact_bronze_latest_job),
     "company_change_log": (snapshots.COMPANY_CHANGE_LOG_SQL,
                            lambda s, d: snapshots.company_change_log(read_source(s, d, "company_history"))),
