@@ -109,8 +109,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     document; rows without an id are left out.
     """
     cut = stored(chunks(docs.where("doc_id is not null")), "passage-chunks")
-    shared = (cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
-              .where("first_doc_id < _last").drop("_last"))
+    # stored, so that the join has an exchange on both sides and the rows of a very common chunk can be dealt to many tasks
+    shared = stored(cut.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"))
+                    .where("first_doc_id < _last").drop("_last"), "passage-shared")
     found = cut.join(shared, "digest").drop("digest").dropDuplicates(["doc_id", "number", "start"])
     # neighbours in the text keep the same distance between their number and their rank
     order = Window.partitionBy("doc_id").orderBy("number", "start")
