@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ MIN_SHARE = 0.7
 #: Terms of fewer letters have too many innocent neighbours to be matched with an edit.
 MIN_FUZZY = 5
 THRESHOLD = 0.3
+#: A term held by this many toxic texts or fewer says nothing next to better-backed ones.
+CHANCE = 4
 #: Bias and weight of hits before any label is seen.
 PRIOR = (-3.0, 5.0)
 WINDOW = 60  # characters looked at on either side of a hit
@@ -54,6 +56,7 @@ class Lexicon:
     terms: list[str]
     weights: tuple[float, float] = PRIOR  # bias, hits
     strict: frozenset[str] = frozenset()  # terms that clean words resemble: matched exactly only
+    strengths: dict[str, float] = field(default_factory=dict)  # how much a hit of a term counts, 1 if it isn't listed
 
     def __post_init__(self) -> None:
         # half of a term to the trie of its other halves; the second halves are read from the end of a word
@@ -99,19 +102,19 @@ class Lexicon:
         return (1, near) if near else NO_MATCH
 
     def hits(self, text: str | None) -> float:
-        """Terms in the text, misspelled ones too, each weighed by its surroundings."""
+        """Terms in the text, misspelled ones too, each weighed by its own strength and its surroundings."""
         lower = (text or "").lower()
-        found = {w for w in words_of(lower) if self.match(w)[0] < 2}
+        found = {w: max(self.strengths.get(t, 1.0) for t in self.match(w)[1]) for w in words_of(lower) if self.match(w)[0] < 2}
         if not found:
             return 0.0
-        places = [m.span() for m in WORD.finditer(lower) if m[0] in found]
-        taken = {at for at, _ in places} | {to for _, to in places}
+        places = [(*m.span(), found[m[0]]) for m in WORD.finditer(lower) if m[0] in found]
+        taken = {at for at, _, _ in places} | {to for _, to, _ in places}
         for m in JOINED.finditer(lower) if not all(map(str.isalpha, found)) else ():
             at, to = m.span(1)
             if m[1] in found and at not in taken and to not in taken:  # neither of the two words is a hit by itself
-                places.append((at, to))
+                places.append((at, to, found[m[1]]))
                 taken |= {at, to}
-        return sum(context_weight(lower[max(0, at - WINDOW):at], lower[to:to + WINDOW]) for at, to in places)
+        return sum(s * context_weight(lower[max(0, at - WINDOW):at], lower[to:to + WINDOW]) for at, to, s in places)
 
     def score(self, hits: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + self.weights[1] * np.log1p(hits), -30, 30)))
@@ -189,7 +192,9 @@ def learn(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Lexicon:
     surprise = (F.col("bad") * F.log(share / max(prior, 1e-9)) + F.when(F.col("good") > 0, F.col("good") * F.log((1 - share) / max(1 - prior, 1e-9))).otherwise(0))
     chosen = (terms.where((F.length("term") >= MIN_STEM) & (share >= MIN_SHARE)).where(surprise >= math.log(10 * max(terms.count(), 1)))
               .orderBy(F.desc("bad"), "term").collect())  # no more than the sample has
-    lexicon = Lexicon(_words_and_stems({r["term"]: r["bad"] for r in chosen}))
+    counts = {r["term"]: r["bad"] for r in chosen}
+    lexicon = Lexicon(_words_and_stems(counts))
+    strengths = _strengths(lexicon.terms, counts)
     if not lexicon.terms:
         lexicon.weights = (-30.0, 0.0)
         return lexicon
@@ -201,7 +206,7 @@ def learn(labelled: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> Lexicon:
             yield pa.record_batch({"term": pa.array(sorted(found), pa.string())})
 
     clean_texts = sample.where("toxic = 0").select("text")
-    lexicon = Lexicon(lexicon.terms, strict=frozenset(r["term"] for r in clean_texts.mapInArrow(resembled, "term string").distinct().collect()))
+    lexicon = Lexicon(lexicon.terms, strengths=strengths, strict=frozenset(r["term"] for r in clean_texts.mapInArrow(resembled, "term string").distinct().collect()))
     rows = with_hits(sample, lexicon, "toxic").select("toxic", "hits").collect()  # as many as the sample has
     lexicon.weights = _fit(np.array([tuple(r) for r in rows], float))
     return lexicon
@@ -228,6 +233,19 @@ def _words_and_stems(counts: dict[str, int]) -> list[str]:
     return sorted(out)
 
 
+def _strengths(terms: list[str], counts: dict[str, int]) -> dict[str, float]:
+    """How well each term is backed by the toxic texts that hold it, as a part of the best-backed term's strength.
+
+    A word that few texts hold may have met only toxic ones by chance, so its hit counts less.
+    """
+    backed = {}
+    for t in terms:
+        held = counts.get(t.rstrip("*") + ("" if t.endswith("*") else "$")) or counts[t.rstrip("*") + "$"]
+        backed[t] = max(math.log(held / CHANCE), 0.0)
+    most = max(backed.values(), default=0.0)
+    return {t: b / most for t, b in backed.items()} if most else {}
+
+
 def _fit(rows: np.ndarray, rounds: int = 50) -> tuple[float, float]:
     """Logistic regression by Newton's method, drawn slightly towards ``PRIOR``."""
     prior, ridge = np.array(PRIOR), 0.05 * np.eye(2)
