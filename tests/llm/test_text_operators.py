@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from innledger.llm import chat, exact_dedup, mixing, quality, url_filter
 from innledger.llm.common import connected_components, running_total
+from innledger.storage import scratch_path
 
 # made-up texts: nulls, blanks, repeats, symbols, long ones
 TEXTS = [None, "", " \n\t", "a", "a b", "a  b\n", "ab", "x y z x y z x y z", "Ä é\nÄ é\n\nq", "#tag *$% <b> |", "w " * 5000,
@@ -78,6 +79,17 @@ def test_exact_groups_match_plain_python(docs, digest):
     assert sorted(got, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda c: F.unhex(F.substring(F.sha2(F.lit("same"), 256), 1, 2))],
+                         ids=["sha256", "digest that always clashes"])
+def test_a_later_run_compares_texts_with_earlier_documents(spark, digest):
+    state, runs = scratch_path(spark, "test/dedup-state"), []
+    for rows in ([(1, "a  b"), (2, "ab")], [(3, "a b"), (4, "other"), (5, "other")]):
+        path = scratch_path(spark, "test/dedup-docs")
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(path)
+        runs.append({r["doc_id"]: r["keep_id"] for r in exact_dedup.exact_groups(spark.read.parquet(path), digest, state).collect()})
+    assert runs == [{1: 1, 2: 1}, {3: 1, 4: 4, 5: 4}]
+
+
 def test_one_document_of_each_text_stays(docs):
     left = exact_dedup.without_copies(docs)
     assert left.columns == docs.columns
