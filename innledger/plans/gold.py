@@ -80,7 +80,7 @@ def dim_geography(housing: DataFrame) -> DataFrame:
 def dim_calendar_quarter(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """One row per quarter between two dates (144 quarters by default)."""
     spine = date_spine(spark, start, end, 3, "quarter_start")
-    return spine.select(C.quarter_key("quarter_start").alias("quarter_sk"), "quarter_start")
+    return spine.select(C.quarter_key("quarter_start").alias("quarter_sk"), F.col("quarter_start").cast("timestamp_ntz").alias("quarter_start"))
 
 
 def bridge_accommodation_feature(dim_acc: DataFrame, features: DataFrame, dim_feat: DataFrame,

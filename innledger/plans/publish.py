@@ -5,10 +5,11 @@
 * the full audience reads pass-through views of the history-tracked
   dimensions and the facts;
 * every audience gets a namespace of its own holding the gold tables it may
-  read.  Tables that are the same for several audiences are views over one
-  copy of gold; only the masked company table is stored separately, so
-  publishing does not duplicate the warehouse.  Access control itself stays
-  with the platform.
+  read, each stored in the audience's own location, so that the platform can
+  control access by folder.
+
+Every run writes new versions and then points the views at them, so a query
+that reads a view meanwhile is not disturbed.
 """
 
 from __future__ import annotations
@@ -57,11 +58,11 @@ def _gold_table(w: Warehouse, name: str) -> DataFrame:
     }[name]()
 
 
-def _namespace(spark: SparkSession, name: str, location: str) -> None:
+def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
 
 
-def _view(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+def point_view(spark: SparkSession, namespace: str, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT * FROM parquet.`{path}`")
 
 
@@ -96,30 +97,32 @@ def leak_check(published: DataFrame, dim_company: DataFrame) -> DataFrame:
 
 
 def publish_masked_company(spark: SparkSession, dim_company: DataFrame, root: str | None = None) -> DataFrame:
-    """Rebuild the masked company table, then point its view at it; stop before that when an e-mail leaks.
+    """Rebuild the masked company table, then point its view at it.
 
-    Each run writes a new version, so the view and earlier results stay as they were until the check has passed.
+    A copy that shows an e-mail address is rejected: it never becomes the
+    table's latest version, and the view stays as it was.
     """
+    def check(published: DataFrame) -> None:
+        leaks = {r["column_name"]: r["leaked"] for r in leak_check(published, dim_company).collect()}
+        if leaks["email"]:
+            raise CheckFailed(f"{leaks['email']} e-mail values published unmasked")
+
     versions = storage.VersionedTable(spark, storage.table_path(spark, "published/limited/dim_company", root))
-    published = versions.write(mask_company(dim_company), sort_by=["company_sk"])
-    path = versions.latest()
-    leaks = {r["column_name"]: r["leaked"] for r in leak_check(published, dim_company).collect()}
-    if leaks.get("email", 0):
-        raise CheckFailed(f"{leaks['email']} e-mail values published unmasked")
-    _namespace(spark, "limited", storage.table_path(spark, "published/limited", root))
-    _view(spark, "limited", "dim_company_limited", path)
-    return published
-
-
-def _write_gold(spark: SparkSession, w: Warehouse, names, root: str | None) -> dict[str, str]:
-    """Write the named gold tables; independent tables are written as concurrent jobs."""
-    paths = {name: storage.table_path(spark, f"published/gold/{name}", root) for name in names}
+    path = versions.write_version(mask_company(dim_company), check, sort_by=["company_sk"])
+    create_namespace(spark, "limited", storage.table_path(spark, "published/limited", root))
+    point_view(spark, "limited", "dim_company_limited", path)
+    return spark.read.parquet(path)
+
+
+def write_gold(spark: SparkSession, w: Warehouse, names, root: str | None) -> dict[str, str]:
+    """Write a new version of the named gold tables, several at a time; where each one lies."""
     frames = {name: _gold_table(w, name) for name in names}
+
+    def write(name: str) -> str:
+        return storage.VersionedTable(spark, storage.table_path(spark, f"published/gold/{name}", root)).write_version(frames[name])
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        done = [pool.submit(storage.write_table, frames[n], paths[n]) for n in names]
-        for job in done:
-            job.result()
-    return paths
+        return dict(zip(names, pool.map(write, names)))
 
 
 def _counts(spark: SparkSession, tables: list[tuple[dict, DataFrame]]) -> DataFrame:
@@ -134,30 +137,29 @@ def _counts(spark: SparkSession, tables: list[tuple[dict, DataFrame]]) -> DataFr
 
 def publish_full_views(spark: SparkSession, w: Warehouse, root: str | None = None) -> DataFrame:
     """Pass-through views of both SCD2 dimensions and both facts; their row counts."""
-    paths = _write_gold(spark, w, FULL_VIEWS, root)
-    _namespace(spark, "published", storage.table_path(spark, "published/catalog", root))
+    paths = write_gold(spark, w, FULL_VIEWS, root)
+    create_namespace(spark, "published", storage.table_path(spark, "published/catalog", root))
     for name, path in paths.items():
-        _view(spark, "published", name, path)
+        point_view(spark, "published", name, path)
     return _counts(spark, [({"view_name": n}, spark.table(f"`published`.`{n}`")) for n in FULL_VIEWS])
 
 
 def publish_for_audience(spark: SparkSession, w: Warehouse, root: str | None = None) -> DataFrame:
     """Write the gold tables an audience may read to its own location, with views in its namespace; their row counts."""
-    paths = _write_gold(spark, w, GOLD_TABLES, root)
+    paths = write_gold(spark, w, GOLD_TABLES, root)
     masked = publish_masked_company(spark, spark.read.parquet(paths["dim_company"]), root)
     wanted = [(a, t, (a, t) in MASKED) for a, tables in AUDIENCES.items() for t in tables]
 
     def deliver(audience: str, table: str, is_masked: bool) -> str:
         versions = storage.VersionedTable(spark, storage.table_path(spark, f"published/audience_{audience}/{table}", root))
-        versions.write(masked if is_masked else spark.read.parquet(paths[table]))
-        return versions.latest()
+        return versions.write_version(masked if is_masked else spark.read.parquet(paths[table]))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         delivered = list(pool.map(lambda x: deliver(*x), wanted))
     for audience in AUDIENCES:
-        _namespace(spark, f"audience_{audience}", storage.table_path(spark, f"published/audience_{audience}", root))
+        create_namespace(spark, f"audience_{audience}", storage.table_path(spark, f"published/audience_{audience}", root))
     for (audience, table, _), path in zip(wanted, delivered):
-        _view(spark, f"audience_{audience}", table, path)
+        point_view(spark, f"audience_{audience}", table, path)
     return _counts(spark, [({"audience": a, "table_name": t, "masked": m}, spark.read.parquet(path))
                            for (a, t, m), path in zip(wanted, delivered)])
 
@@ -242,21 +244,22 @@ ORDER BY company_id, effective_from, email NULLS FIRST, phone NULLS FIRST, addre
 LIMIT 5
 """
 
-_GOLD_SQL = {
+GOLD_TABLES_SQL = {
     "dim_company": DIM_COMPANY_SQL,
     "dim_accommodation": DIM_ACCOMMODATION_SQL,
     "dim_feature": DIM_FEATURE_SQL,
     "dim_geography": DIM_GEOGRAPHY_SQL,
-    "dim_calendar_quarter": "SELECT y * 10 + q AS quarter_sk FROM range(2000, 2036) a(y), range(1, 5) b(q)",
+    "dim_calendar_quarter": ("SELECT (y * 10 + q)::INTEGER AS quarter_sk, make_timestamp(y, q * 3 - 2, 1, 0, 0, 0) AS quarter_start "
+                             "FROM range(2000, 2036) a(y), range(1, 5) b(q)"),
     "bridge_accommodation_feature": BRIDGE_ACCOMMODATION_FEATURE_SQL,
     "fact_company_quarter": FACT_COMPANY_QUARTER_SQL,
     "fact_accommodation_snapshot": FACT_ACCOMMODATION_SNAPSHOT_SQL,
 }
 
 PUBLISH_FULL_VIEWS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS view_name, count(*)::BIGINT AS row_count FROM ({_GOLD_SQL[name]})" for name in FULL_VIEWS)
+    f"SELECT '{name}' AS view_name, count(*)::BIGINT AS row_count FROM ({GOLD_TABLES_SQL[name]})" for name in FULL_VIEWS)
 
 PUBLISH_FOR_AUDIENCE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{audience}' AS audience, '{name}' AS table_name, {str((audience, name) in MASKED).lower()} AS masked, "
-    f"count(*)::BIGINT AS row_count FROM ({_GOLD_SQL[name]})"
+    f"count(*)::BIGINT AS row_count FROM ({GOLD_TABLES_SQL[name]})"
     for audience, tables in AUDIENCES.items() for name in tables)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +87,9 @@ def write_table(
     sort_by: Sequence[str] = (),
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
+    finished: bool = True,
 ) -> None:
-    """Write ``df`` as a Parquet table.
+    """Write ``df`` as a Parquet table; without the ``_SUCCESS`` marker unless ``finished``.
 
     ``sort_by`` range-partitions and sorts the rows by the keys, so each file
     covers a narrow key range and Parquet min/max statistics let later scans
@@ -97,7 +98,7 @@ def write_table(
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -185,9 +186,9 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_
 class VersionedTable:
     """A table whose every full rewrite goes to a new folder.
 
-    Readers always see the newest version that finished writing (it has a
-    ``_SUCCESS`` marker), so a rewrite that fails half-way never hides the
-    previous version.
+    Readers always see the newest version that finished writing and passed its
+    check (it has a ``_SUCCESS`` marker), so a rewrite that fails half-way or is
+    rejected never hides the previous version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -215,10 +216,22 @@ class VersionedTable:
         return reader.parquet(p)
 
     def write(self, df: DataFrame, **kwargs) -> DataFrame:
+        return self.spark.read.parquet(self.write_version(df, **kwargs))
+
+    def write_version(self, df: DataFrame, check: Callable[[DataFrame], None] | None = None, **kwargs) -> str:
+        """Write ``df`` as a new version and return its folder.
+
+        ``check`` gets the written table and raises to reject it; the version
+        becomes the latest only after that.
+        """
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         target = f"{self.path}/v={stamp}-{uuid.uuid4().hex[:8]}"
-        write_table(df, target, **kwargs)
-        return self.spark.read.parquet(target)
+        write_table(df, target, finished=False, **kwargs)
+        if check is not None:
+            check(self.spark.read.parquet(target))
+        fs, marker = _hadoop_fs(self.spark, f"{target}/_SUCCESS")
+        fs.create(marker).close()
+        return target
 
 
 def single_value(df: DataFrame):

@@ -26,6 +26,18 @@ def test_versioned_table_reads_newest_finished_version(spark):
     assert len(table.versions()) == 2
 
 
+def test_rejected_version_never_becomes_the_latest(spark):
+    table = storage.VersionedTable(spark, storage.scratch_path(spark, "test/checked"))
+    table.write_version(spark.range(3), lambda written: None)
+
+    def reject(written):
+        raise ValueError(f"{written.count()} rows")
+
+    with pytest.raises(ValueError, match="5 rows"):
+        table.write_version(spark.range(5), reject)
+    assert table.read().count() == 3
+
+
 def test_replace_partition_with_empty_batch_empties_only_that_period(spark):
     path = storage.scratch_path(spark, "test/partitions")
     rows = spark.range(6).select((F.col("id") % 2).alias("p"), F.col("id"))
