@@ -8,10 +8,11 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from innledger.plans import gold, performance, properties
+from innledger.plans import coverage, gold, performance, properties
 from tests.test_reference_sql import TABLES
 
 CASES = {
+    "capacity_coverage": (coverage.CAPACITY_COVERAGE_SQL, coverage.capacity_coverage_job),
     "property_identity": (properties.PROPERTY_IDENTITY_SQL, properties.property_identity_job),
     "supply_changes_by_region": (properties.SUPPLY_CHANGES_BY_REGION_SQL, properties.supply_changes_by_region_job),
     "dim_calendar_quarter_span": (gold.DIM_CALENDAR_QUARTER_SPAN_SQL, gold.dim_calendar_quarter_span_job),

@@ -5,8 +5,9 @@ import os
 import duckdb
 import pytest
 
-from innledger.plans import audits, gold, lake, loads, metrics, publish, quality, silver, snapshots
+from innledger.plans import audits, catalog, gold, lake, loads, metrics, publish, quality, silver, snapshots
 from innledger.sources.tables import read_source
+from innledger.streaming import misread
 
 TABLES = ["housing_raw", "tax_raw", "tax_lake", "company_history", "property_history", "housing_extract",
           "tax_extract"]
@@ -73,6 +74,8 @@ CASES = {
     "contact_preview": (publish.CONTACT_PREVIEW_SQL, publish.contact_preview_job),
     "gold_dq_report": (quality.GOLD_DQ_REPORT_SQL, quality.gold_dq_report_job),
     "dq_failing_rows": (quality.DQ_FAILING_ROWS_SQL, quality.dq_failing_rows_job),
+    "gold_catalog": (catalog.GOLD_CATALOG_SQL, catalog.gold_catalog_job),
+    "flag_misread_lines": (misread.FLAG_MISREAD_LINES_SQL, misread.flag_misread_lines_job),
     "bronze_load_gate": (loads.BRONZE_LOAD_GATE_SQL, loads.bronze_load_gate_job),
     "mirror_tax_to_lake": (lake.MIRROR_TAX_TO_LAKE_SQL, lake.mirror_tax_to_lake_job),
     "company_snapshot": (snapshots.COMPANY_SNAPSHOT_SQL, lambda s, d: snapshots.company_snapshot_job(s, d)),
