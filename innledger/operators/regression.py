@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innledger.operators.order import running_total
 from innledger.storage import stored
 
 #: Up to this many variables the normal equations (a square of that side) are solved at once.
@@ -18,9 +23,10 @@ def ridge_effects(values: DataFrame, targets: DataFrame, direct: int = DIRECT_VA
 
     ``values`` has ``row, variable, x`` where ``x`` is not 0, each pair once;
     ``targets`` has ``row, y``.  Few variables are solved for directly.  More
-    are found by conjugate gradients, whose every step is two joins and two
-    aggregates; no vector leaves the cluster.  Their distance to the exact
-    weights is at most ``tolerance``.
+    are found by conjugate gradients: the rows stay packed on the executors,
+    every step is one pass over them, and only vectors of 8 bytes a variable
+    travel, as in Spark's own linear models.  The distance to the exact weights
+    is at most ``tolerance``.
     """
     n, mean = targets.agg(F.count("*"), F.avg("y")).first()
     rows = stored(values.join(targets.select("row", (F.col("y") - F.lit(mean)).alias("y")), "row"), "regression-values")
@@ -50,24 +56,50 @@ def _solved(rows: DataFrame, sums: DataFrame, n: int) -> DataFrame:
 
 
 def _approached(rows: DataFrame, sums: DataFrame, n: int, tolerance: float) -> DataFrame:
-    d, r, p, s, ap = (F.col(c) for c in ("d", "r", "p", "s", "ap"))
-    state = sums.select("variable", "s", "r", F.lit(0.0).alias("w"), (F.col("xx") - s * s / n + 1).alias("d"))
-    state = stored(state.withColumn("p", r / d), "regression-state")
-    rz, middle = state.agg(F.sum(r * r / d), F.sum(s * p) / n).first()
-    while True:
-        fitted = rows.join(state.select("variable", "p"), "variable").groupBy("row").agg(F.sum(F.col("x") * p).alias("fit"))
-        back = rows.join(fitted, "row").groupBy("variable").agg(F.sum(F.col("x") * F.col("fit")).alias("q"))
-        moved = stored(state.join(back, "variable").withColumn("ap", F.col("q") - F.lit(middle) * s + p).drop("q"), "regression-state")
-        m = moved.agg(F.sum(p * ap).alias("p_ap"), F.sum(r * ap / d).alias("r_ap"), F.sum(ap * ap / d).alias("ap_ap"),
-                      F.sum(s * r / d).alias("s_r"), F.sum(s * ap / d).alias("s_ap"), F.sum(s * p).alias("s_p"),
-                      F.sum(r * r).alias("rr"), F.sum(r * ap).alias("rap"), F.sum(ap * ap).alias("apap")).first()
-        step = rz / m["p_ap"] if m["p_ap"] else 0.0
-        new_rz = max(rz - 2 * step * m["r_ap"] + step * step * m["ap_ap"], 0.0)
-        turn = new_rz / rz if rz else 0.0
-        middle = (m["s_r"] - step * m["s_ap"] + turn * m["s_p"]) / n
-        r_next = r - F.lit(step) * ap
-        state = moved.select("variable", "s", "d", (F.col("w") + F.lit(step) * p).alias("w"), r_next.alias("r"), (r_next / d + F.lit(turn) * p).alias("p"))
-        rz = new_rz
-        # the penalty keeps all eigenvalues at 1 or above, so the weights are no farther off than the residual is long
-        if m["rr"] - 2 * step * m["rap"] + step * step * m["apap"] <= tolerance ** 2:
-            return state.select("variable", F.col("w").alias("effect"))
+    spark = sums.sparkSession
+    ordered = running_total(sums.withColumn("one", F.lit(1)), "one", ["variable"], "regression-order", before="k")
+    numbered = stored(ordered.drop("one"), "regression-variables")
+    lists = rows.join(numbered.select("variable", "k"), "variable").groupBy("row").agg(F.collect_list(F.struct("k", "x")).alias("v"))
+    lists = stored(lists.select("v.k", "v.x"), "regression-rows")
+
+    def packed(batches):
+        for batch in batches:
+            k, x = batch.column("k"), batch.column("x")
+            lengths = k.value_lengths().to_numpy(zero_copy_only=False)
+            block = np.repeat(np.arange(len(lengths)), lengths), k.flatten().to_numpy(), x.flatten().to_numpy()
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    blocks = lists.mapInArrow(packed, "block binary").rdd.map(lambda r: pickle.loads(r[0])).persist(StorageLevel.MEMORY_AND_DISK)
+    table = numbered.select("k", "s", "r", "xx").toArrow().sort_by("k")
+    s, r, xx = (table[c].to_numpy().copy() for c in ("s", "r", "xx"))
+
+    def product(p: np.ndarray) -> np.ndarray:
+        """The normal equations' matrix times ``p``, summed over all rows where they lie."""
+        sent = spark.sparkContext.broadcast(p)
+
+        def part(found):
+            total = np.zeros(len(sent.value))
+            for row, k, x in found:
+                fit = np.bincount(row, x * sent.value[k])
+                np.add.at(total, k, x * fit[row])
+            yield total
+
+        q = blocks.mapPartitions(part).treeReduce(np.add)
+        sent.unpersist()
+        return q - s * (s @ p / n) + p
+
+    scale = xx - s * s / n + 1
+    weights, p = np.zeros(len(s)), r / scale
+    rz = r @ p
+    # the penalty keeps all eigenvalues at 1 or above, so the weights are no farther off than the residual is long
+    while r @ r > tolerance ** 2:
+        ap = product(p)
+        step = rz / (p @ ap)
+        weights += step * p
+        r -= step * ap
+        z = r / scale
+        rz, before = r @ z, rz
+        p = z + rz / before * p
+    blocks.unpersist()
+    solved = spark.createDataFrame(pa.table({"k": np.arange(len(weights)), "effect": weights}))
+    return numbered.join(solved, "k").select("variable", "effect")
