@@ -83,28 +83,43 @@ def dim_calendar_quarter(spark: SparkSession, start: str = CALENDAR_START, end:
     return spine.select(C.quarter_key("quarter_start").alias("quarter_sk"), F.col("quarter_start").cast("timestamp_ntz").alias("quarter_start"))
 
 
+def shared_features(dim_acc: DataFrame, features: DataFrame, dim_feat: DataFrame, match_name: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The bridge in two short tables: ``accommodation_sk, holder`` and ``holder, feature_sk``, each row once.
+
+    A holder stands for all properties with the same owner code (with
+    ``match_name``, the same code and name), which share their features.
+    """
+    key = "accommodation_bk" if match_name else "property_bk_norm"
+    # keys of different owners may read the same once code and name are joined; such a property has several
+    current = dim_acc.where("is_current").groupBy("accommodation_sk").agg(F.array_sort(F.collect_set(key)).alias("holder"))
+    f = features.where(F.col("property_bk").isNotNull() & F.col("feature_name").isNotNull())
+    bk = C.business_key("property_bk", "accommodation_name") if match_name else F.col("property_bk")
+    f = f.select(F.lower(bk).alias("_key"), F.lower("feature_name").alias("name")).distinct().join(dim_feat, "name")
+    keys = current.select("holder").distinct().select("holder", F.explode("holder").alias("_key"))
+    return current, keys.join(f, "_key").select("holder", "feature_sk").distinct()
+
+
 def bridge_accommodation_feature(dim_acc: DataFrame, features: DataFrame, dim_feat: DataFrame,
-                                 match_name: bool = False) -> DataFrame:
+                                 match_name: bool = False, block: int = 4_000) -> DataFrame:
     """Distinct (current property, feature) pairs.
 
     By default a property inherits every feature listed under its owner
     code; ``match_name`` links only features listed under its own code and
     name.
+
+    An owner's pairs are as many as its properties times its features.  They
+    are made where they are written and never shuffled; an owner with many is
+    dealt out in blocks of about ``block`` properties by ``block`` features.
     """
-    cur = dim_acc.where("is_current")
-    f = features.where(F.col("property_bk").isNotNull() & F.col("feature_name").isNotNull())
-    f = f.select(
-        F.lower("property_bk").alias("_owner"),
-        F.lower(C.business_key("property_bk", "accommodation_name")).alias("_bk"),
-        F.lower("feature_name").alias("name"),
-    )
-    # one row per owner (or property) and feature, so an owner's properties never meet its features twice
-    f = f.join(dim_feat, "name").select("_bk" if match_name else "_owner", "feature_sk").distinct()
-    if match_name:
-        j = cur.join(f, cur["accommodation_bk"] == f["_bk"])
-    else:
-        j = cur.join(f, cur["property_bk_norm"] == f["_owner"])
-    return j.select("accommodation_sk", "feature_sk").distinct()
+    properties, listed = shared_features(dim_acc, features, dim_feat, match_name)
+    blocks = lambda df, name: df.groupBy("holder").agg(F.ceil(F.count("*") / block).cast("int").alias(name))
+    large = blocks(properties, "_ps").join(blocks(listed, "_fs"), "holder").where("_ps > 1 or _fs > 1")
+    whole = lambda name: F.coalesce(F.col(name), F.lit(1))
+    every = lambda name: F.explode(F.sequence(F.lit(0), whole(name) - 1))
+    part = lambda key, name: F.pmod(F.hash(key), whole(name))
+    p = properties.join(large, "holder", "left").select("holder", "accommodation_sk", part("accommodation_sk", "_ps").alias("_p"), every("_fs").alias("_f"))
+    f = listed.join(large, "holder", "left").select("holder", "feature_sk", part("feature_sk", "_fs").alias("_f"), every("_ps").alias("_p"))
+    return p.join(f, ["holder", "_p", "_f"]).select("accommodation_sk", "feature_sk")
 
 
 def lookup_key(rows: DataFrame, key: str, versions: DataFrame, version_key: str, sk: str,
@@ -271,6 +286,10 @@ class Warehouse:
         return self._keep(bridge_accommodation_feature(self.dim_accommodation, self.stg_features, self.dim_feature),
                           "bridge_accommodation_feature")
 
+    @cached_property
+    def shared_features(self) -> tuple[DataFrame, DataFrame]:
+        return shared_features(self.dim_accommodation, self.stg_features, self.dim_feature)
+
     @cached_property
     def fact_company(self) -> DataFrame:
         return self._keep(fact_company_quarter(self.stg_tax, self.dim_company, self.calendar),

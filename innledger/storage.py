@@ -93,12 +93,14 @@ def write_table(
 
     ``sort_by`` range-partitions and sorts the rows by the keys, so each file
     covers a narrow key range and Parquet min/max statistics let later scans
-    skip files (the table's clustering key).
+    skip files (the table's clustering key).  Long repeats, as where many
+    properties share their features, take next to no room with zstd.
     """
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    writer = out.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
+    writer = (out.write.mode(mode).option("compression", "zstd")
+              .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
