@@ -54,12 +54,18 @@ def employees_per_100_beds(capacity: DataFrame, company: DataFrame, dim_acc: Dat
                                             _desc_nulls_last("employees_per_100_beds"))
 
 
-def turnover_per_bed_by_feature(capacity: DataFrame, company: DataFrame, bridge: DataFrame,
+def turnover_per_bed_by_feature(capacity: DataFrame, company: DataFrame, properties: DataFrame, listed: DataFrame,
                                 dim_feat: DataFrame) -> DataFrame:
-    feats = bridge.join(dim_feat.select("feature_sk", F.col("name").alias("feature")), "feature_sk")
-    j = drill_across(capacity, company).join(feats, "accommodation_sk")
-    out = j.groupBy("feature", "quarter_sk").agg(
-        F.sum("c_turnover_eur").alias("_turnover"), F.sum("beds_total").alias("beds_total"))
+    """A property counts under each of its features.
+
+    ``properties`` and ``listed`` are the bridge as :func:`~innledger.plans.gold.shared_features`
+    gives it: properties that share their features are summed first, so an
+    owner's properties never meet its features one by one.
+    """
+    sums = lambda df, turnover, *keys: df.groupBy(*keys, "quarter_sk").agg(F.sum(turnover).alias("_turnover"), F.sum("beds_total").alias("beds_total"))
+    held = sums(drill_across(capacity, company).join(properties, "accommodation_sk"), "c_turnover_eur", "holder")
+    feats = listed.join(dim_feat.select("feature_sk", F.col("name").alias("feature")), "feature_sk")
+    out = sums(held.join(feats, "holder"), "_turnover", "feature")
     return out.select("feature", "quarter_sk", ratio(F.col("_turnover"), F.col("beds_total")).alias("turnover_per_bed"),
                       "beds_total").orderBy(F.col("quarter_sk").asc_nulls_last(), _desc_nulls_last("turnover_per_bed"))
 
@@ -150,7 +156,7 @@ def employees_per_100_beds_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def turnover_per_bed_by_feature_job(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return turnover_per_bed_by_feature(w.fact_accommodation, w.fact_company, w.bridge, w.dim_feature)
+    return turnover_per_bed_by_feature(w.fact_accommodation, w.fact_company, *w.shared_features, w.dim_feature)
 
 
 def turnover_per_bed_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from innledger.plans import gold
+from innledger.plans import gold, metrics
 
 
 def test_bridge_keeps_one_row_per_owner_and_feature(spark):
@@ -39,6 +39,17 @@ def test_bridge_in_blocks_holds_every_pair_once(chain):
     assert plan[0].startswith("Project") and plan[1].lstrip("+- ").startswith("Join")
 
 
+def test_turnover_by_feature_counts_a_property_under_each_feature(spark, chain):
+    capacity = spark.createDataFrame([(0, 5, 20241, 10), (1, 5, 20241, 30), (8, 5, 20241, 10), (9, 5, 20241, 99)],
+                                     "accommodation_sk long, company_sk long, quarter_sk int, beds_total long")
+    company = spark.createDataFrame([(5, 20241, 100, 1)], "company_sk long, quarter_sk int, turnover_eur long, employees_cnt long")
+    properties, listed = gold.shared_features(*chain)
+    assert listed.count() == 7  # not a row for each property and feature
+    got = {r["feature"]: (r["beds_total"], r["turnover_per_bed"]) for r in
+           metrics.turnover_per_bed_by_feature(capacity, company, properties, listed, chain[2]).collect()}
+    assert got == {"f0": (50, 6.0), "f1": (50, 6.0), "f2": (40, 5.0), "f3": (40, 5.0), "f4": (40, 5.0)}
+
+
 def test_key_lookup_falls_back_only_when_asked(spark):
     rows = spark.createDataFrame([("a", 20241, 5), ("b", 20241, 6), (None, 20241, 7)], "k string, quarter_sk int, n int")
     versions = spark.createDataFrame([("a", dt.datetime(2025, 1, 1), None, 11)],
