@@ -8,6 +8,8 @@ approximate distinct counts for very large periods.
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,26 +101,27 @@ def header_variant_usage(housing_raw: DataFrame) -> DataFrame:
     Keys are compared after NFKC normalisation, trimming and case folding.
     A row with none of the spellings counts under a NULL key name.
 
-    One pass over the payloads: every (period, key layout, key) is counted
-    with a map-side partial aggregate, so only a few thousand small rows
-    remain; the distinct keys are then folded (Spark has no NFKC function,
-    so a vectorised UDF does it) and matched, all on that small result.
+    One pass over the payloads: a row keeps only the keys whose first letter
+    a spelling may have, and rows alike in these are counted together, so only
+    a few thousand small rows remain; their distinct keys are then folded
+    (Spark has no NFKC function, so a vectorised UDF does it) and matched.
     """
     spellings = sorted({a.casefold() for a in H.REGISTRY_HEADER_ALIASES})
+    # printable ASCII stays as it is when normalised; any other first character may turn into a letter or be trimmed
+    firsts = "".join(sorted({unicodedata.normalize("NFD", a)[0] for a in spellings}))
+    likely = f"(?i)^(?:[^!-~]|[{firsts}])"
     parsed = housing_raw.select("period_date", F.explode(F.array(parse_payload("raw_json"))).alias("_m"))
-    entries = parsed.select("period_date", F.array_sort(F.map_keys("_m")).alias("_layout"),
-                            F.explode_outer(F.map_entries("_m")).alias("_e"))
-    not_null = F.col("_e.value").isNotNull() & (F.col("_e.value") != F.lit('"NaN"'))
-    counts = entries.groupBy("period_date", "_layout", F.col("_e.key").alias("key")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(not_null).alias("nn"))
+    found = F.transform(F.filter(F.map_entries("_m"), lambda e: e.key.rlike(likely)), lambda e: F.struct(
+        e.key.alias("key"), (e.value.isNotNull() & (e.value != F.lit('"NaN"'))).alias("filled")))
+    alike = parsed.select("period_date", found.alias("_keys")).groupBy("period_date", "_keys").agg(F.count("*").alias("rows"))
+    counts = alike.select("period_date", "_keys", "rows", F.explode_outer("_keys").alias("_k")).select("period_date", "_keys", "rows", "_k.*")
     keys = counts.select("key").distinct()
     matched = keys.select("key", _folded_header_udf()("key").isin(spellings).alias("_hit"))
     flagged = counts.join(matched, "key", "left").withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(False)))
     per_key = flagged.where("_hit").groupBy("period_date", F.col("key").alias("key_name")).agg(
-        F.sum("rows").alias("row_count"), F.sum("nn").alias("non_null_rows"))
-    layouts = flagged.groupBy("period_date", "_layout").agg(F.max("rows").alias("rows"),
-                                                            F.max(F.col("_hit").cast("int")).alias("_any"))
-    unmatched = layouts.where("_any = 0").groupBy("period_date").agg(F.sum("rows").alias("row_count")).select(
+        F.sum("rows").alias("row_count"), F.sum(F.when(F.col("filled"), F.col("rows")).otherwise(0)).alias("non_null_rows"))
+    groups = flagged.groupBy("period_date", "_keys").agg(F.max("rows").alias("rows"), F.bool_or("_hit").alias("_any"))
+    unmatched = groups.where("not _any").groupBy("period_date").agg(F.sum("rows").alias("row_count")).select(
         "period_date", F.lit(None).cast("string").alias("key_name"), "row_count",
         F.lit(0).cast("bigint").alias("non_null_rows"))
     return per_key.select("period_date", "key_name", F.col("row_count").cast("bigint"),

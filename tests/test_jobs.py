@@ -218,3 +218,12 @@ def test_header_variant_usage_counts_unparseable_rows(spark):
     df = spark.createDataFrame(rows, "period_date date, raw_json string")
     got = {(r["key_name"], r["row_count"], r["non_null_rows"]) for r in audits.header_variant_usage(df).collect()}
     assert got == {("Reg nr", 1, 1), (None, 2, 0)}
+
+
+def test_header_variant_usage_counts_like_rows_together(spark):
+    # made-up payloads: a spelling in full-width letters, and one with a null value
+    rows = [(dt.date(2024, 1, 1), '{"\uff32eg nr": 1, "Rooms": 2}')] * 3 + [(dt.date(2024, 1, 1), '{" REGISTRIKOOD": null, "x": 1}')]
+    usage = audits.header_variant_usage(spark.createDataFrame(rows, "period_date date, raw_json string"))
+    assert {tuple(r)[1:] for r in usage.collect()} == {("\uff32eg nr", 3, 3), (" REGISTRIKOOD", 1, 0)}
+    # no row is multiplied by its keys
+    assert "explode(map_entries" not in usage._jdf.queryExecution().optimizedPlan().toString()
