@@ -3,6 +3,8 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
+
 from innledger import storage
 from innledger.plans import loads
 from innledger.sources import files
@@ -42,6 +44,18 @@ def test_workbooks_first_sheet_rows(spark):
                     ("register.xlsx", 3, {"Turismiobjekti nimi": None, "Voodikohad": "3"})]
 
 
+def test_large_workbooks_are_read_in_pieces(tmp_path):
+    rows = "".join(f'<row><c t="inlineStr"><is><t>{i}</t></is></c></row>' for i in range(5000))
+    _workbook(tmp_path / "short.xlsx")
+    with zipfile.ZipFile(tmp_path / "short.xlsx") as short, zipfile.ZipFile(tmp_path / "long.xlsx", "w") as long:
+        for name in short.namelist():
+            long.writestr(name, short.read(name).replace(b"</sheetData>", rows.encode() + b"</sheetData>"))
+    batch = pa.record_batch({"path": ["long.xlsx"], "content": [(tmp_path / "long.xlsx").read_bytes()]})
+    pieces = list(files._workbook_rows_fn()(iter([batch])))
+    assert max(p.num_rows for p in pieces) <= 2000
+    assert [v for p in pieces for v in p.column("values").to_pylist()][2:] == [f'["{i}", null]' for i in range(5000)]
+
+
 def test_csv_headers_and_cells_may_run_over_lines(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     heads = [f'h{i}\n"{i}"' for i in range(90)]
