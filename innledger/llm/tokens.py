@@ -83,10 +83,9 @@ class Encoder:
                 marked[p] = (word, p[len(word):])
         plain = list(dict.fromkeys(x for p in new for x in marked.get(p, (p,)) if x not in numbers))
         self._learn(plain, self._encode(plain))
-        ids, at = self.ids, self.bounds.tolist()
-        self._learn(list(marked), [
-            ids[at[a]:at[a + 1]].tolist() + ids[at[b]:at[b + 1]].tolist()
-            for a, b in ((numbers[w], numbers[m]) for w, m in marked.values())])
+        parts = np.array([(numbers[w], numbers[m]) for w, m in marked.values()], np.int64).reshape(-1, 2)
+        ids, at = self.ids, np.hstack([self.bounds[parts], self.bounds[parts + 1]]).tolist()
+        self._learn(list(marked), [ids[a:c].tolist() + ids[b:d].tolist() for a, b, c, d in at])
         return np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +111,9 @@ class Encoder:
         last = offsets[1:] - 1
         lengths[last] += 1
         ends = np.cumsum(lengths)
-        source = np.repeat(self.bounds[pieces] - (ends - lengths), lengths)
-        source += np.arange(len(source))
+        # 32 bits hold any place in the table, and this is the largest array
+        source = np.repeat((self.bounds[pieces] - (ends - lengths)).astype(np.int32), lengths)
+        source += np.arange(len(source), dtype=np.int32)
         closing = ends[last] - 1
         source[closing] = 0
         out = self.ids[source] if len(self.ids) else np.zeros(len(source), "<u4")
