@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Ids of pieces already seen, kept for each Python worker up to this many pieces.
-MEMO_PIECES = 1_000_000
+#: Ids of parts already seen, kept for each Python worker up to about this many parts.
+MEMO_PARTS = 1_000_000
+#: Parts that go through the tokenizer at once.
+LINES = 100
+#: Where a Latin letter meets an ASCII mark, and what is put between them to cut there.
+LETTER_MARK, CUT = r"([A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}])([!-/:-@\[-`{-~])", "\x01"
+#: White space other than space and line feed, as the members of a character class.
+BLANKS = r"\t\v-\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: A text is encoded as a whole where white space runs on around a space: the
 #: tokenizer may then join characters across the places where pieces are cut.
-UNCUTTABLE = r"[\s\v\x1c-\x1f\x{85}\p{Z}] ([\s\v\x1c-\x1f\x{85}\p{Z}]|$)"
+UNCUTTABLE = rf"[ \n{BLANKS}] ([ \n{BLANKS}]|$)|{CUT}"
+EMPTY = pa.scalar("", pa.large_string())
 
 
 def share_vocabulary(spark: SparkSession, folder: str | None = None) -> str:
@@ -35,8 +42,8 @@ class Encoder:
     """Encodes columns of texts.
 
     A byte-level vocabulary encodes each piece (a space and what follows it up
-    to the next space) on its own, so only pieces not seen before go through
-    the tokenizer; numpy puts the ids of a text together.
+    to the next space) on its own, so only words and marks not seen before go
+    through the tokenizer; Arrow puts the ids of a text together.
     """
 
     _loaded: dict[tuple[str, bool], "Encoder"] = {}
@@ -47,6 +54,10 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
+        self.break_id = int(self._encode("\n")[0])
+        # neither cut nor encoded among others: white space other than a space ahead and single line breaks inside, and control strings
+        controls = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.single = "|".join([rf"^ ?(\n|$)|\n(\n|$)|[{BLANKS}]", *controls])
         self._forget()
 
     @classmethod
@@ -58,67 +69,86 @@ class Encoder:
         return cls._loaded[key]
 
     def _forget(self) -> None:
-        #: Piece to its number; the ids of piece k are ids[bounds[k]:bounds[k + 1]].
-        self.numbers: dict[str | int, int] = {}
-        self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-
-    def _learn(self, pieces: list[str], ids: list[list[int]]) -> None:
-        known = len(self.numbers)
-        self.numbers.update(zip(pieces, range(known, known + len(pieces))))
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), "<u4", sizes.sum())])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _number(self, pieces: list[str]) -> np.ndarray:
-        """The pieces' numbers; a mark after a letter is a piece of its own for the tokenizer, so words are learned without it."""
-        numbers = self.numbers
-        new = list(dict.fromkeys(p for p in pieces if p not in numbers))
-        marked = {}
-        for p in new:
-            word = p.rstrip(".,")
-            if len(word) < len(p) and word[-1:].isalpha():
-                marked[p] = (word, p[len(word):])
-        plain = list(dict.fromkeys(x for p in new for x in marked.get(p, (p,)) if x not in numbers))
-        self._learn(plain, self._encode(plain))
-        parts = np.array([(numbers[w], numbers[m]) for w, m in marked.values()], np.int64).reshape(-1, 2)
-        ids, at = self.ids, np.hstack([self.bounds[parts], self.bounds[parts + 1]]).tolist()
-        self._learn(list(marked), [ids[a:c].tolist() + ids[b:d].tolist() for a, b, c, d in at])
-        return np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces))
+        #: Parts of pieces seen before, and the ids of each as bytes.
+        self.seen, self.seen_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, encoded by itself."""
+        return pa.array([self._encode(t.as_py()).tobytes() for t in texts], pa.large_binary())
+
+    def _encode_lines(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part; many go through the tokenizer together, as the lines of one text."""
+        lines = pc.binary_join_element_wise(parts, EMPTY, pa.scalar("\n", pa.large_string()))
+        text, bounds = memoryview(lines.buffers()[2]), np.frombuffer(lines.buffers()[1], np.int64, len(lines) + 1)
+        cuts = [*bounds[:-1:LINES].tolist(), int(bounds[-1])]
+        ids = np.concatenate([np.zeros(0, "<u4"), *(self._encode(str(text[a:b], "utf-8")) for a, b in zip(cuts, cuts[1:]))])
+        closing = np.flatnonzero(ids == self.break_id)
+        return binaries(np.delete(ids, closing), np.concatenate([[0], closing - np.arange(len(parts))]))
+
+    def _part_ids(self, parts: pa.Array) -> pa.Array:
+        """The ids of each of these different parts."""
+        places = pc.index_in(parts, value_set=self.seen)
+        new = parts.filter(places.is_null())
+        single = pc.match_substring_regex(new, self.single)
+        lines, others = new.filter(pc.invert(single)), new.filter(single)
+        at = np.empty(len(new), np.int32)
+        at[np.argsort(single.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(self.seen), len(self.seen) + len(new))
+        self.seen = pa.concat_arrays([self.seen, lines, others])
+        self.seen_ids = pa.concat_arrays([self.seen_ids, self._encode_lines(lines), self._encode_each(others)])
+        ids = self.seen_ids.take(pc.replace_with_mask(places, places.is_null(), pa.array(at)))
+        if len(self.seen) > MEMO_PARTS:
+            self.seen, self.seen_ids = parts, ids
+        return ids
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, from those of its parts: the tokenizer never joins a letter and a mark, or anything and a single line break."""
+        cut = pc.replace_substring(pc.replace_substring_regex(pieces, LETTER_MARK, rf"\1{CUT}\2"), "\n", f"{CUT}\n{CUT}")
+        split = pc.split_pattern(pc.if_else(pc.match_substring_regex(pieces, self.single), pieces, cut), CUT)
+        parts = split.flatten().dictionary_encode()
+        joined = self._part_ids(parts.dictionary).take(parts.indices)
+        return binaries(joined.buffers()[2], id_bounds(joined)[split.offsets.to_numpy()])
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each closed by ``end_id``, and where each text's ids begin and end."""
-        if len(self.numbers) > MEMO_PIECES:
-            self._forget()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = pc.match_substring_regex(texts, UNCUTTABLE)
         split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        offsets = split.offsets.to_numpy()
-        offsets = offsets - offsets[0]
+        starts = split.offsets.to_numpy()
+        starts = starts - starts[0]
         coded = split.flatten().dictionary_encode()
-        codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        heads = [words[c] for c in codes[offsets[:-1]]]
-        pieces = self._number([" " + w for w in words])[codes]
+        words, codes = coded.dictionary, coded.indices.to_numpy()
         # a text's first piece has no space before it; a text encoded as a whole is one piece
-        pieces[offsets[:-1]] = self._number(heads)
-        for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
-            pieces[offsets[k]] = len(self.bounds) - 1
-            self._learn([len(self.bounds)], self._encode([texts[k].as_py()]))
-        # gather: each piece is a run in the table of ids, and each text is closed
-        lengths = self.bounds[pieces + 1] - self.bounds[pieces]
-        last = offsets[1:] - 1
-        lengths[last] += 1
-        ends = np.cumsum(lengths)
-        # 32 bits hold any place in the table, and this is the largest array
-        source = np.repeat((self.bounds[pieces] - (ends - lengths)).astype(np.int32), lengths)
-        source += np.arange(len(source), dtype=np.int32)
-        closing = ends[last] - 1
-        source[closing] = 0
-        out = self.ids[source] if len(self.ids) else np.zeros(len(source), "<u4")
-        out[closing] = end_id
-        return out, np.concatenate([[0], ends[last]]).astype(np.int64)
+        heads = words.take(pa.array(codes[starts[:-1]])).dictionary_encode()
+        spaced = pc.binary_join_element_wise(EMPTY, words, pa.scalar(" ", pa.large_string()))
+        ids = self._piece_ids(pa.concat_arrays([spaced, heads.dictionary]))
+        first = len(words) + heads.indices.to_numpy()
+        rows = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        first[rows] = len(ids) + np.arange(len(rows))
+        end = pa.array([np.array([end_id], "<u4").tobytes()], pa.large_binary())
+        table = pa.concat_arrays([ids, self._encode_each(texts.take(pa.array(rows))), end])
+        # room for the end id behind each text's pieces
+        closing = starts[1:] + np.arange(len(texts))
+        pieces = np.full(len(codes) + len(texts), len(table) - 1, np.int32)
+        inner = np.ones(len(pieces), bool)
+        inner[closing] = False
+        pieces[inner] = codes
+        pieces[starts[:-1] + np.arange(len(texts))] = first
+        joined = table.take(pa.array(pieces))
+        bounds = id_bounds(joined)
+        return np.frombuffer(joined.buffers()[2], "<u4", bounds[-1]), np.concatenate([[0], bounds[closing + 1]])
+
+
+def binaries(ids: np.ndarray | pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    """Runs of ids as binary values; run k is ``ids[bounds[k]:bounds[k + 1]]``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
+
+
+def id_bounds(runs: pa.Array) -> np.ndarray:
+    """The bounds that :func:`binaries` was given."""
+    return np.frombuffer(runs.buffers()[1], np.int64, len(runs) + 1) // 4
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:

@@ -31,12 +31,28 @@ def whole(encoder, text, end_id):
 
 def test_pieces_encode_like_whole_texts(encoder):
     rng = random.Random(3)
-    parts = ["a", "b ", " ", "\n", "\t", "\xa0", "é", "'s", "1", " x.", "　", "\x1c", "\r", "  ", "<|endoftext|>", "\x85", ",", "​"]
+    parts = ["a", "b ", " ", "\n", "\t", "\xa0", "é", "'s", "1", " x.", "　", "\x1c", "\r", "  ", "<|endoftext|>", "\x85", ",", "​",
+             "\x01", "×", "-", "###", "<|", "'", "\n\n", "日"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)] + ["", None]
     ids, ends = encoder.encode(pa.array(texts), 7)
     assert all(ids[a:b].tolist() == whole(encoder, t, 7) for t, a, b in zip(texts, ends, ends[1:]))
 
 
+def test_only_words_not_seen_before_reach_the_tokenizer(encoder, monkeypatch):
+    # made-up text: the same words with other marks and line breaks around them
+    encoder.encode(pa.array(["x green ideas sleep"]), 7)
+    encoded, tokenizer = [], encoder.tokenizer
+
+    class Listener:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "tokenizer", Listener())
+    encoder.encode(pa.array(["x green, ideas### sleep!?", "x ideas- sleep, green### sleep"]), 7)
+    assert encoded and not any(word in text for text in encoded for word in ("green", "ideas", "sleep"))
+
+
 @pytest.mark.parametrize("text", ["a<|endoftext|>b <|endoftext|>, c", "<|endoftext|>", "x  <|endoftext|> \n y", "ends <|endoftext|>"])
 def test_control_strings_are_control_ids_unless_wanted_as_text(spark, untouched, text):
     df = spark.createDataFrame([(1, text)], "doc_id long, text string")
