@@ -100,7 +100,7 @@ def shared_features(dim_acc: DataFrame, features: DataFrame, dim_feat: DataFrame
 
 
 def bridge_accommodation_feature(dim_acc: DataFrame, features: DataFrame, dim_feat: DataFrame,
-                                 match_name: bool = False, block: int = 4_000) -> DataFrame:
+                                 match_name: bool = False, block: int = 1_000) -> DataFrame:
     """Distinct (current property, feature) pairs.
 
     By default a property inherits every feature listed under its owner
@@ -110,6 +110,8 @@ def bridge_accommodation_feature(dim_acc: DataFrame, features: DataFrame, dim_fe
     An owner's pairs are as many as its properties times its features.  They
     are made where they are written and never shuffled; an owner with many is
     dealt out in blocks of about ``block`` properties by ``block`` features.
+    The two sides are short, so Spark would put them into a single task, which
+    then makes all the pairs; a fixed number of partitions keeps every core busy.
     """
     properties, listed = shared_features(dim_acc, features, dim_feat, match_name)
     blocks = lambda df, name: df.groupBy("holder").agg(F.ceil(F.count("*") / block).cast("int").alias(name))
@@ -119,7 +121,13 @@ def bridge_accommodation_feature(dim_acc: DataFrame, features: DataFrame, dim_fe
     part = lambda key, name: F.pmod(F.hash(key), whole(name))
     p = properties.join(large, "holder", "left").select("holder", "accommodation_sk", part("accommodation_sk", "_ps").alias("_p"), every("_fs").alias("_f"))
     f = listed.join(large, "holder", "left").select("holder", "feature_sk", part("feature_sk", "_fs").alias("_f"), every("_ps").alias("_p"))
-    return p.join(f, ["holder", "_p", "_f"]).select("accommodation_sk", "feature_sk")
+    spread = lambda df: df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, "holder", "_p", "_f")
+    return spread(p).join(spread(f), ["holder", "_p", "_f"]).select("accommodation_sk", "feature_sk")
+
+
+# Parquet settings for the bridge: an owner's properties repeat for each of its features, and such repeats
+# take next to no room if a page holds many of them; a dictionary of the keys would only take time
+BRIDGE_FILES = {"parquet.page.size": 8 << 20, "parquet.page.row.count.limit": 10_000_000, "parquet.enable.dictionary": False}
 
 
 def lookup_key(rows: DataFrame, key: str, versions: DataFrame, version_key: str, sk: str,
@@ -224,11 +232,11 @@ class Warehouse:
         self.materialize = materialize
         self.tables = dict(tables or {})
 
-    def _keep(self, df: DataFrame, name: str, sort_by=()) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str, sort_by=(), options=None) -> DataFrame:
         wanted = self.materialize if isinstance(self.materialize, bool) else name in self.materialize
         if not wanted:
             return df
-        return storage.write_and_read(df, storage.scratch_path(self.spark, name, self.root), sort_by=sort_by)
+        return storage.write_and_read(df, storage.scratch_path(self.spark, name, self.root), sort_by=sort_by, options=options)
 
     def reuse(self, **tables: DataFrame) -> "Warehouse":
         """Use already built tables for the named properties (for example silver written earlier)."""
@@ -284,7 +292,7 @@ class Warehouse:
     @cached_property
     def bridge(self) -> DataFrame:
         return self._keep(bridge_accommodation_feature(self.dim_accommodation, self.stg_features, self.dim_feature),
-                          "bridge_accommodation_feature")
+                          "bridge_accommodation_feature", options=BRIDGE_FILES)
 
     @cached_property
     def shared_features(self) -> tuple[DataFrame, DataFrame]:
@@ -332,8 +340,8 @@ def calendar_span(*facts: DataFrame) -> DataFrame:
 
 # ---- jobs: read the sources, build, write the gold table, return it ----
 
-def _gold(spark: SparkSession, df: DataFrame, name: str, root: str | None, sort_by=()) -> DataFrame:
-    return storage.write_and_read(df, storage.scratch_path(spark, f"gold/{name}", root), sort_by=sort_by)
+def _gold(spark: SparkSession, df: DataFrame, name: str, root: str | None, sort_by=(), options=None) -> DataFrame:
+    return storage.write_and_read(df, storage.scratch_path(spark, f"gold/{name}", root), sort_by=sort_by, options=options)
 
 
 def dim_company_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -354,7 +362,7 @@ def dim_geography_job(spark: SparkSession, source_dir: str, root: str | None = N
 
 
 def bridge_accommodation_feature_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    return _gold(spark, Warehouse(spark, source_dir).bridge, "bridge_accommodation_feature", root)
+    return _gold(spark, Warehouse(spark, source_dir).bridge, "bridge_accommodation_feature", root, options=BRIDGE_FILES)
 
 
 def bridge_accommodation_feature_match_name_job(spark: SparkSession, source_dir: str) -> DataFrame:

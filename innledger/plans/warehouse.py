@@ -70,7 +70,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, run_time: dt.datetime,
     new_property = property_table.write(snapshots.accommodation_snapshot(property_hist, silver_w.stg_housing,
                                                                          run_time))
 
-    w = Warehouse(spark, source_dir, base + "/gold_run", materialize=True,
+    # only publication reads the bridge, and writes it
+    w = Warehouse(spark, source_dir, base + "/gold_run", materialize=tuple(t for t in publish.GOLD_TABLES if t != "bridge_accommodation_feature"),
                   tables={"housing_raw": housing_bronze, "tax_raw": tax_bronze,
                           "company_history": new_company, "property_history": new_property})
     w.reuse(stg_housing=silver_w.stg_housing, stg_features=silver_w.stg_features, stg_tax=silver_w.stg_tax)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +88,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
     finished: bool = True,
+    options: Mapping[str, object] | None = None,
 ) -> None:
     """Write ``df`` as a Parquet table; without the ``_SUCCESS`` marker unless ``finished``.
 
@@ -95,12 +96,13 @@ def write_table(
     covers a narrow key range and Parquet min/max statistics let later scans
     skip files (the table's clustering key).  Long repeats, as where many
     properties share their features, take next to no room with zstd.
+    ``options`` are further settings of the Parquet writer.
     """
     out = df
     if sort_by:
         out = out.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     writer = (out.write.mode(mode).option("compression", "zstd")
-              .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished))
+              .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished).options(**(options or {})))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

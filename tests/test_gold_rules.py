@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from innledger.plans import gold, metrics
+from innledger.storage import scratch_path, write_table
 
 
 def test_bridge_keeps_one_row_per_owner_and_feature(spark):
@@ -39,6 +41,27 @@ def test_bridge_in_blocks_holds_every_pair_once(chain):
     assert plan[0].startswith("Project") and plan[1].lstrip("+- ").startswith("Join")
 
 
+def test_bridge_of_one_owner_is_made_by_several_tasks(spark):
+    # a made-up owner with 60 properties and 50 features
+    dim = spark.range(60).selectExpr("id AS accommodation_sk", "concat('1|p', id) AS accommodation_bk", "'1' AS property_bk_norm", "true AS is_current")
+    names = spark.range(50).selectExpr("concat('f', id) AS name", "id AS feature_sk")
+    features = names.selectExpr("'1' AS property_bk", "'P0' AS accommodation_name", "name AS feature_name")
+    tasks = gold.bridge_accommodation_feature(dim, features, names, block=10).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 3000
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 1500
+
+
+def test_bridge_files_hardly_grow_with_the_pairs(spark):
+    # made-up keys: 1,000 properties that each have the same 500 features
+    keys = lambda n, name: spark.range(n).select(F.xxhash64("id").alias(name))
+    pairs = keys(500, "feature_sk").coalesce(1).crossJoin(F.broadcast(keys(1000, "accommodation_sk")))
+    path = scratch_path(spark, "test/bridge")
+    write_table(pairs, path, options=gold.BRIDGE_FILES)
+    sizes = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).agg(F.sum("length")).first()[0]
+    assert sizes < 100_000  # 500,000 pairs
+    assert spark.read.parquet(path).distinct().count() == 500_000
+
+
 def test_turnover_by_feature_counts_a_property_under_each_feature(spark, chain):
     capacity = spark.createDataFrame([(0, 5, 20241, 10), (1, 5, 20241, 30), (8, 5, 20241, 10), (9, 5, 20241, 99)],
                                      "accommodation_sk long, company_sk long, quarter_sk int, beds_total long")
