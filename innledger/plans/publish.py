@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from innledger import storage
 from innledger.functions.masks import mask_address, mask_email, mask_phone
 from innledger.operators.quality import CheckFailed
-from innledger.plans.gold import (BRIDGE_ACCOMMODATION_FEATURE_SQL, DIM_ACCOMMODATION_SQL, DIM_COMPANY_SQL,
+from innledger.plans.gold import (BRIDGE_ACCOMMODATION_FEATURE_SQL, BRIDGE_FILES, DIM_ACCOMMODATION_SQL, DIM_COMPANY_SQL,
                                   DIM_FEATURE_SQL, DIM_GEOGRAPHY_SQL, FACT_ACCOMMODATION_SNAPSHOT_SQL,
                                   FACT_COMPANY_QUARTER_SQL, Warehouse)
 
@@ -38,6 +38,7 @@ AUDIENCES = {
     "limited": tuple(t for t in GOLD_TABLES if t != "dim_accommodation"),
 }
 MASKED = {("limited", "dim_company")}
+FILE_OPTIONS = {"bridge_accommodation_feature": BRIDGE_FILES}
 
 
 def mask_company(dim_company: DataFrame) -> DataFrame:
@@ -114,15 +115,20 @@ def publish_masked_company(spark: SparkSession, dim_company: DataFrame, root: st
     return spark.read.parquet(path)
 
 
-def write_gold(spark: SparkSession, w: Warehouse, names, root: str | None) -> dict[str, str]:
-    """Write a new version of the named gold tables, several at a time; where each one lies."""
-    frames = {name: _gold_table(w, name) for name in names}
-
-    def write(name: str) -> str:
-        return storage.VersionedTable(spark, storage.table_path(spark, f"published/gold/{name}", root)).write_version(frames[name])
+def _write_versions(spark: SparkSession, tables: dict[tuple[str, str], DataFrame], root: str | None) -> dict[tuple[str, str], str]:
+    """Write a new version of each table, given by folder and name, several at a time; where each one lies."""
+    def write(place: tuple[str, str]) -> str:
+        versions = storage.VersionedTable(spark, storage.table_path(spark, "published/" + "/".join(place), root))
+        return versions.write_version(tables[place], options=FILE_OPTIONS.get(place[1]))
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        return dict(zip(names, pool.map(write, names)))
+        return dict(zip(tables, pool.map(write, tables)))
+
+
+def write_gold(spark: SparkSession, w: Warehouse, names, root: str | None, folder: str = "gold") -> dict[str, str]:
+    """Write a new version of the named gold tables; where each one lies."""
+    paths = _write_versions(spark, {(folder, name): _gold_table(w, name) for name in names}, root)
+    return {name: path for (_, name), path in paths.items()}
 
 
 def _counts(spark: SparkSession, tables: list[tuple[dict, DataFrame]]) -> DataFrame:
@@ -145,23 +151,24 @@ def publish_full_views(spark: SparkSession, w: Warehouse, root: str | None = Non
 
 
 def publish_for_audience(spark: SparkSession, w: Warehouse, root: str | None = None) -> DataFrame:
-    """Write the gold tables an audience may read to its own location, with views in its namespace; their row counts."""
-    paths = write_gold(spark, w, GOLD_TABLES, root)
-    masked = publish_masked_company(spark, spark.read.parquet(paths["dim_company"]), root)
-    wanted = [(a, t, (a, t) in MASKED) for a, tables in AUDIENCES.items() for t in tables]
+    """Write the gold tables an audience may read to its own location, with views in its namespace; their row counts.
 
-    def deliver(audience: str, table: str, is_masked: bool) -> str:
-        versions = storage.VersionedTable(spark, storage.table_path(spark, f"published/audience_{audience}/{table}", root))
-        return versions.write_version(masked if is_masked else spark.read.parquet(paths[table]))
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        delivered = list(pool.map(lambda x: deliver(*x), wanted))
+    The full audience reads every table as it is, so gold is built into its
+    location and copied from there for the others.  The bridge's pairs are
+    made anew each time: its files are so short that few tasks would read them.
+    """
+    paths = write_gold(spark, w, GOLD_TABLES, root, "audience_full")
+    masked = publish_masked_company(spark, spark.read.parquet(paths["dim_company"]), root)
+    gold = {t: spark.read.parquet(path) for t, path in paths.items()} | {"bridge_accommodation_feature": w.bridge}
+    copies = {(f"audience_{a}", t): masked if (a, t) in MASKED else gold[t]
+              for a, tables in AUDIENCES.items() if a != "full" for t in tables}
+    delivered = {("audience_full", t): path for t, path in paths.items()} | _write_versions(spark, copies, root)
     for audience in AUDIENCES:
         create_namespace(spark, f"audience_{audience}", storage.table_path(spark, f"published/audience_{audience}", root))
-    for (audience, table, _), path in zip(wanted, delivered):
-        point_view(spark, f"audience_{audience}", table, path)
-    return _counts(spark, [({"audience": a, "table_name": t, "masked": m}, spark.read.parquet(path))
-                           for (a, t, m), path in zip(wanted, delivered)])
+    for (namespace, table), path in delivered.items():
+        point_view(spark, namespace, table, path)
+    return _counts(spark, [({"audience": a, "table_name": t, "masked": (a, t) in MASKED}, spark.read.parquet(delivered[f"audience_{a}", t]))
+                           for a, tables in AUDIENCES.items() for t in tables])
 
 
 def contact_preview(table: DataFrame, n: int = 5) -> DataFrame:

@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from innledger.functions.columns import surrogate_key
-from innledger.plans import catalog, coverage, gold
-from innledger.storage import scratch_path
+from innledger.plans import catalog, coverage, gold, publish
+from innledger.storage import list_dirs, scratch_path
 from innledger.streaming import misread
 
 OPEN = "9999-12-31 23:59:59"
@@ -85,3 +85,16 @@ def test_gold_tables_are_found_by_name_and_replaced(spark, small):
         assert spark.table(f"{names}.dim_company").count() == companies.count()
         counted = spark.table(f"{names}.column_profile").where("table_name = 'dim_company' AND column_name = 'name'").first()
         assert counted["row_count"] == companies.count()
+
+
+def test_every_audience_has_the_whole_bridge_in_its_own_location_and_no_other_copy_is_kept(spark, small):
+    root = scratch_path(spark, "test/publish")
+    w = gold.Warehouse(spark, small)
+    publish.publish_for_audience(spark, w, root)
+    expected = sorted(map(tuple, w.bridge.collect()))
+    assert expected
+    for audience in publish.AUDIENCES:
+        bridge = spark.table(f"audience_{audience}.bridge_accommodation_feature")
+        assert sorted(map(tuple, bridge.collect())) == expected
+        assert all(f"{root}/published/audience_{audience}/" in f for f in bridge.inputFiles())
+    assert "gold" not in list_dirs(spark, f"{root}/published")
